@@ -185,11 +185,11 @@ FROM valid GROUP BY sequence
 # --------------------------------------------------------------------- songs
 
 
-def song_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def songs_from_lines(lines: DataFrame) -> DataFrame:
     """``title,artist`` lines with exactly two fields; the artist trimmed of
     leading and trailing spaces and control characters."""
-    lines = _with_fields(record_files(spark, data_dir, "songs"), ",")
-    return lines.where(F.size("fields") == 2).select(
+    split = _with_fields(lines, ",")
+    return split.where(F.size("fields") == 2).select(
         "file_name",
         "line_no",
         field("fields", 0).alias("title"),
@@ -197,6 +197,10 @@ def song_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def song_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return songs_from_lines(record_files(spark, data_dir, "songs"))
+
+
 def song_counts(songs: DataFrame) -> DataFrame:
     return count_by(songs, ["artist"])
 
