@@ -42,7 +42,7 @@ def medium_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
-    return str(data_root.parent / "odd") if (data_root.parent / "odd").exists() else str(data_root / "odd")
+    return str(data_root / "odd")
 
 
 def duck_views(data_dir: str) -> duckdb.DuckDBPyConnection:
