@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions import field, first_field, is_int32_text, line_split, to_int32
+from millrace.functions import field, first_field, is_int32_text, to_int32
+from millrace.operators.fields import with_fields
 from millrace.operators.keyed import sum_by
 from millrace.plans.hr import EMPLOYEES_CURRENT_CTE, employees_current, table
 from millrace.plans.sqlparts import line_split_sql
@@ -41,7 +42,7 @@ def drop_headers(lines: DataFrame) -> DataFrame:
 def classify_expense_lines(lines: DataFrame) -> DataFrame:
     """Non-header lines with typed fields and ``reason``: null when valid, else
     ``fields`` (fewer than four), ``emp_id`` or ``expenses`` (not an integer)."""
-    split = drop_headers(lines).withColumn("fields", line_split("line", ","))
+    split = with_fields(drop_headers(lines), "line", ",")
     emp, amount = field("fields", 0), field("fields", 3)
     reason = (
         F.when(F.size("fields") < 4, F.lit("fields"))

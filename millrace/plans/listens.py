@@ -24,7 +24,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions import field, is_digits, line_split, strip_trailing_cr
+from millrace.functions import field, is_digits, strip_trailing_cr
+from millrace.operators.fields import with_fields
 from millrace.operators.keyed import count_by, ranked_top_keys, sorted_roster, total_over
 from millrace.plans.sqlparts import line_split_sql, strip_cr_sql
 from millrace.session import new_folder_path
@@ -46,7 +47,7 @@ def listen_date_of(file_name: str = "file_name"):
 
 
 def _split(df: DataFrame) -> DataFrame:
-    return df.withColumn("fields", line_split(strip_trailing_cr("line"), "|"))
+    return with_fields(df, strip_trailing_cr("line"), "|")
 
 
 def listen_lines(log: DataFrame) -> DataFrame:

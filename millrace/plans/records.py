@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import control_trim, field, line_split
+from millrace.operators.fields import with_fields
 from millrace.operators.keyed import collect_sorted, count_by, top_keys
 from millrace.operators.relational import union_tagged
 from millrace.plans.sqlparts import control_trim_sql, line_split_sql
@@ -29,7 +30,7 @@ def record_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame, sep: str) -> DataFrame:
-    return lines.withColumn("fields", line_split("line", sep))
+    return with_fields(lines, "line", sep)
 
 
 def line_field_count_filter(
