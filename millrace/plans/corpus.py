@@ -129,6 +129,11 @@ def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def write_word_counts_by_file(counts: DataFrame, path: str) -> None:
+    """Save ``word<TAB>file_name<TAB>n`` lines, ordered by word then file name."""
+    write_key_value_text(counts, ["word", "file_name"], ["n"], path)
+
+
 ALNUM_TOKENS_CTE = """
 pieces AS (
   SELECT regexp_replace(file_name, '^.*/', '') AS file_name,
