@@ -19,8 +19,8 @@ computed with partial aggregation (each task first reduces its own rows).
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -375,26 +375,27 @@ def _flag_cells(listens: DataFrame) -> DataFrame:
 def fit_skip_model_cells(cells: DataFrame) -> tuple[float, float, float]:
     """Unpenalized logistic regression of skip on shared and radio.
 
-    The model depends on the data only through the four cell counts, so it
-    is fitted on those counts as weighted rows (skips with label 1, other
-    listens with label 0): the same maximum-likelihood estimate as fitting
-    every listen, at a fixed cost. Returns (intercept, shared, radio).
+    The model depends on the data only through the cell counts, so it is
+    fitted as a grouped binomial model: one row per (shared, radio) cell with
+    the skip fraction as response and the cell's listens as weight. This has
+    the same maximum-likelihood estimate as fitting every listen, at a fixed
+    cost whatever the log size, and is solved by iteratively reweighted least
+    squares (Newton's method), which converges in a few passes.
+    Returns (intercept, shared, radio).
     """
-    weighted = cells.select(
-        "shared", "radio", F.lit(1.0).alias("label"), F.col("skips").alias("weight")
-    ).unionByName(
-        cells.select("shared", "radio", F.lit(0.0).alias("label"), (F.col("listens") - F.col("skips")).alias("weight"))
+    grouped = cells.select(
+        "shared", "radio", (F.col("skips") / F.col("listens")).alias("label"), F.col("listens").alias("weight")
     ).where(F.col("weight") > 0)
-    features = VectorAssembler(inputCols=["shared", "radio"], outputCol="features").transform(weighted)
-    model = LogisticRegression(
+    features = VectorAssembler(inputCols=["shared", "radio"], outputCol="features").transform(grouped)
+    model = GeneralizedLinearRegression(
         featuresCol="features",
         labelCol="label",
         weightCol="weight",
+        family="binomial",
+        link="logit",
         regParam=0.0,
-        standardization=False,
-        maxIter=200,
+        maxIter=100,
         tol=1e-12,
-        family="binomial",
     ).fit(features)
     shared, radio = (float(x) for x in model.coefficients)
     return float(model.intercept), shared, radio

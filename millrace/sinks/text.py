@@ -54,21 +54,19 @@ def write_formatted_lines(df: DataFrame, template: str, cols: list[str | Column]
     df.select(line).write.mode("errorifexists").text(path)
 
 
-def write_partitioned(
-    df: DataFrame, by: list[str], path: str, fmt: str = "parquet", spread: int = 8
-) -> None:
+def write_partitioned(df: DataFrame, by: list[str], path: str, fmt: str = "parquet") -> None:
     """Write ``df`` as one sub-folder per value of ``by``.
 
     Only the partitions present in ``df`` are replaced; others already in
-    ``path`` stay. Rows are clustered by the partition columns so that each
-    value is written by few tasks, and each value is spread over ``spread``
-    hash buckets of the whole row, so one hot value (a third of the rows, say)
-    is still written by several tasks. The bucket is a deterministic hash,
-    so a retried task rewrites exactly the same rows.
+    ``path`` stay. Rows are rebalanced on the partition columns, so each value
+    is written by as few tasks as its size needs: adaptive execution splits a
+    value larger than the advisory partition size (one day holding a third of
+    the rows, say) over several writer tasks and merges small values, which
+    keeps files large without a fixed salt. The split follows the recorded
+    shuffle output, so a retried task rewrites exactly the same rows.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
     (
-        df.repartition(*[F.col(c) for c in by], salt)
+        df.hint("rebalance", *by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)

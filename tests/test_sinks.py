@@ -53,3 +53,18 @@ def test_running_total_equals_global_window(spark):
     w = Window.orderBy("word").rowsBetween(Window.unboundedPreceding, 0)
     expected = {r[0]: r[1] for r in counts.select("word", F.sum("n").over(w)).collect()}
     assert got == expected
+
+
+def test_partitioned_write_splits_a_hot_value(spark):
+    path = tempfile.mkdtemp(prefix="parts-") + "/out"
+    hot = spark.range(40_000).select(F.lit("hot").alias("day"), F.col("id").alias("v"))
+    cold = spark.range(10).select(F.lit("cold").alias("day"), F.col("id").alias("v"))
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "16k")
+    try:
+        write_partitioned(hot.unionByName(cold).repartition(4), ["day"], path)
+    finally:
+        spark.conf.set(key, before)
+    assert len(glob.glob(f"{path}/day=hot/*.parquet")) > 1
+    assert spark.read.parquet(path).groupBy("day").count().orderBy("day").collect() == [("cold", 10), ("hot", 40_000)]
