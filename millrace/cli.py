@@ -56,6 +56,7 @@ JOBS: dict[str, Job] = {
     # record files
     "line_field_count_filter": records.line_field_count_filter,
     "occupation_records": records.occupation_records,
+    "occupation_rejects": records.occupation_rejects,
     "occupation_count": records.occupation_count,
     "top_occupation": records.top_occupation,
     "dna_groups": records.dna_groups,
@@ -103,6 +104,8 @@ JOBS: dict[str, Job] = {
     "emp_details_view": hr.emp_details_view,
     "hr_load_employees": hr.hr_load_employees,
     "hr_load_job_history": hr.hr_load_job_history,
+    "unconverted_hire_dates": hr.unconverted_hire_dates,
+    "unconverted_job_history_dates": hr.unconverted_job_history_dates,
     "declared_width_violations": hr.declared_width_violations,
     "hr_primary_key_violations": hr.hr_primary_key_violations,
     "hr_foreign_key_violations": hr.hr_foreign_key_violations,
@@ -128,6 +131,8 @@ TEXT_WRITERS: dict[str, Callable[[DataFrame, str], None]] = {
 
 # Lines set aside by the parse each job starts from.
 REJECTS: dict[str, Job] = {
+    "hr_load_employees": hr.unconverted_hire_dates,
+    "hr_load_job_history": hr.unconverted_job_history_dates,
     "occupation_count": records.occupation_rejects,
     "occupation_records": records.occupation_rejects,
     "parse_listens": listens.listen_rejects,

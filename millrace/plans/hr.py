@@ -224,6 +224,12 @@ def hr_load_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_employees(table(spark, data_dir, "employees"))
 
 
+def unconverted_hire_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee rows whose non-null hire date text is no valid ``DD-MON-YYYY``
+    date: what the typed load sets aside."""
+    return hire_date_rejects(table(spark, data_dir, "employees"))
+
+
 HR_DATE_MONTHS = "['JAN','FEB','MAR','APR','MAY','JUN','JUL','AUG','SEP','OCT','NOV','DEC']"
 
 
@@ -273,6 +279,24 @@ FROM job_history
 """
 
 
+def unconverted_job_history_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job history rows with a non-null start or end date text that is no
+    valid ``DD-MON-YYYY`` date."""
+    return job_history_date_rejects(table(spark, data_dir, "job_history"))
+
+
+UNCONVERTED_HIRE_DATES_SQL = f"""
+SELECT employee_id, hire_date, extracted_at FROM employees
+WHERE hire_date IS NOT NULL AND {hr_date_sql('hire_date')} IS NULL
+"""
+
+UNCONVERTED_JOB_HISTORY_DATES_SQL = f"""
+SELECT * FROM job_history
+WHERE (start_date IS NOT NULL AND {hr_date_sql('start_date')} IS NULL)
+   OR (end_date IS NOT NULL AND {hr_date_sql('end_date')} IS NULL)
+"""
+
+
 # Declared text widths of the HR schema, in characters: (table, column, width).
 DECLARED_WIDTHS = [
     ("countries", "country_id", 2),

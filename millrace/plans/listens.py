@@ -134,6 +134,21 @@ raw AS (
 )
 """
 
+LISTEN_REJECTS_SQL = f"""
+WITH raw AS (
+  SELECT file_name, line_no, line, {line_split_sql(strip_cr_sql('line'), '|')} AS f FROM listen_log
+), classified AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN f[1] = 'UserId' THEN 'header'
+              WHEN len(f) <> 5 THEN 'fields'
+              WHEN NOT (regexp_full_match(f[1], '[0-9]+') AND regexp_full_match(f[2], '[0-9]+')) THEN 'ids'
+              WHEN NOT (f[3] IN ('0', '1') AND f[4] IN ('0', '1') AND f[5] IN ('0', '1')) THEN 'flags'
+         END AS reason
+  FROM raw
+)
+SELECT file_name, line_no, line, reason FROM classified WHERE reason IS NOT NULL AND reason <> 'header'
+"""
+
 PARSE_LISTENS_SQL = f"""
 WITH {LISTEN_FIELDS_CTE}
 SELECT file_name, line_no, listen_date, landed_at, user_id, track_id, shared, radio, skip FROM valid

@@ -80,6 +80,13 @@ occ AS (
 ), valid AS (SELECT file_name, line_no, f[1] AS name, f[2] AS occupation FROM occ WHERE len(f) >= 2)
 """
 
+OCCUPATION_REJECTS_SQL = f"""
+SELECT file_name, line_no, line, 'fields' AS reason FROM (
+  SELECT file_name, line_no, line, {line_split_sql('line', ',')} AS f
+  FROM record_lines WHERE folder = 'occupations'
+) WHERE len(f) < 2
+"""
+
 OCCUPATION_RECORDS_SQL = f"""
 WITH {OCCUPATION_FIELDS_CTE}
 SELECT occupation, name, file_name, line_no FROM valid
