@@ -113,3 +113,20 @@ def test_unique_listener_stream_matches_batch(spark, small_dir):
     land(spark, f["landing"], log.limit(50).collect(), LISTEN_SCHEMA, "0002")
     got = jobs.unique_listener_stream(spark, f["landing"], f["out"], f["checkpoint"])
     assert rows(got) == rows(listens.unique_listener_count(spark, small_dir))
+
+
+def test_ingest_reads_only_the_key_groups_of_its_folders(spark):
+    from millrace.streaming import ingest
+
+    keys = tempfile.mkdtemp(prefix="keys-") + "/keys"
+    old = spark.createDataFrame(
+        [("listens/2026-01-01/a.log", 1), ("listens/2026-01-02/b.log", 1)], "file_name string, line_no bigint"
+    )
+    ingest._record_keys(old.select(ingest.key_group().alias("key_group"), *ingest.LINE_KEY), keys, 0)
+    batch = spark.createDataFrame([("listens/2026-01-01/a.log", 1)], "file_name string, line_no bigint")
+    group = batch.select(ingest.key_group()).first()[0]
+    prior = ingest._landed_before(batch, keys, 1, [group])
+    assert rows(prior.select("file_name", "line_no")) == [("listens/2026-01-01/a.log", 1)]
+    # A batch does not see its own keys when replayed, nor groups it does not hold.
+    assert ingest._landed_before(batch, keys, 0, [group]).count() == 0
+    assert ingest._landed_before(batch, keys, 1, [group + 1]) is None
