@@ -206,10 +206,23 @@ SELECT t.emp_id, e.first_name, e.last_name, t.total FROM totals t LEFT JOIN curr
 
 
 def expense_unknown_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid expense lines naming an id held by no employee row (any version)."""
-    records = parse_expenses(spark, data_dir)
-    ids = table(spark, data_dir, "employees", ["employee_id"])
-    missing = records.join(ids, records["emp_id"].cast("bigint") == ids["employee_id"], "left_anti")
+    """Valid expense lines naming an id held by no employee row (any version).
+
+    The unknown ids are found first, from the distinct ids the ledgers use
+    (aggregated on each task before the shuffle); the lines are then kept by
+    a semi-join to that set. Only distinct ids cross the network, never every
+    expense line, and the unknown set - usually small - is broadcast when
+    adaptive execution measures it under the broadcast threshold.
+    """
+    records = parse_expenses(spark, data_dir).withColumn("_id", F.col("emp_id").cast("bigint"))
+    used = records.groupBy("_id").agg(F.count(F.lit(1)).alias("_lines"))
+    known = table(spark, data_dir, "employees", ["employee_id"]).groupBy(
+        F.col("employee_id").alias("_id")
+    ).agg(F.lit(True).alias("_known"))
+    # A left join and a null test rather than an anti-join: the optimizer
+    # would move an anti-join beneath the aggregation, back onto every line.
+    unknown = used.join(known, "_id", "left").where(F.col("_known").isNull()).select("_id")
+    missing = records.join(unknown, "_id", "left_semi")
     return missing.select("file_name", "line_no", "emp_id", "expenses")
 
 
