@@ -110,9 +110,13 @@ FROM current GROUP BY department_id
 
 
 def departments_without_staff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departments that no current employee belongs to."""
+    """Departments that no current employee belongs to.
+
+    The staffed side is reduced to distinct department ids on each task
+    before the shuffle, so the anti-join carries one row per department.
+    """
     depts = table(spark, data_dir, "departments", ["department_id", "department_name", "manager_id"])
-    staffed = employees_current(spark, data_dir).select("department_id")
+    staffed = employees_current(spark, data_dir).select("department_id").distinct()
     return depts.join(staffed, "department_id", "left_anti")
 
 
