@@ -95,6 +95,7 @@ JOBS: dict[str, Job] = {
     "expense_total_with_names": expenses.expense_total_with_names,
     "expense_unknown_employees": expenses.expense_unknown_employees,
     "approx_expense_quantiles": expenses.approx_expense_quantiles,
+    "expense_monthly_totals": expenses.expense_monthly_totals,
     # HR schema
     "employees_current": hr.employees_current,
     "employees_per_job": hr.employees_per_job,

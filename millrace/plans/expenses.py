@@ -233,6 +233,36 @@ WHERE NOT EXISTS (SELECT 1 FROM employees e WHERE e.employee_id = v.emp_id)
 """
 
 
+_MONTH_IN_PATH = "([0-9]{4}-[0-9]{2})/[^/]*$"
+
+
+def ledger_month(file_name: str = "file_name"):
+    """The first day of the ledger month a file belongs to, from its
+    ``YYYY-MM`` folder; null for a file outside such a folder."""
+    month = F.regexp_extract(F.col(file_name), _MONTH_IN_PATH, 1)
+    return F.when(month != "", F.try_to_date(F.concat(month, F.lit("-01")), "yyyy-MM-dd"))
+
+
+def expense_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid expenses per ledger month and category: lines, distinct
+    employee ids and the exact 64-bit total, to follow spending over time."""
+    records = parse_expenses(spark, data_dir)
+    return records.groupBy(ledger_month().alias("month"), "category").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("emp_id").alias("employees"),
+        F.sum(F.col("expenses").cast("bigint")).alias("total"),
+    )
+
+
+EXPENSE_MONTHLY_TOTALS_SQL = f"""
+WITH {EXPENSE_FIELDS_CTE}
+SELECT TRY_CAST(nullif(regexp_extract(file_name, '([0-9]{{4}}-[0-9]{{2}})/[^/]*$', 1), '') || '-01' AS DATE) AS month,
+       category, count(*)::BIGINT AS lines, count(DISTINCT emp_id)::BIGINT AS employees,
+       sum(expenses)::BIGINT AS total
+FROM valid GROUP BY 1, 2
+"""
+
+
 def approx_expense_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles and tail quantiles of valid amounts per category.
 
