@@ -150,6 +150,20 @@ SELECT file_name, word, count(*)::BIGINT AS n FROM words GROUP BY file_name, wor
 """
 
 
+def word_count_by_file_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the per-file word counts as text to a new folder and read the lines back."""
+    path = new_folder_path(spark, "word-counts-by-file")
+    write_word_counts_by_file(word_count_by_file(spark, data_dir), path)
+    return spark.read.text(path).select(F.col("value").alias("text_line"))
+
+
+WORD_COUNT_BY_FILE_TEXT_SQL = f"""
+WITH {ALNUM_TOKENS_CTE}
+SELECT word || chr(9) || file_name || chr(9) || count(*)::BIGINT::VARCHAR AS text_line
+FROM words GROUP BY file_name, word
+"""
+
+
 def distinct_words_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per token length, the distinct alphanumeric words of that length, sorted."""
     tokens = alnum_tokens(corpus(spark, data_dir, ["line"]))
