@@ -32,7 +32,7 @@ DEFAULT_NEEDLE = "ven"
 
 
 def corpus(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return read_table(spark, data_dir, CORPUS, columns or ["file_name", "line_no", "line"])
+    return read_table(spark, data_dir, CORPUS, columns or ["file_name", "line_no", "line"], spread=True)
 
 
 # ---------------------------------------------------------------- word count

@@ -31,7 +31,7 @@ QUANTILES = [0.25, 0.5, 0.75, 0.95, 0.99]
 
 
 def expense_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, EXPENSE_LINES, ["file_name", "line_no", "line"])
+    return read_table(spark, data_dir, EXPENSE_LINES, ["file_name", "line_no", "line"], spread=True)
 
 
 def drop_headers(lines: DataFrame) -> DataFrame:

@@ -9,13 +9,39 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan's rows over every core when it has fewer splits than cores.
+
+    A Parquet file written as one large row group is read by one task however
+    big it is, so everything up to the first shuffle - cutting lines into
+    fields, tokenizing - would run on one core. When the scan has fewer
+    partitions than the session's default parallelism its rows are
+    redistributed round-robin first. A large input already has at least that
+    many splits and is returned unchanged, so no shuffle is added where the
+    scan itself keeps the cluster busy.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    columns: list[str] | None = None,
+    spread: bool = False,
 ) -> DataFrame:
     """Read table ``name`` from ``data_dir``.
 
     Passing ``columns`` projects at the scan, so only those Parquet columns are
-    read; later filters are pushed into the scan by Catalyst.
+    read; later filters are pushed into the scan by Catalyst. With ``spread``
+    a scan with fewer splits than cores is spread first
+    (:func:`spread_narrow_scan`); use it for raw line tables whose parsing is
+    the expensive step.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    return spread_narrow_scan(df) if spread else df

@@ -86,3 +86,14 @@ def test_dates_convert_only_day_mon_year(spark):
 def test_base_name_and_alnum(spark):
     assert _eval(spark, ["a/b/c d%20e+f.txt", "plain"], base_name) == ["c d%20e+f.txt", "plain"]
     assert _eval(spark, ["naïve!", "fish,", "\t"], ascii_alnum) == ["nave", "fish", ""]
+
+
+def test_spread_narrow_scan_only_spreads_narrow_inputs(spark):
+    from millrace.sources.tables import spread_narrow_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread_narrow_scan(narrow).rdd.getNumPartitions() == cores
+    assert spread_narrow_scan(wide) is wide
+    assert sorted(r[0] for r in spread_narrow_scan(narrow).collect()) == list(range(100))
