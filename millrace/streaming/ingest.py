@@ -1,11 +1,13 @@
 """Exactly-once landing of raw lines, keyed by (file name, line number).
 
-Landed keys are stored under ``<keys>/key_group=G/batch_id=N``, where ``G``
-is a hash of the folder part of the file name (``listens/2026-01-03``,
+Landed keys are stored per batch under ``<keys>/batch_id=N``, each batch's
+files sorted by the folder part of the file name (``listens/2026-01-03``,
 ``expenses/2026-02``). A redelivered file keeps its name and so its folder,
-so a batch only has to look at the key groups of the folders it holds: the
-work per batch follows the folders it touches, not the whole history of the
-stream.
+so a batch only needs the stored keys whose folder lies between the smallest
+and largest folder it holds. That range is pushed into the Parquet scan,
+whose file and row-group statistics skip everything outside it: with
+time-named folders the work per batch follows the recent folders it
+touches, not the whole history of the stream.
 """
 
 from __future__ import annotations
@@ -14,43 +16,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from millrace.streaming.keyed_log import BATCH_COL
+from millrace.streaming.keyed_log import BATCH_COL, write_batch_partition
 
 LINE_KEY = ["file_name", "line_no"]
-GROUP_COL = "key_group"
+FOLDER_COL = "folder"
 
 
-def key_group(file_name: str = "file_name") -> Column:
-    """The key-store group of a line: a 64-bit hash of its file's folder."""
-    folder = F.regexp_extract(F.col(file_name), "^(.*)/[^/]*$", 1)
-    return F.xxhash64(folder)
+def folder_of(file_name: str = "file_name") -> Column:
+    """The folder part of a file name (empty for a bare name)."""
+    return F.regexp_extract(F.col(file_name), "^(.*)/[^/]*$", 1)
 
 
-def _landed_before(batch: DataFrame, keys_path: str, batch_id: int, groups: list[int]) -> DataFrame | None:
-    """Keys landed by earlier batches in ``groups``, or None when there are none.
-
-    Only the groups' folders are listed and read; the group list is one value
-    per folder present in the batch, a handful per batch.
-    """
-    if not groups:
-        return None
-    pattern = f"{keys_path.rstrip('/')}/{GROUP_COL}={{{','.join(str(g) for g in groups)}}}"
+def _landed_before(batch: DataFrame, keys_path: str, batch_id: int, low: str, high: str) -> DataFrame | None:
+    """Keys landed by earlier batches with a folder in ``[low, high]``, or None."""
     try:
-        keys = batch.sparkSession.read.option("basePath", keys_path).parquet(pattern)
+        keys = batch.sparkSession.read.parquet(keys_path)
     except AnalysisException:
         return None
-    return keys.where(F.col(BATCH_COL) < batch_id).select(GROUP_COL, *LINE_KEY)
+    in_range = (F.col(FOLDER_COL) >= low) & (F.col(FOLDER_COL) <= high)
+    return keys.where((F.col(BATCH_COL) < batch_id) & in_range).select(*LINE_KEY)
 
 
 def _record_keys(keys: DataFrame, keys_path: str, batch_id: int) -> None:
-    """Write this batch's keys; a replayed batch replaces exactly its own folders."""
-    (
-        keys.withColumn(BATCH_COL, F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(GROUP_COL, BATCH_COL)
-        .parquet(keys_path)
-    )
+    """Write this batch's keys, clustered and sorted by folder so that each
+    file covers a narrow folder range; a replayed batch replaces its folder."""
+    clustered = keys.hint("rebalance", FOLDER_COL).sortWithinPartitions(FOLDER_COL, *LINE_KEY)
+    write_batch_partition(clustered, keys_path, batch_id)
 
 
 def new_lines(batch: DataFrame, batch_id: int, keys_path: str, order_col: str | None = None) -> DataFrame:
@@ -69,11 +60,14 @@ def new_lines(batch: DataFrame, batch_id: int, keys_path: str, order_col: str |
         first = first.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
     else:
         first = batch.dropDuplicates(LINE_KEY)
-    first = first.withColumn(GROUP_COL, key_group()).persist()
-    groups = [row[0] for row in first.select(GROUP_COL).distinct().collect()]
-    prior = _landed_before(batch, keys_path, batch_id, groups)
-    fresh = first if prior is None else first.join(prior, [GROUP_COL, *LINE_KEY], "left_anti")
-    fresh = fresh.drop(GROUP_COL).persist()
-    _record_keys(fresh.select(key_group().alias(GROUP_COL), *LINE_KEY), keys_path, batch_id)
+    first = first.persist()
+    # One row: the folder range of the batch.
+    bounds = first.agg(F.min(folder_of()).alias("low"), F.max(folder_of()).alias("high")).first()
+    prior = None
+    if bounds["low"] is not None:
+        prior = _landed_before(batch, keys_path, batch_id, bounds["low"], bounds["high"])
+    fresh = first if prior is None else first.join(prior, LINE_KEY, "left_anti")
+    fresh = fresh.persist()
+    _record_keys(fresh.select(folder_of().alias(FOLDER_COL), *LINE_KEY), keys_path, batch_id)
     first.unpersist()
     return fresh

@@ -115,18 +115,19 @@ def test_unique_listener_stream_matches_batch(spark, small_dir):
     assert rows(got) == rows(listens.unique_listener_count(spark, small_dir))
 
 
-def test_ingest_reads_only_the_key_groups_of_its_folders(spark):
+def test_ingest_reads_only_keys_in_its_folder_range(spark):
     from millrace.streaming import ingest
 
     keys = tempfile.mkdtemp(prefix="keys-") + "/keys"
     old = spark.createDataFrame(
-        [("listens/2026-01-01/a.log", 1), ("listens/2026-01-02/b.log", 1)], "file_name string, line_no bigint"
+        [("listens/2026-01-01/a.log", 1), ("listens/2026-01-09/b.log", 1)], "file_name string, line_no bigint"
     )
-    ingest._record_keys(old.select(ingest.key_group().alias("key_group"), *ingest.LINE_KEY), keys, 0)
+    ingest._record_keys(old.select(ingest.folder_of().alias("folder"), *ingest.LINE_KEY), keys, 0)
     batch = spark.createDataFrame([("listens/2026-01-01/a.log", 1)], "file_name string, line_no bigint")
-    group = batch.select(ingest.key_group()).first()[0]
-    prior = ingest._landed_before(batch, keys, 1, [group])
-    assert rows(prior.select("file_name", "line_no")) == [("listens/2026-01-01/a.log", 1)]
-    # A batch does not see its own keys when replayed, nor groups it does not hold.
-    assert ingest._landed_before(batch, keys, 0, [group]).count() == 0
-    assert ingest._landed_before(batch, keys, 1, [group + 1]) is None
+    prior = ingest._landed_before(batch, keys, 1, "listens/2026-01-01", "listens/2026-01-02")
+    assert rows(prior) == [("listens/2026-01-01/a.log", 1)]
+    # The folder range reaches the Parquet scan as a pushed filter.
+    plan = prior._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(folder,listens/2026-01-01)" in plan
+    # A replayed batch does not see its own keys.
+    assert ingest._landed_before(batch, keys, 0, "listens/2026-01-01", "listens/2026-01-02").count() == 0
