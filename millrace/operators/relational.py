@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -39,6 +39,21 @@ def join_lookup(
     return joined.drop(marker)
 
 
+def snowflake_details(
+    fact: DataFrame, dims: list[tuple[DataFrame, Column]], columns: list[str | Column]
+) -> DataFrame:
+    """Inner-join a fact table with a chain of dimensions and select columns.
+
+    ``dims`` lists ``(dimension, join condition)`` in join order; a condition
+    may refer to any table joined before it, so a dimension of a dimension
+    (department -> location -> country -> region) chains naturally. A null or
+    unmatched key drops the row, as an inner join does. Spark picks each join's
+    strategy from the measured sizes, broadcasting the small dimensions.
+    """
+    joined = reduce(lambda acc, dim: acc.join(dim[0], dim[1], "inner"), dims, fact)
+    return joined.select(*columns)
+
+
 def define_view(df: DataFrame, name: str, columns: list[str]) -> DataFrame:
     """Name a query with a column list, replacing any earlier view of that name."""
     named = df.toDF(*columns)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import base_name, strip_trailing_cr
 from millrace.operators.keyed import collect_sorted, top_keys
+from millrace.operators.lines import filter_contains
 from millrace.operators.tokens import (
     alnum_pieces,
     alnum_tokens,
@@ -268,8 +269,7 @@ def write_space_token_counts(counts: DataFrame, path: str) -> None:
 
 def matching_lines(spark: SparkSession, data_dir: str, needle: str = DEFAULT_NEEDLE) -> DataFrame:
     """Lines holding ``needle`` as a literal, case-sensitive substring."""
-    lines = corpus(spark, data_dir)
-    return lines.where(F.col("line").contains(needle)).select("file_name", "line_no", "line")
+    return filter_contains(corpus(spark, data_dir), needle).select("file_name", "line_no", "line")
 
 
 MATCHING_LINES_SQL = """
@@ -279,10 +279,8 @@ SELECT file_name, line_no, line FROM corpus_lines WHERE contains(line, 'ven')
 
 def matching_line_count(spark: SparkSession, data_dir: str, needle: str = DEFAULT_NEEDLE) -> DataFrame:
     """Number of lines holding ``needle`` (lines, not occurrences)."""
-    lines = corpus(spark, data_dir, ["line"])
-    return lines.agg(
-        F.count(F.when(F.col("line").contains(needle), F.lit(1))).cast("bigint").alias("n")
-    )
+    matching = filter_contains(corpus(spark, data_dir, ["line"]), needle)
+    return matching.agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
 MATCHING_LINE_COUNT_SQL = """

@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions import field, first_field, is_int32_text, to_int32
-from millrace.operators.fields import with_fields
+from millrace.operators.lines import drop_header_rows, parse_delimited
 from millrace.operators.keyed import sum_by
 from millrace.plans.hr import EMPLOYEES_CURRENT_CTE, employees_current, table
 from millrace.plans.sqlparts import line_split_sql
@@ -36,28 +35,18 @@ def expense_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_headers(lines: DataFrame) -> DataFrame:
     """Drop every line whose first comma field is exactly ``empId``."""
-    return lines.where(first_field("line", ",") != HEADER_FIELD)
+    return drop_header_rows(lines, ",", HEADER_FIELD)
+
+
+# The expense record by position: field name and type.
+EXPENSE_FIELDS = [("emp_id", "int"), ("dept", "string"), ("category", "string"), ("expenses", "int")]
 
 
 def classify_expense_lines(lines: DataFrame) -> DataFrame:
     """Non-header lines with typed fields and ``reason``: null when valid, else
     ``fields`` (fewer than four), ``emp_id`` or ``expenses`` (not an integer)."""
-    split = with_fields(drop_headers(lines), "line", ",")
-    emp, amount = field("fields", 0), field("fields", 3)
-    reason = (
-        F.when(F.size("fields") < 4, F.lit("fields"))
-        .when(~is_int32_text(emp), F.lit("emp_id"))
-        .when(~is_int32_text(amount), F.lit("expenses"))
-    )
-    return split.select(
-        "file_name",
-        "line_no",
-        "line",
-        to_int32(emp).alias("emp_id"),
-        field("fields", 1).alias("dept"),
-        field("fields", 2).alias("category"),
-        to_int32(amount).alias("expenses"),
-        reason.alias("reason"),
+    return parse_delimited(
+        drop_headers(lines), ",", EXPENSE_FIELDS, keep=["file_name", "line_no", "line"], on_bad="keep"
     )
 
 

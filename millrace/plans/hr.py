@@ -21,8 +21,9 @@ from millrace.operators.constraints import foreign_key_violations, primary_key_v
 from millrace.operators.hierarchy import ancestor_chains
 from millrace.operators.keyed import count_by
 from millrace.operators.periods import overlapping_periods
-from millrace.operators.relational import define_view
+from millrace.operators.relational import define_view, snowflake_details
 from millrace.session import shared_folder
+from millrace.sinks import load_typed_table
 from millrace.sources import read_table
 
 EMPLOYEE_COLUMNS = [
@@ -179,19 +180,19 @@ def emp_details_view(spark: SparkSession, data_dir: str) -> DataFrame:
     loc = table(spark, data_dir, "locations", ["location_id", "city", "state_province", "country_id"]).alias("l")
     c = table(spark, data_dir, "countries", ["country_id", "country_name", "region_id"]).alias("c")
     r = table(spark, data_dir, "regions", ["region_id", "region_name"]).alias("r")
-    joined = (
-        e.join(j, F.col("e.job_id") == F.col("j.job_id"))
-        .join(d, F.col("e.department_id") == F.col("d.department_id"))
-        .join(loc, F.col("d.location_id") == F.col("l.location_id"))
-        .join(c, F.col("l.country_id") == F.col("c.country_id"))
-        .join(r, F.col("c.region_id") == F.col("r.region_id"))
-    )
-    selected = joined.select(
+    dims = [
+        (j, F.col("e.job_id") == F.col("j.job_id")),
+        (d, F.col("e.department_id") == F.col("d.department_id")),
+        (loc, F.col("d.location_id") == F.col("l.location_id")),
+        (c, F.col("l.country_id") == F.col("c.country_id")),
+        (r, F.col("c.region_id") == F.col("r.region_id")),
+    ]
+    selected = snowflake_details(e, dims, [
         "e.employee_id", "e.job_id", "e.manager_id", "e.department_id", "d.location_id",
         "l.country_id", "e.first_name", "e.last_name", "e.salary", "e.commission_pct",
         "d.department_name", "j.job_title", "l.city", "l.state_province", "c.country_name",
         "r.region_name",
-    )
+    ])
     return define_view(selected, DETAILS_VIEW_NAME, DETAILS_VIEW_COLUMNS)
 
 
@@ -638,10 +639,9 @@ def typed_hr_tables(spark: SparkSession, data_dir: str, database: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
     reports = []
     for name, ddl in HR_TABLE_DDL.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} ({ddl}) USING parquet")
         rows = _typed_rows(spark, data_dir, name)
         fits = _fits_widths(name)
-        rows.where(fits).write.insertInto(f"{db}.{name}")
+        load_typed_table(rows.where(fits), f"{db}.{name}", ddl)
         set_aside = rows.where(~fits).agg(F.count(F.lit(1)).alias("set_aside"))
         loaded = spark.table(f"{db}.{name}").agg(F.count(F.lit(1)).alias("loaded"))
         reports.append(

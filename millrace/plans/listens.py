@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import field, is_digits, strip_trailing_cr
 from millrace.operators.fields import with_fields
-from millrace.operators.keyed import count_by, ranked_top_keys, sorted_roster, total_over
+from millrace.operators.keyed import count_by, count_distinct, ranked_top_keys, sorted_roster, total_over
 from millrace.plans.sqlparts import line_split_sql, strip_cr_sql
 from millrace.session import new_folder_path
 from millrace.sinks import write_partitioned
@@ -163,7 +163,7 @@ SELECT file_name, line_no, listen_date, landed_at, user_id, track_id, shared, ra
 def unique_listener_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct user texts among listens (one row, 0 when none)."""
     listens = listen_lines(listen_log(spark, data_dir, ["line"]))
-    return listens.agg(F.count_distinct("user_id").cast("bigint").alias("n"))
+    return count_distinct(listens, "user_id")
 
 
 UNIQUE_LISTENER_COUNT_SQL = f"""

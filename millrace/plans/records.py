@@ -11,8 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions import control_trim, field, line_split
-from millrace.operators.fields import with_fields
+from millrace.functions import control_trim
+from millrace.operators.lines import (
+    count_list_items,
+    explode_list,
+    filter_field_count,
+    parse_delimited,
+    select_fields,
+)
 from millrace.operators.keyed import collect_sorted, count_by, top_keys
 from millrace.operators.relational import union_tagged
 from millrace.plans.sqlparts import control_trim_sql, line_split_sql
@@ -29,16 +35,11 @@ def record_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     return lines.where(F.col("folder") == folder).select("file_name", "line_no", "line")
 
 
-def _with_fields(lines: DataFrame, sep: str) -> DataFrame:
-    return with_fields(lines, "line", sep)
-
-
 def line_field_count_filter(
     spark: SparkSession, data_dir: str, folder: str = "songs", sep: str = ",", n: int = 2
 ) -> DataFrame:
     """Lines of ``folder`` that have exactly ``n`` fields when cut at ``sep``."""
-    lines = record_files(spark, data_dir, folder)
-    return lines.where(F.size(line_split("line", sep)) == n)
+    return filter_field_count(record_files(spark, data_dir, folder), sep, n)
 
 
 LINE_FIELD_COUNT_FILTER_SQL = f"""
@@ -50,27 +51,28 @@ WHERE folder = 'songs' AND len({line_split_sql('line', ',')}) = 2
 # --------------------------------------------------------------- occupations
 
 
+OCCUPATION_FIELDS = [("name", "string"), ("occupation", "string")]
+
+
 def occupation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occupation lines with their fields and whether they have the two needed."""
-    lines = _with_fields(record_files(spark, data_dir, "occupations"), ",")
-    return lines.withColumn("valid", F.size("fields") >= 2)
+    """Every occupation line with its fields and ``reason`` (null when it has
+    the two fields needed, else ``fields``)."""
+    lines = record_files(spark, data_dir, "occupations")
+    return parse_delimited(lines, ",", OCCUPATION_FIELDS, keep=["file_name", "line_no", "line"], on_bad="keep")
 
 
 def occupation_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid ``name,occupation`` lines, occupation first."""
-    lines = occupation_lines(spark, data_dir).where("valid")
-    return lines.select(
-        field("fields", 1).alias("occupation"),
-        field("fields", 0).alias("name"),
-        "file_name",
-        "line_no",
+    """Valid ``name,occupation`` lines, reordered with the occupation first."""
+    valid = occupation_lines(spark, data_dir).where(F.col("reason").isNull())
+    return select_fields(
+        valid, {"occupation": "occupation", "name": "name", "file_name": "file_name", "line_no": "line_no"}
     )
 
 
 def occupation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupation lines set aside for having fewer than two fields."""
-    lines = occupation_lines(spark, data_dir).where(~F.col("valid"))
-    return lines.select("file_name", "line_no", "line", F.lit("fields").alias("reason"))
+    bad = occupation_lines(spark, data_dir).where(F.col("reason").isNotNull())
+    return bad.select("file_name", "line_no", "line", "reason")
 
 
 OCCUPATION_FIELDS_CTE = f"""
@@ -126,13 +128,9 @@ def write_occupation_counts(counts: DataFrame, path: str) -> None:
 
 def sequence_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """``user_id sequence`` lines with at least two space-separated fields."""
-    lines = _with_fields(record_files(spark, data_dir, "sequences"), " ")
-    return lines.where(F.size("fields") >= 2).select(
-        "file_name",
-        "line_no",
-        field("fields", 0).alias("user_id"),
-        field("fields", 1).alias("sequence"),
-    )
+    lines = record_files(spark, data_dir, "sequences")
+    fields = [("user_id", "string"), ("sequence", "string")]
+    return parse_delimited(lines, " ", fields, keep=["file_name", "line_no"])
 
 
 def dna_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,13 +194,9 @@ FROM valid GROUP BY sequence
 def songs_from_lines(lines: DataFrame) -> DataFrame:
     """``title,artist`` lines with exactly two fields; the artist trimmed of
     leading and trailing spaces and control characters."""
-    split = _with_fields(lines, ",")
-    return split.where(F.size("fields") == 2).select(
-        "file_name",
-        "line_no",
-        field("fields", 0).alias("title"),
-        control_trim(field("fields", 1)).alias("artist"),
-    )
+    fields = [("title", "string"), ("artist", "string")]
+    songs = parse_delimited(lines, ",", fields, keep=["file_name", "line_no"], exact=True)
+    return songs.select("file_name", "line_no", "title", control_trim("artist").alias("artist"))
 
 
 def song_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,14 +270,9 @@ FROM valid GROUP BY title HAVING count(DISTINCT artist) >= 2
 # --------------------------------------------------------------- track lists
 
 
-def _track_items():
-    return F.filter(F.split(F.col("line"), ",", -1), lambda x: x != "")
-
-
 def total_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of non-empty comma-separated items over all track lists (0 if none)."""
-    lines = record_files(spark, data_dir, "tracklists")
-    return lines.agg(F.coalesce(F.sum(F.size(_track_items())), F.lit(0)).cast("bigint").alias("n"))
+    return count_list_items(record_files(spark, data_dir, "tracklists"), ",")
 
 
 TOTAL_TRACKS_SQL = """
@@ -297,10 +286,7 @@ SELECT count(*)::BIGINT AS n FROM items WHERE item <> ''
 def tracklist_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per kept track item with its 1-based position in its line."""
     lines = record_files(spark, data_dir, "tracklists")
-    exploded = lines.select("file_name", "line_no", F.posexplode(_track_items()).alias("pos", "item"))
-    return exploded.select(
-        "file_name", "line_no", (F.col("pos") + 1).cast("int").alias("position"), "item"
-    )
+    return explode_list(lines, ",", keep=["file_name", "line_no"], item="item", position="position")
 
 
 TRACKLIST_ITEMS_SQL = """
@@ -318,25 +304,16 @@ FROM kept
 
 def staff_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """``empId|empName|deptId`` lines with exactly three fields."""
-    lines = _with_fields(record_files(spark, data_dir, "staff"), "|")
-    return lines.where(F.size("fields") == 3).select(
-        "file_name",
-        "line_no",
-        field("fields", 0).alias("emp_id"),
-        field("fields", 1).alias("emp_name"),
-        field("fields", 2).alias("dept_id"),
-    )
+    fields = [("emp_id", "string"), ("emp_name", "string"), ("dept_id", "string")]
+    lines = record_files(spark, data_dir, "staff")
+    return parse_delimited(lines, "|", fields, keep=["file_name", "line_no"], exact=True)
 
 
 def dept_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """``deptId|deptName`` lines with exactly two fields."""
-    lines = _with_fields(record_files(spark, data_dir, "depts"), "|")
-    return lines.where(F.size("fields") == 2).select(
-        "file_name",
-        "line_no",
-        field("fields", 0).alias("dept_id"),
-        field("fields", 1).alias("dept_name"),
-    )
+    fields = [("dept_id", "string"), ("dept_name", "string")]
+    lines = record_files(spark, data_dir, "depts")
+    return parse_delimited(lines, "|", fields, keep=["file_name", "line_no"], exact=True)
 
 
 def staff_department_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Writers: ordered key/value text, formatted lines, partitioned folders."""
+"""Writers: ordered key/value text, formatted lines, partitioned folders, typed tables."""
+
+from millrace.sinks.tables import load_typed_table
 
 from millrace.sinks.text import (
     bracket_list,
@@ -9,6 +11,7 @@ from millrace.sinks.text import (
 
 __all__ = [
     "bracket_list",
+    "load_typed_table",
     "write_formatted_lines",
     "write_key_value_text",
     "write_partitioned",
