@@ -525,7 +525,7 @@ def job_history_bad_periods(spark: SparkSession, data_dir: str) -> DataFrame:
         "employee_id", "start_date", "end_date", F.lit("reversed").alias("reason")
     )
     forward = periods.where(F.col("end_date") >= F.col("start_date"))
-    flagged = overlapping_periods(forward, "employee_id", "start_date", "end_date", ["start_text", "end_text"])
+    flagged = overlapping_periods(forward, "employee_id", "start_date", "end_date")
     overlap = flagged.where("overlaps").select(
         "employee_id", "start_date", "end_date", F.lit("overlap").alias("reason")
     )
