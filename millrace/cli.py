@@ -44,6 +44,7 @@ JOBS: dict[str, Job] = {
     "word_running_total": corpus.word_running_total,
     "word_count_by_file": corpus.word_count_by_file,
     "distinct_words_by_length": corpus.distinct_words_by_length,
+    "distinct_words_by_length_rows": corpus.distinct_words_by_length_rows,
     "words_by_length": corpus.words_by_length,
     "words_by_length_counts": corpus.words_by_length_counts,
     "words_per_file": corpus.words_per_file,
@@ -60,6 +61,7 @@ JOBS: dict[str, Job] = {
     "occupation_count": records.occupation_count,
     "top_occupation": records.top_occupation,
     "dna_groups": records.dna_groups,
+    "dna_group_members": records.dna_group_members,
     "shared_sequences": records.shared_sequences,
     "artist_song_count": records.artist_song_count,
     "top_artist": records.top_artist,

@@ -179,6 +179,20 @@ FROM words GROUP BY 1
 """
 
 
+def distinct_words_by_length_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row form of :func:`distinct_words_by_length`: ``length, word, n`` per
+    distinct alphanumeric word, ``n`` its occurrences. No group is gathered
+    into one row, so a length holding most of the vocabulary costs nothing extra."""
+    counts = count_words(alnum_tokens(corpus(spark, data_dir, ["line"])))
+    return counts.select(F.length("word").cast("int").alias("length"), "word", "n")
+
+
+DISTINCT_WORDS_BY_LENGTH_ROWS_SQL = f"""
+WITH {ALNUM_TOKENS_CTE}
+SELECT length(word)::INT AS length, word, count(*)::BIGINT AS n FROM words GROUP BY word
+"""
+
+
 def words_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per token length (in code points), every token of that length, repeats
     included, sorted by bytes."""

@@ -153,6 +153,20 @@ FROM valid GROUP BY sequence
 """
 
 
+def dna_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row form of :func:`dna_groups`: ``sequence, user_id, copies`` per
+    distinct (sequence, user) pair, ``copies`` the lines holding it. Counted
+    with partial aggregation and never gathered per sequence, so a sequence
+    shared by a third of all users is no harder than any other."""
+    return count_by(sequence_records(spark, data_dir), ["sequence", "user_id"], "copies")
+
+
+DNA_GROUP_MEMBERS_SQL = f"""
+WITH {SEQUENCES_CTE}
+SELECT sequence, user_id, count(*)::BIGINT AS copies FROM valid GROUP BY sequence, user_id
+"""
+
+
 def shared_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequences held by two or more different users."""
     records = sequence_records(spark, data_dir)
