@@ -18,10 +18,17 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     partitions than the session's default parallelism its rows are
     redistributed round-robin first. A large input already has at least that
     many splits and is returned unchanged, so no shuffle is added where the
-    scan itself keeps the cluster busy.
+    scan itself keeps the cluster busy. Spark sorts rows locally before a
+    round-robin split, so a retried task sends every row where the lost
+    attempt did. Without a local Spark context (a remote Spark Connect
+    session) the input is returned as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores)
 
