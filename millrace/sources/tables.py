@@ -26,7 +26,7 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
-    except Exception:
+    except (AttributeError, NotImplementedError):
         return df
     if splits >= cores:
         return df
