@@ -29,30 +29,37 @@ def _non_empty(arr: Column) -> Column:
     return F.filter(arr, lambda x: x != "")
 
 
-def comma_free_pieces(line: str | Column = "line", keep_empty: bool = False) -> Column:
+def comma_free_pieces(line: str | Column = "line", keep_empty: bool = False, lowercase: bool = False) -> Column:
     """Token array of the comma-deleting tokenizer.
 
     With ``keep_empty`` the empty pieces between spaces are kept (trailing
     ones are dropped, an empty line is one empty token), as the unfiltered
-    line-splitting code emits them.
+    line-splitting code emits them. Counting is case-sensitive unless
+    ``lowercase`` folds every token to lower case first.
     """
     col = F.col(line) if isinstance(line, str) else line
     text = F.translate(strip_trailing_cr(col), ",", "")
+    if lowercase:
+        text = F.lower(text)
     if keep_empty:
         return line_split(text, " ")
     return _non_empty(_pieces(text))
 
 
-def alnum_pieces(line: str | Column = "line") -> Column:
-    """Token array of the alphanumeric tokenizer (empty pieces dropped)."""
+def alnum_pieces(line: str | Column = "line", lowercase: bool = False) -> Column:
+    """Token array of the alphanumeric tokenizer (empty pieces dropped);
+    ``lowercase`` folds the remaining ASCII letters."""
     col = F.col(line) if isinstance(line, str) else line
-    return _non_empty(F.transform(_pieces(col), lambda x: ascii_alnum(x)))
+    clean = (lambda x: F.lower(ascii_alnum(x))) if lowercase else ascii_alnum
+    return _non_empty(F.transform(_pieces(col), clean))
 
 
-def space_pieces(line: str | Column = "line") -> Column:
-    """Token array of the space-only tokenizer (empty pieces dropped)."""
+def space_pieces(line: str | Column = "line", lowercase: bool = False) -> Column:
+    """Token array of the space-only tokenizer (empty pieces dropped);
+    ``lowercase`` folds every token to lower case."""
     col = F.col(line) if isinstance(line, str) else line
-    return _non_empty(_pieces(strip_trailing_cr(col)))
+    text = strip_trailing_cr(col)
+    return _non_empty(_pieces(F.lower(text) if lowercase else text))
 
 
 def _explode(df: DataFrame, pieces: Column, keep: list[str]) -> DataFrame:
@@ -60,18 +67,23 @@ def _explode(df: DataFrame, pieces: Column, keep: list[str]) -> DataFrame:
 
 
 def comma_free_tokens(
-    df: DataFrame, line: str = "line", keep: list[str] | None = None, keep_empty: bool = False
+    df: DataFrame, line: str = "line", keep: list[str] | None = None, keep_empty: bool = False,
+    lowercase: bool = False,
 ) -> DataFrame:
     """One row per token: ``keep`` columns and ``word``."""
-    return _explode(df, comma_free_pieces(line, keep_empty), keep or [])
+    return _explode(df, comma_free_pieces(line, keep_empty, lowercase), keep or [])
 
 
-def alnum_tokens(df: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
-    return _explode(df, alnum_pieces(line), keep or [])
+def alnum_tokens(
+    df: DataFrame, line: str = "line", keep: list[str] | None = None, lowercase: bool = False
+) -> DataFrame:
+    return _explode(df, alnum_pieces(line, lowercase), keep or [])
 
 
-def space_tokens(df: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
-    return _explode(df, space_pieces(line), keep or [])
+def space_tokens(
+    df: DataFrame, line: str = "line", keep: list[str] | None = None, lowercase: bool = False
+) -> DataFrame:
+    return _explode(df, space_pieces(line, lowercase), keep or [])
 
 
 def count_words(tokens: DataFrame, by: list[str] | None = None, word: str = "word") -> DataFrame:

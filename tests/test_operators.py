@@ -129,3 +129,13 @@ def test_load_typed_table_appends_and_enforces_widths(spark):
     with pytest.raises(Exception):
         load_typed_table(spark.createDataFrame([("DK", "Copenhagen", 3)], "code string, name string, n bigint"),
                          f"{db}.t", ddl)
+
+
+def test_tokenizers_fold_case_only_when_asked(spark):
+    from millrace.operators.tokens import alnum_tokens, comma_free_tokens, count_words, space_tokens
+
+    df = spark.createDataFrame([("Fish fish, FISH! Naïve\r",)], "line string")
+    assert rows(count_words(comma_free_tokens(df))) == [("FISH!", 1), ("Fish", 1), ("Naïve", 1), ("fish", 1)]
+    assert rows(count_words(comma_free_tokens(df, lowercase=True))) == [("fish", 2), ("fish!", 1), ("naïve", 1)]
+    assert rows(count_words(alnum_tokens(df, lowercase=True))) == [("fish", 3), ("nave", 1)]
+    assert rows(count_words(space_tokens(df, lowercase=True))) == [("fish", 1), ("fish!", 1), ("fish,", 1), ("naïve", 1)]
