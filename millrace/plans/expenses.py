@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.lines import drop_header_rows, parse_delimited
 from millrace.operators.keyed import sum_by
-from millrace.plans.hr import EMPLOYEES_CURRENT_CTE, employees_current, table
+from millrace.plans.hr import EMPLOYEES_CURRENT_CTE, current_employee_columns, table
 from millrace.plans.sqlparts import line_split_sql
 from millrace.sinks import write_key_value_text
 from millrace.sources import read_table
@@ -159,7 +159,7 @@ def expense_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     departments carry one row per employee rather than one per expense line.
     """
     per_emp = _per_employee(spark, data_dir)
-    current = employees_current(spark, data_dir).select(
+    current = current_employee_columns(spark, data_dir, ["department_id"]).select(
         F.col("employee_id").alias("emp_id"), "department_id"
     )
     depts = table(spark, data_dir, "departments", ["department_id", "department_name"])
@@ -181,7 +181,7 @@ GROUP BY d.department_id, d.department_name
 def expense_total_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expense totals per employee id with the current employee's name (null if unknown)."""
     totals = employee_expense_total(spark, data_dir)
-    names = employees_current(spark, data_dir).select(
+    names = current_employee_columns(spark, data_dir, ["first_name", "last_name"]).select(
         F.col("employee_id").alias("emp_id"), "first_name", "last_name"
     )
     return totals.join(names, "emp_id", "left").select("emp_id", "first_name", "last_name", "total")

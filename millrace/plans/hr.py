@@ -67,6 +67,18 @@ def employees_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_employees(table(spark, data_dir, "employees"))
 
 
+def current_employee_columns(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """The current version of each employee, reading only ``columns``.
+
+    The same merge as :func:`employees_current`, but the scan reads just the
+    key, the version and the listed columns, so a job that needs two of the
+    twelve columns does not read the other ten.
+    """
+    wanted = [c for c in columns if c not in ("employee_id", "extracted_at")]
+    rows = table(spark, data_dir, "employees", ["employee_id", *wanted, "extracted_at"])
+    return latest_versions(rows, "employee_id", "extracted_at")
+
+
 EMPLOYEES_CURRENT_CTE = """
 current AS (
   SELECT * EXCLUDE (_rn) FROM (
@@ -80,7 +92,7 @@ EMPLOYEES_CURRENT_SQL = f"WITH {EMPLOYEES_CURRENT_CTE} SELECT * FROM current"
 
 def employees_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current employees per job id (null is its own group)."""
-    return count_by(employees_current(spark, data_dir).select("job_id"), ["job_id"])
+    return count_by(current_employee_columns(spark, data_dir, ["job_id"]).select("job_id"), ["job_id"])
 
 
 EMPLOYEES_PER_JOB_SQL = f"""
@@ -90,7 +102,7 @@ WITH {EMPLOYEES_CURRENT_CTE} SELECT job_id, count(*)::BIGINT AS n FROM current G
 
 def salary_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department: headcount, salaried headcount, exact salary total and mean."""
-    current = employees_current(spark, data_dir)
+    current = current_employee_columns(spark, data_dir, ["department_id", "salary"])
     per_dept = current.groupBy("department_id").agg(
         F.count(F.lit(1)).alias("headcount"),
         F.count("salary").alias("salaried"),
@@ -117,7 +129,7 @@ def departments_without_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     before the shuffle, so the anti-join carries one row per department.
     """
     depts = table(spark, data_dir, "departments", ["department_id", "department_name", "manager_id"])
-    staffed = employees_current(spark, data_dir).select("department_id").distinct()
+    staffed = current_employee_columns(spark, data_dir, ["department_id"]).select("department_id").distinct()
     return depts.join(staffed, "department_id", "left_anti")
 
 
@@ -134,7 +146,9 @@ def headcount_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     Employees are counted per department first, so the chain of joins to the
     small geography tables carries one row per department, not per employee.
     """
-    per_dept = count_by(employees_current(spark, data_dir).select("department_id"), ["department_id"], "_n")
+    per_dept = count_by(
+        current_employee_columns(spark, data_dir, ["department_id"]).select("department_id"), ["department_id"], "_n"
+    )
     depts = table(spark, data_dir, "departments", ["department_id", "location_id"])
     locs = table(spark, data_dir, "locations", ["location_id", "country_id"])
     countries = table(spark, data_dir, "countries", ["country_id", "region_id"])
@@ -484,7 +498,7 @@ FROM declared d LEFT JOIN bad b USING (constraint_name) GROUP BY d.constraint_na
 
 def salary_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current employees paid below their job's minimum or above its maximum."""
-    current = employees_current(spark, data_dir).select("employee_id", "job_id", "salary")
+    current = current_employee_columns(spark, data_dir, ["job_id", "salary"]).select("employee_id", "job_id", "salary")
     jobs = table(spark, data_dir, "jobs", ["job_id", "min_salary", "max_salary"])
     joined = current.where(F.col("salary").isNotNull()).join(jobs, "job_id")
     side = F.when(F.col("salary") < F.col("min_salary"), F.lit("below")).when(
@@ -551,7 +565,7 @@ WHERE a.e >= a.s AND EXISTS (
 
 
 def _chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = employees_current(spark, data_dir).select("employee_id", "manager_id")
+    current = current_employee_columns(spark, data_dir, ["manager_id"]).select("employee_id", "manager_id")
     return ancestor_chains(current, "employee_id", "manager_id")
 
 
@@ -579,7 +593,7 @@ def reports_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     Each employee contributes one row per manager above it (its chain), so
     the work is the sum of chain lengths - employees times depth.
     """
-    current = employees_current(spark, data_dir).select("employee_id", "manager_id")
+    current = current_employee_columns(spark, data_dir, ["manager_id"]).select("employee_id", "manager_id")
     chains = ancestor_chains(current, "employee_id", "manager_id")
     direct = current.where(F.col("manager_id").isNotNull()).groupBy(
         F.col("manager_id").alias("employee_id")
