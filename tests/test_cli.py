@@ -65,3 +65,24 @@ def test_stream_job_continues_from_its_state(spark):
     assert got == {"x": 2, "y": 2, "z": 1}
     with pytest.raises(KeyError):
         cli.run_stream(spark, "no_such_stream", landing, state)
+
+
+@pytest.mark.parametrize("name", sorted(cli.TEXT_WRITERS))
+def test_every_text_job_writes_lines(spark, small_dir, name):
+    out = tempfile.mkdtemp(prefix="cli-") + "/out"
+    cli.run_job(spark, name, small_dir, out)
+    lines = _text_lines(out)
+    assert lines and all(line for line in lines)
+
+
+@pytest.mark.parametrize("name", sorted(cli.REJECTS))
+def test_every_reject_output_is_written(spark, small_dir, name):
+    root = tempfile.mkdtemp(prefix="cli-")
+    cli.run_job(spark, name, small_dir, f"{root}/out", rejects=f"{root}/rejects")
+    written = spark.read.parquet(f"{root}/rejects")
+    assert written.count() == cli.REJECTS[name](spark, small_dir).count()
+
+
+def test_every_job_name_resolves_to_a_job():
+    assert all(callable(job) for job in cli.JOBS.values())
+    assert set(cli.TEXT_WRITERS) <= set(cli.JOBS) and set(cli.REJECTS) <= set(cli.JOBS)
