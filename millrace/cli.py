@@ -79,6 +79,7 @@ JOBS: dict[str, Job] = {
     "unique_listener_roster": listens.unique_listener_roster,
     "distinct_listeners": listens.distinct_listeners,
     "top_listeners": listens.top_listeners,
+    "listener_return_by_day": listens.listener_return_by_day,
     "listens_per_track": listens.listens_per_track,
     "top_tracks": listens.top_tracks,
     "late_listen_files": listens.late_listen_files,

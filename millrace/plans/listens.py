@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import field, is_digits, strip_trailing_cr
@@ -224,6 +224,40 @@ FROM per_user ORDER BY listens DESC, user_id LIMIT 10
 """
 
 
+def listener_return_by_day(spark: SparkSession, data_dir: str, within_days: int = 7) -> DataFrame:
+    """Per listening day: its distinct listeners, how many of them listen again
+    on a later day, and how many within ``within_days`` days.
+
+    Valid listens are first reduced to one row per (user, day), so the window
+    that finds each user's next listening day sees at most one row per
+    calendar day for a user, however many lines that user has.
+    """
+    days = parse_listens(spark, data_dir).select("user_id", "listen_date").distinct()
+    by_user = Window.partitionBy("user_id").orderBy("listen_date")
+    gaps = days.where(F.col("listen_date").isNotNull()).select(
+        "listen_date", F.datediff(F.lead("listen_date").over(by_user), F.col("listen_date")).alias("_gap")
+    )
+    return gaps.groupBy("listen_date").agg(
+        F.count(F.lit(1)).alias("listeners"),
+        F.count("_gap").alias("returned"),
+        F.count(F.when(F.col("_gap") <= within_days, F.lit(1))).alias(f"returned_within_{within_days}d"),
+    )
+
+
+LISTENER_RETURN_BY_DAY_SQL = f"""
+WITH {LISTEN_FIELDS_CTE}, days AS (
+  SELECT DISTINCT user_id, listen_date FROM valid WHERE listen_date IS NOT NULL
+), gaps AS (
+  SELECT listen_date,
+         lead(listen_date) OVER (PARTITION BY user_id ORDER BY listen_date) - listen_date AS gap
+  FROM days
+)
+SELECT listen_date, count(*)::BIGINT AS listeners, count(gap)::BIGINT AS returned,
+       count(*) FILTER (WHERE gap <= 7)::BIGINT AS returned_within_7d
+FROM gaps GROUP BY listen_date
+"""
+
+
 # --------------------------------------------------------------------- tracks
 
 
