@@ -29,6 +29,8 @@ def folder_of(file_name: str = "file_name") -> Column:
 
 def _landed_before(batch: DataFrame, keys_path: str, batch_id: int, low: str, high: str) -> DataFrame | None:
     """Keys landed by earlier batches with a folder in ``[low, high]``, or None."""
+    if batch_id == 0:
+        return None
     try:
         keys = batch.sparkSession.read.parquet(keys_path)
     except AnalysisException:

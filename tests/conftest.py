@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 from pathlib import Path
 
 import duckdb
@@ -14,13 +13,9 @@ from millrace.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoint = tempfile.mkdtemp(prefix="millrace-tests-")
-    session = local_session(
-        "local[4]",
-        shuffle_partitions=4,
-        app_name="millrace-tests",
-        extra={"spark.checkpoint.dir": checkpoint},
-    )
+    # The checkpoint folder comes from the session's own settings; only when
+    # none is set does the library make a private one for this local run.
+    session = local_session("local[4]", shuffle_partitions=4, app_name="millrace-tests")
     yield session
     session.stop()
 

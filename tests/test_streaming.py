@@ -129,5 +129,8 @@ def test_ingest_reads_only_keys_in_its_folder_range(spark):
     # The folder range reaches the Parquet scan as a pushed filter.
     plan = prior._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(folder,listens/2026-01-01)" in plan
-    # A replayed batch does not see its own keys.
-    assert ingest._landed_before(batch, keys, 0, "listens/2026-01-01", "listens/2026-01-02").count() == 0
+    # The first batch has nothing before it, and a replayed batch does not see its own keys.
+    assert ingest._landed_before(batch, keys, 0, "listens/2026-01-01", "listens/2026-01-02") is None
+    ingest._record_keys(batch.select(ingest.folder_of().alias("folder"), *ingest.LINE_KEY), keys, 1)
+    again = ingest._landed_before(batch, keys, 1, "listens/2026-01-01", "listens/2026-01-02")
+    assert rows(again) == [("listens/2026-01-01/a.log", 1)]
