@@ -95,4 +95,7 @@ def ancestor_chains(nodes: DataFrame, node: str, parent: str) -> DataFrame:
             .alias("status"),
         )
         state = done.unionByName(advanced).checkpoint()
+    else:
+        # Chains double every round, so this needs a depth beyond 2**MAX_ROUNDS.
+        raise RuntimeError(f"hierarchy walk did not finish in {MAX_ROUNDS} rounds")
     return state.select(F.col("id").alias(node), "chain", "status")
