@@ -76,10 +76,13 @@ def ancestor_chains(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         .select("id", "chain", "status")
     )
     state = state.checkpoint()
-    for _ in range(MAX_ROUNDS):
+    for round_no in range(MAX_ROUNDS + 1):
         open_rows = state.where(F.col("status").isNull())
         if open_rows.isEmpty():
             break
+        if round_no == MAX_ROUNDS:
+            # Chains double every round, so this needs a depth beyond 2**MAX_ROUNDS.
+            raise RuntimeError(f"hierarchy walk did not finish in {MAX_ROUNDS} rounds")
         done = state.where(F.col("status").isNotNull())
         step = state.select(
             F.col("id").alias("last"), F.col("chain").alias("next_chain"), F.col("status").alias("next_status")
@@ -95,7 +98,4 @@ def ancestor_chains(nodes: DataFrame, node: str, parent: str) -> DataFrame:
             .alias("status"),
         )
         state = done.unionByName(advanced).checkpoint()
-    else:
-        # Chains double every round, so this needs a depth beyond 2**MAX_ROUNDS.
-        raise RuntimeError(f"hierarchy walk did not finish in {MAX_ROUNDS} rounds")
     return state.select(F.col("id").alias(node), "chain", "status")
