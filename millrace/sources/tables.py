@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.sources.schemas import TABLE_SCHEMAS
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -40,7 +42,8 @@ def read_table(
     columns: list[str] | None = None,
     spread: bool = False,
 ) -> DataFrame:
-    """Read table ``name`` from ``data_dir``.
+    """Read table ``name`` from ``data_dir``, with its declared schema when
+    it is one of the known input tables.
 
     Passing ``columns`` projects at the scan, so only those Parquet columns are
     read; later filters are pushed into the scan by Catalyst. With ``spread``
@@ -48,7 +51,10 @@ def read_table(
     (:func:`spread_narrow_scan`); use it for raw line tables whose parsing is
     the expensive step.
     """
-    df = spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    df = reader.parquet(table_path(data_dir, name))
     if columns:
         df = df.select(*columns)
     return spread_narrow_scan(df) if spread else df

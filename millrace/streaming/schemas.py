@@ -1,41 +1,5 @@
 """Schemas of the raw landing files read as streams (streams need them up front)."""
 
-from __future__ import annotations
+from millrace.sources.schemas import EMPLOYEES, LISTEN_LOG, RECORD_LINES, TEXT_LINES
 
-from pyspark.sql import types as T
-
-LISTEN_LOG = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("landed_at", T.TimestampNTZType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
-
-TEXT_LINES = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
-
-RECORD_LINES = T.StructType([T.StructField("folder", T.StringType()), *TEXT_LINES.fields])
-
-EMPLOYEES = T.StructType(
-    [
-        T.StructField("employee_id", T.LongType()),
-        T.StructField("first_name", T.StringType()),
-        T.StructField("last_name", T.StringType()),
-        T.StructField("email", T.StringType()),
-        T.StructField("phone_number", T.StringType()),
-        T.StructField("hire_date", T.StringType()),
-        T.StructField("job_id", T.StringType()),
-        T.StructField("salary", T.DecimalType(8, 2)),
-        T.StructField("commission_pct", T.DecimalType(2, 2)),
-        T.StructField("manager_id", T.LongType()),
-        T.StructField("department_id", T.LongType()),
-        T.StructField("extracted_at", T.TimestampNTZType()),
-    ]
-)
+__all__ = ["EMPLOYEES", "LISTEN_LOG", "RECORD_LINES", "TEXT_LINES"]
