@@ -19,8 +19,8 @@ from millrace.operators.lines import (
     parse_delimited,
     select_fields,
 )
-from millrace.operators.keyed import collect_sorted, count_by, top_keys
-from millrace.operators.relational import union_tagged
+from millrace.operators.keyed import collect_sorted, count_by, top_keys, with_summary_row
+from millrace.operators.relational import join_lookup, union_tagged
 from millrace.plans.sqlparts import control_trim_sql, line_split_sql
 from millrace.session import new_folder_path
 from millrace.sinks import bracket_list, write_key_value_text
@@ -253,8 +253,7 @@ def artist_song_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist rows, then one ``top`` row naming the top artist (no rows on empty input)."""
     counts = artist_song_count(spark, data_dir)
     top = top_keys(counts, "artist", "n", 1)
-    rows = counts.select(F.lit("artist").alias("row_kind"), "artist", "n")
-    return rows.unionByName(top.select(F.lit("top").alias("row_kind"), "artist", "n"))
+    return with_summary_row(counts, "artist", "n", top, group_kind="artist", summary_kind="top")
 
 
 ARTIST_SONG_REPORT_SQL = f"""
@@ -340,7 +339,7 @@ def staff_department_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staff = staff_records(spark, data_dir)
     depts = dept_records(spark, data_dir).select("dept_id", "dept_name")
-    return staff.join(depts, "dept_id", "inner").select("emp_id", "emp_name", "dept_name")
+    return join_lookup(staff, depts, "dept_id").select("emp_id", "emp_name", "dept_name")
 
 
 STAFF_CTE = f"""

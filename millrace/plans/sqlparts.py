@@ -13,10 +13,6 @@ def line_split_sql(expr: str, sep: str) -> str:
     )
 
 
-def base_name_sql(expr: str) -> str:
-    return f"regexp_replace({expr}, '^.*/', '')"
-
-
 def strip_cr_sql(expr: str) -> str:
     return f"regexp_replace({expr}, '\\r$', '')"
 

@@ -139,3 +139,58 @@ def test_tokenizers_fold_case_only_when_asked(spark):
     assert rows(count_words(comma_free_tokens(df, lowercase=True))) == [("fish", 2), ("fish!", 1), ("naïve", 1)]
     assert rows(count_words(alnum_tokens(df, lowercase=True))) == [("fish", 3), ("nave", 1)]
     assert rows(count_words(space_tokens(df, lowercase=True))) == [("fish", 1), ("fish!", 1), ("fish,", 1), ("naïve", 1)]
+
+
+def test_join_lookup_drop_keep_fail(spark):
+    from millrace.operators.relational import join_lookup
+
+    staff = spark.createDataFrame([(1, "7"), (2, "7"), (3, "9"), (4, None)], "emp int, dept string")
+    depts = spark.createDataFrame([("7", "Air_Ops"), ("8", "Lab")], "dept string, name string")
+    assert rows(join_lookup(staff, depts, "dept").select("emp", "name")) == [(1, "Air_Ops"), (2, "Air_Ops")]
+    kept = {r["emp"]: r["name"] for r in join_lookup(staff, depts, "dept", on_missing="keep").collect()}
+    assert kept == {1: "Air_Ops", 2: "Air_Ops", 3: None, 4: None}
+    with pytest.raises(Exception):
+        join_lookup(staff, depts, "dept", on_missing="fail").collect()
+    assert join_lookup(staff.where("emp < 3"), depts, "dept", on_missing="fail").count() == 2
+
+
+def test_unions_and_distinct_values(spark):
+    from millrace.operators.keyed import distinct_values
+    from millrace.operators.relational import union_all, union_tagged
+    from millrace.sources import int_range
+
+    low, high = int_range(spark, 1, 1_000), int_range(spark, 1_001, 1_000_000, partitions=8)
+    both = union_all(low, high)
+    assert both.agg(F.count("id"), F.sum("id")).collect()[0] == (1_000_000, 500_000_500_000)
+    pairs = spark.createDataFrame([("a", 1), ("a", 1), ("b", None)], "k string, v int")
+    assert rows(distinct_values(pairs, ["k"])) == [("a",), ("b",)]
+    tagged = union_tagged({"x": pairs.select("k"), "y": pairs.select("v")})
+    assert tagged.columns == ["tag", "k", "v"] and tagged.where("tag = 'y'").count() == 3
+
+
+def test_summary_row_and_upsert(spark):
+    from millrace.operators.keyed import top_keys, with_summary_row
+    from millrace.plans.hr import upsert_latest
+
+    counts = spark.createDataFrame([("Amy", 2), ("Zed", 2), ("Bo", 1)], "artist string, n bigint")
+    report = with_summary_row(counts, "artist", "n", top_keys(counts, "artist", "n"))
+    assert rows(report.where("row_kind = 'summary'")) == [("summary", "Amy", 2)]
+    assert report.where("row_kind = 'group'").count() == 3
+    stored = spark.createDataFrame([(1, "new", 20), (2, "old", 10)], "id int, v string, at int")
+    incoming = spark.createDataFrame([(1, "older", 5), (2, "newer", 30), (3, "first", 1)], "id int, v string, at int")
+    merged = upsert_latest(stored, incoming, "id", "at")
+    assert rows(merged) == [(1, "new", 20), (2, "newer", 30), (3, "first", 1)]
+    assert rows(upsert_latest(merged, incoming, "id", "at")) == rows(merged)
+
+
+def test_deduplicated_listen_log_keeps_the_earliest_copy(spark):
+    import datetime
+
+    from millrace.plans.listens import deduplicated_listen_log
+
+    t0, t1 = datetime.datetime(2026, 1, 2), datetime.datetime(2026, 1, 9)
+    log = spark.createDataFrame(
+        [("f", 1, t1, "9|1|0|1|0 again"), ("f", 1, t0, "9|1|0|1|0"), ("f", 2, t1, "10|1|0|0|0")],
+        "file_name string, line_no bigint, landed_at timestamp_ntz, line string",
+    )
+    assert rows(deduplicated_listen_log(log)) == [("f", 1, t0, "9|1|0|1|0"), ("f", 2, t1, "10|1|0|0|0")]
