@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import ascii_alnum, line_split, strip_trailing_cr
+from millrace.session import materialize
 
 
 def _pieces(line: Column) -> Column:
@@ -114,7 +115,9 @@ def running_total(
     the join to it is a broadcast.
     """
     bucket = F.substring(F.encode(F.col(key), "UTF-8"), 1, prefix_bytes)
-    keyed = counts.select(F.col(key), F.col(n), bucket.alias("_bucket"))
+    # Both the in-bucket sums and the bucket totals read the counts: they are
+    # computed once, not once per branch.
+    keyed = materialize(counts.select(F.col(key), F.col(n), bucket.alias("_bucket")))
     in_bucket = Window.partitionBy("_bucket").orderBy(key).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -22,7 +22,7 @@ from millrace.operators.hierarchy import ancestor_chains
 from millrace.operators.keyed import count_by
 from millrace.operators.periods import overlapping_periods
 from millrace.operators.relational import define_view, snowflake_details
-from millrace.session import shared_folder
+from millrace.session import materialize, shared_folder
 from millrace.sinks import load_typed_table
 from millrace.sources import read_table
 
@@ -593,7 +593,9 @@ def reports_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     Each employee contributes one row per manager above it (its chain), so
     the work is the sum of chain lengths - employees times depth.
     """
-    current = current_employee_columns(spark, data_dir, ["manager_id"]).select("employee_id", "manager_id")
+    current = materialize(
+        current_employee_columns(spark, data_dir, ["manager_id"]).select("employee_id", "manager_id")
+    )
     chains = ancestor_chains(current, "employee_id", "manager_id")
     direct = current.where(F.col("manager_id").isNotNull()).groupBy(
         F.col("manager_id").alias("employee_id")

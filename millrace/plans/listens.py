@@ -28,7 +28,7 @@ from millrace.functions import field, is_digits, strip_trailing_cr
 from millrace.operators.fields import with_fields
 from millrace.operators.keyed import count_by, count_distinct, ranked_top_keys, sorted_roster, total_over
 from millrace.plans.sqlparts import line_split_sql, strip_cr_sql
-from millrace.session import new_folder_path
+from millrace.session import materialize, new_folder_path
 from millrace.sinks import write_partitioned
 from millrace.sources import read_table
 
@@ -208,7 +208,7 @@ SELECT f[1] AS user_id, count(*)::BIGINT AS listens FROM listens GROUP BY 1
 def top_listeners(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` users with the most listens and their share of all listens."""
     listens = listen_lines(listen_log(spark, data_dir, ["line"]))
-    per_user = count_by(listens, ["user_id"], "listens")
+    per_user = materialize(count_by(listens, ["user_id"], "listens"))
     total = total_over(per_user, F.col("listens"))
     top = ranked_top_keys(per_user, "user_id", "listens", k)
     return top.select("rank", "user_id", "listens", (F.col("listens") / total).alias("share"))

@@ -22,7 +22,7 @@ from millrace.operators.lines import (
 from millrace.operators.keyed import collect_sorted, count_by, top_keys, with_summary_row
 from millrace.operators.relational import join_lookup, union_tagged
 from millrace.plans.sqlparts import control_trim_sql, line_split_sql
-from millrace.session import new_folder_path
+from millrace.session import materialize, new_folder_path
 from millrace.sinks import bracket_list, write_key_value_text
 from millrace.sources import read_table
 
@@ -251,7 +251,7 @@ SELECT artist, count(*)::BIGINT AS n FROM valid GROUP BY artist ORDER BY n DESC,
 
 def artist_song_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist rows, then one ``top`` row naming the top artist (no rows on empty input)."""
-    counts = artist_song_count(spark, data_dir)
+    counts = materialize(artist_song_count(spark, data_dir))
     top = top_keys(counts, "artist", "n", 1)
     return with_summary_row(counts, "artist", "n", top, group_kind="artist", summary_kind="top")
 

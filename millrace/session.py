@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -72,3 +72,16 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder_path(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing path under the shared folder."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it back.
+
+    For a small aggregate (word counts, per-user counts) that feeds two
+    branches of one plan: adaptive execution submits both branches' stages
+    together and does not reuse one for the other, so the expensive input
+    would otherwise be read and aggregated twice. The checkpoint also cuts
+    the lineage, so a lost executor never recomputes what came before it.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
