@@ -78,10 +78,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and read it back.
 
     For a small aggregate (word counts, per-user counts) that feeds two
-    branches of one plan: adaptive execution submits both branches' stages
-    together and does not reuse one for the other, so the expensive input
-    would otherwise be read and aggregated twice. The checkpoint also cuts
-    the lineage, so a lost executor never recomputes what came before it.
+    branches of one plan: adaptive execution may submit both branches' stages
+    together, and then neither reuses the other, so the expensive input is
+    read and aggregated twice. Materialized, it is computed exactly once. The
+    checkpoint also cuts the lineage, so a lost executor never recomputes
+    what came before it.
     """
     shared_folder(df.sparkSession)
     return df.checkpoint()
