@@ -38,15 +38,17 @@ def foreign_key_violations(
     """Non-null child values with no parent row, and how many child rows hold
     each: ``constraint_name, missing_value, n``.
 
-    Child values are counted per value before the anti-join, so the join moves
-    one row per distinct value rather than one per child row.
+    Child values are counted per value and parent values reduced to distinct
+    values before the anti-join, so each side moves one row per distinct value
+    (after a partial aggregate on each task) rather than one per row, and the
+    join reuses that partitioning.
     """
     values = (
         child.where(F.col(child_col).isNotNull())
         .groupBy(F.col(child_col).alias("_value"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    parents = parent.select(F.col(parent_col).alias("_value"))
+    parents = parent.select(F.col(parent_col).alias("_value")).distinct()
     missing = values.join(parents, "_value", "left_anti")
     return missing.select(
         F.lit(name).alias("constraint_name"),
