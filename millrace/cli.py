@@ -163,36 +163,35 @@ def _state(root: str) -> dict[str, str]:
     return {k: f"{root}/{k}" for k in ("out", "quarantine", "keys", "checkpoint")}
 
 
+# Streaming jobs: name -> job of (spark, landing folder, state folders).
+STREAM_JOBS: dict[str, Callable[[SparkSession, str, dict[str, str]], DataFrame]] = {
+    "word_count": lambda spark, landing, s: streaming_jobs.word_count_stream(
+        spark, landing, s["out"], s["checkpoint"]),
+    "artist_counts": lambda spark, landing, s: streaming_jobs.artist_count_stream(
+        spark, landing, s["out"], s["checkpoint"]),
+    "unique_listeners": lambda spark, landing, s: streaming_jobs.unique_listener_stream(
+        spark, landing, s["out"], s["checkpoint"]),
+    "listens_hourly": lambda spark, landing, s: streaming_jobs.hourly_listen_stream(
+        spark, landing, s["out"], s["checkpoint"]),
+    "listens_per_day": lambda spark, landing, s: streaming_jobs.listens_per_day_stream(
+        spark, landing, s["out"], s["keys"], s["checkpoint"]),
+    "listen_ingest": lambda spark, landing, s: streaming_jobs.listen_ingest_stream(
+        spark, landing, s["out"], s["quarantine"], s["keys"], s["checkpoint"]),
+    "expense_ingest": lambda spark, landing, s: streaming_jobs.expense_ingest_stream(
+        spark, landing, s["out"], s["quarantine"], s["keys"], s["checkpoint"]),
+    "employees_upsert": lambda spark, landing, s: streaming_jobs.employee_upsert_stream(
+        spark, landing, s["out"], s["checkpoint"]),
+}
+STREAMS = list(STREAM_JOBS)
+
+
 def run_stream(spark: SparkSession, name: str, landing: str, state: str) -> DataFrame:
-    """Process what has landed for streaming job ``name``; returns its current result."""
-    s = _state(state)
-    if name == "word_count":
-        return streaming_jobs.word_count_stream(spark, landing, s["out"], s["checkpoint"])
-    if name == "artist_counts":
-        return streaming_jobs.artist_count_stream(spark, landing, s["out"], s["checkpoint"])
-    if name == "unique_listeners":
-        return streaming_jobs.unique_listener_stream(spark, landing, s["out"], s["checkpoint"])
-    if name == "listens_hourly":
-        return streaming_jobs.hourly_listen_stream(spark, landing, s["out"], s["checkpoint"])
-    if name == "listens_per_day":
-        return streaming_jobs.listens_per_day_stream(spark, landing, s["out"], s["keys"], s["checkpoint"])
-    if name == "listen_ingest":
-        return streaming_jobs.listen_ingest_stream(
-            spark, landing, s["out"], s["quarantine"], s["keys"], s["checkpoint"]
-        )
-    if name == "expense_ingest":
-        return streaming_jobs.expense_ingest_stream(
-            spark, landing, s["out"], s["quarantine"], s["keys"], s["checkpoint"]
-        )
-    if name == "employees_upsert":
-        return streaming_jobs.employee_upsert_stream(spark, landing, s["out"], s["checkpoint"])
-    raise KeyError(name)
-
-
-STREAMS = [
-    "word_count", "artist_counts", "unique_listeners", "listens_hourly", "listens_per_day",
-    "listen_ingest", "expense_ingest", "employees_upsert",
-]
+    """Process what has landed for streaming job ``name``; returns its current result.
+
+    ``state`` holds the job's outputs, landed keys, quarantine and checkpoint
+    in sub-folders, so the same ``state`` resumes where the last run stopped.
+    """
+    return STREAM_JOBS[name](spark, landing, _state(state))
 
 
 def main(argv: list[str] | None = None) -> int:
