@@ -52,3 +52,46 @@ def test_tokenizers_match_their_rules(spark, lines):
     assert _eval(spark, lines, lambda c: comma_free_pieces(c, keep_empty=True)) == keep_empty
     assert _eval(spark, lines, alnum_pieces) == alnum
     assert _eval(spark, lines, space_pieces) == spaces
+
+
+NUMBERS = st.lists(
+    st.one_of(
+        st.text(alphabet="+-0129 e.", max_size=12),
+        st.integers(min_value=-(2**33), max_value=2**33).map(str),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+def int32_or_none(text: str) -> int | None:
+    """An optional sign and ASCII digits only, within the 32-bit range."""
+    if not re.fullmatch(r"[+-]?[0-9]+", text):
+        return None
+    value = int(text)
+    return value if -(2**31) <= value < 2**31 else None
+
+
+@settings(max_examples=15, deadline=None)
+@given(NUMBERS)
+def test_int32_parsing_matches_the_rule(spark, texts):
+    from millrace.functions import to_int32
+
+    assert _eval(spark, texts, to_int32) == [int32_or_none(t) for t in texts]
+
+
+WORDS = st.lists(st.text(alphabet="aAzZé😀 b", min_size=0, max_size=4), min_size=1, max_size=60, unique=True)
+
+
+@settings(max_examples=10, deadline=None)
+@given(WORDS)
+def test_running_total_matches_a_sorted_cumulative_sum(spark, words):
+    from millrace.operators.tokens import running_total
+
+    counts = spark.createDataFrame([(w, i % 5 + 1) for i, w in enumerate(words)], "word string, n bigint")
+    got = {r[0]: r[1] for r in running_total(counts, "word", "n", prefix_bytes=1).collect()}
+    total, expected = 0, {}
+    for i, w in sorted(enumerate(words), key=lambda p: p[1].encode("utf-8")):
+        total += i % 5 + 1
+        expected[w] = total
+    assert got == expected
