@@ -72,3 +72,31 @@ def test_plan_shape(spark, small_dir, static_plans, name):
 def test_bounded_global_windows_are_seen(spark, small_dir, static_plans, name):
     plan = cli.JOBS[name](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert global_windows(plan) >= 1
+
+
+RECORD_JOBS = sorted(n for n, job in cli.JOBS.items() if job.__module__.endswith("plans.records"))
+LINE_ONLY_LISTEN_JOBS = [
+    "unique_listener_count", "unique_listener_roster", "distinct_listeners", "top_listeners",
+    "approx_unique_listeners",
+]
+
+
+@pytest.mark.parametrize("name", RECORD_JOBS)
+def test_record_jobs_push_their_folder_into_the_scan(spark, small_dir, static_plans, name):
+    plan = cli.JOBS[name](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "record_lines" in line]
+    if not scans:
+        # The job reads an aggregate materialized earlier, not the table.
+        assert "ExistingRDD" in plan
+        return
+    assert all("EqualTo(folder," in line for line in scans)
+
+
+@pytest.mark.parametrize("name", LINE_ONLY_LISTEN_JOBS)
+def test_listener_jobs_read_only_the_line(spark, small_dir, static_plans, name):
+    plan = cli.JOBS[name](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    schemas = [line.split("ReadSchema: ", 1)[1] for line in plan.split("\n") if "ReadSchema: " in line]
+    if not schemas:
+        assert "ExistingRDD" in plan
+        return
+    assert all(s.startswith("struct<line:string>") for s in schemas)
