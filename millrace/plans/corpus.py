@@ -15,7 +15,6 @@ from millrace.functions import base_name, strip_trailing_cr
 from millrace.operators.keyed import collect_sorted, top_keys
 from millrace.operators.lines import filter_contains
 from millrace.operators.tokens import (
-    alnum_pieces,
     alnum_tokens,
     comma_free_pieces,
     comma_free_tokens,
