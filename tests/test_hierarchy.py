@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 
-
 from millrace.operators.hierarchy import ancestor_chains
 from millrace.plans import hr
 from tests.tables import write_tables
