@@ -146,9 +146,25 @@ REJECTS: dict[str, Job] = {
 }
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, out: str, rejects: str | None = None) -> None:
-    """Run job ``name`` over ``data_dir`` and save its result to ``out``."""
-    result = JOBS[name](spark, data_dir)
+# Parses that can stop the job at the first line breaking the schema.
+STRICT: dict[str, Job] = {
+    "parse_expenses": lambda spark, data_dir: expenses.parse_expense_lines(
+        expenses.expense_lines(spark, data_dir), strict=True
+    ),
+}
+
+
+def run_job(
+    spark: SparkSession, name: str, data_dir: str, out: str, rejects: str | None = None, strict: bool = False
+) -> None:
+    """Run job ``name`` over ``data_dir`` and save its result to ``out``.
+
+    With ``strict``, a job that supports it fails on its first invalid line
+    instead of setting such lines aside.
+    """
+    if strict and name not in STRICT:
+        raise ValueError(f"{name} has no strict mode; jobs with one: {', '.join(sorted(STRICT))}")
+    result = (STRICT[name] if strict else JOBS[name])(spark, data_dir)
     writer = TEXT_WRITERS.get(name)
     if writer is not None:
         writer(result, out)
@@ -203,6 +219,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
     run.add_argument("--out", required=True, help="new output folder")
     run.add_argument("--rejects", help="new folder for lines set aside by the parse")
+    run.add_argument("--strict", action="store_true", help="fail on the first invalid line instead")
     stream = sub.add_parser("stream", help="process newly landed files for a streaming job")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder the raw Parquet files land in")
@@ -215,7 +232,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = SparkSession.builder.appName(f"millrace-{args.job}").getOrCreate()
     if args.command == "run":
-        run_job(spark, args.job, args.data, args.out, args.rejects)
+        run_job(spark, args.job, args.data, args.out, args.rejects, args.strict)
     else:
         run_stream(spark, args.job, args.landing, args.state).show(20, truncate=False)
     return 0

@@ -86,3 +86,11 @@ def test_every_reject_output_is_written(spark, small_dir, name):
 def test_every_job_name_resolves_to_a_job():
     assert all(callable(job) for job in cli.JOBS.values())
     assert set(cli.TEXT_WRITERS) <= set(cli.JOBS) and set(cli.REJECTS) <= set(cli.JOBS)
+
+
+def test_strict_parse_fails_on_a_bad_line(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="cli-")
+    with pytest.raises(Exception):
+        cli.run_job(spark, "parse_expenses", data_dir, f"{root}/out", strict=True)
+    with pytest.raises(ValueError):
+        cli.run_job(spark, "word_count", data_dir, f"{root}/wc", strict=True)
