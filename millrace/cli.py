@@ -12,7 +12,8 @@ writes the result to ``--out``, which must not exist yet. Jobs whose
 original output is a text file write that text (``word<TAB>n`` lines in key
 order, ``(word,n)`` lines, ``sequence<TAB>[u1, u2]`` lines, ...); every other
 job writes Parquet. Jobs that parse raw lines also write the lines they set
-aside, with file name, line number and reason, when ``--rejects`` is given.
+aside, with file name, line number and reason, when ``--rejects`` is given;
+``--strict`` makes a parse that supports it fail on its first invalid line.
 
 ``stream`` processes every file that has landed in ``--landing`` since the
 last run and keeps its outputs, progress and checkpoint under ``--state``;
