@@ -95,3 +95,22 @@ def test_running_total_matches_a_sorted_cumulative_sum(spark, words):
         total += i % 5 + 1
         expected[w] = total
     assert got == expected
+
+
+PARENT_MAPS = st.dictionaries(
+    keys=st.integers(min_value=1, max_value=40),
+    values=st.one_of(st.none(), st.integers(min_value=1, max_value=45)),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(PARENT_MAPS)
+def test_ancestor_chains_match_a_direct_walk(spark, parents):
+    from millrace.operators.hierarchy import ancestor_chains
+    from tests.test_hierarchy import walk
+
+    nodes = spark.createDataFrame(list(parents.items()), "id bigint, parent bigint")
+    got = {r[0]: (list(r[1]), r[2]) for r in ancestor_chains(nodes, "id", "parent").collect()}
+    assert got == walk(parents)
