@@ -32,6 +32,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans import corpus, expenses, hr, listens, records
+from millrace.sinks import write_partitioned
 from millrace.streaming import jobs as streaming_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -120,9 +121,11 @@ JOBS: dict[str, Job] = {
     "manager_levels": hr.manager_levels,
     "management_chain": hr.management_chain,
     "reports_all_levels": hr.reports_all_levels,
+    "typed_hr_tables": hr.typed_hr_tables,
 }
 
-# Jobs saved in the text layout of the original line-oriented jobs.
+# Jobs saved in their own layout: the text of the original line-oriented
+# jobs, or day partitions.
 TEXT_WRITERS: dict[str, Callable[[DataFrame, str], None]] = {
     "word_count": corpus.write_word_counts,
     "word_count_by_file": corpus.write_word_counts_by_file,
@@ -132,6 +135,9 @@ TEXT_WRITERS: dict[str, Callable[[DataFrame, str], None]] = {
     "staff_department_join": records.write_staff_departments,
     "unique_listener_count": listens.write_listener_count,
     "employee_expense_total": expenses.write_expense_totals,
+    # The typed listens, one folder per listening day, so later reads of a
+    # few days prune the rest.
+    "parse_listens": lambda df, path: write_partitioned(df, ["listen_date"], path),
 }
 
 # Lines set aside by the parse each job starts from.

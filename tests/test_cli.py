@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import os
 import tempfile
 
 import pytest
@@ -67,7 +68,15 @@ def test_stream_job_continues_from_its_state(spark):
         cli.run_stream(spark, "no_such_stream", landing, state)
 
 
-@pytest.mark.parametrize("name", sorted(cli.TEXT_WRITERS))
+def test_listens_are_written_by_day(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="cli-") + "/listens"
+    cli.run_job(spark, "parse_listens", small_dir, out)
+    days = [d for d in os.listdir(out) if d.startswith("listen_date=")]
+    assert len(days) > 1
+    assert spark.read.parquet(out).count() == cli.JOBS["parse_listens"](spark, small_dir).count()
+
+
+@pytest.mark.parametrize("name", sorted(n for n in cli.TEXT_WRITERS if n != "parse_listens"))
 def test_every_text_job_writes_lines(spark, small_dir, name):
     out = tempfile.mkdtemp(prefix="cli-") + "/out"
     cli.run_job(spark, name, small_dir, out)
