@@ -49,7 +49,10 @@ def latest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:
     """
     cols = rows.columns
     packed = F.struct(*[F.col(c) for c in cols])
-    latest = rows.groupBy(key).agg(F.max_by(packed, F.col(version)).alias("_row"))
+    # Versions that tie are ordered by a hash of the whole row, so the pick is
+    # the same in every run and in every retried task.
+    order = F.struct(F.col(version), F.xxhash64(*[F.col(c) for c in cols]))
+    latest = rows.groupBy(key).agg(F.max_by(packed, order).alias("_row"))
     return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 

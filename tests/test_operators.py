@@ -194,3 +194,18 @@ def test_deduplicated_listen_log_keeps_the_earliest_copy(spark):
         "file_name string, line_no bigint, landed_at timestamp_ntz, line string",
     )
     assert rows(deduplicated_listen_log(log)) == [("f", 1, t0, "9|1|0|1|0"), ("f", 2, t1, "10|1|0|0|0")]
+
+
+def test_latest_versions_breaks_ties_the_same_way_every_time(spark):
+    from millrace.plans.hr import latest_versions
+
+    # Made-up versions: two rows of id 1 share the latest time and differ.
+    rows_ = [(1, "a", 5), (1, "b", 5), (1, "c", 3), (2, "x", 1)]
+    picks = set()
+    for order in (rows_, rows_[::-1], rows_[1:] + rows_[:1]):
+        for parts in (1, 3):
+            df = spark.createDataFrame(order, "id int, v string, at int").repartition(parts)
+            picks.add(tuple(sorted(tuple(r) for r in latest_versions(df, "id", "at").collect())))
+    assert len(picks) == 1
+    (pick,) = picks
+    assert pick[0][2] == 5 and pick[0][1] in ("a", "b") and pick[1] == (2, "x", 1)
