@@ -348,9 +348,12 @@ FROM listen_log GROUP BY 1, 2 HAVING count(*) > 1
 
 
 def deduplicated_listen_log(log: DataFrame) -> DataFrame:
-    """One row per (file, line number): the earliest-landed copy."""
+    """One row per (file, line number): the earliest-landed copy (copies
+    landed at the same time are told apart by a hash of the line, so the
+    choice never varies between runs)."""
+    order = F.struct(F.col("landed_at"), F.xxhash64("line"))
     first = log.groupBy("file_name", "line_no").agg(
-        F.min_by(F.struct("landed_at", "line"), "landed_at").alias("_first")
+        F.min_by(F.struct("landed_at", "line"), order).alias("_first")
     )
     return first.select("file_name", "line_no", "_first.landed_at", "_first.line")
 

@@ -58,7 +58,10 @@ def new_lines(batch: DataFrame, batch_id: int, keys_path: str, order_col: str |
     cols = batch.columns
     if order_col:
         packed = F.struct(*[F.col(c) for c in cols])
-        first = batch.groupBy(*LINE_KEY).agg(F.min_by(packed, F.col(order_col)).alias("_r"))
+        # Copies that tie on order_col are ordered by a hash of the whole row,
+        # so a replayed batch picks the same copy.
+        order = F.struct(F.col(order_col), F.xxhash64(*[F.col(c) for c in cols]))
+        first = batch.groupBy(*LINE_KEY).agg(F.min_by(packed, order).alias("_r"))
         first = first.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
     else:
         first = batch.dropDuplicates(LINE_KEY)
