@@ -126,7 +126,7 @@ JOBS: dict[str, Job] = {
 
 # Jobs saved in their own layout: the text of the original line-oriented
 # jobs, or day partitions.
-TEXT_WRITERS: dict[str, Callable[[DataFrame, str], None]] = {
+WRITERS: dict[str, Callable[[DataFrame, str], None]] = {
     "word_count": corpus.write_word_counts,
     "word_count_by_file": corpus.write_word_counts_by_file,
     "space_token_count": corpus.write_space_token_counts,
@@ -172,7 +172,7 @@ def run_job(
     if strict and name not in STRICT:
         raise ValueError(f"{name} has no strict mode; jobs with one: {', '.join(sorted(STRICT))}")
     result = (STRICT[name] if strict else JOBS[name])(spark, data_dir)
-    writer = TEXT_WRITERS.get(name)
+    writer = WRITERS.get(name)
     if writer is not None:
         writer(result, out)
     else:

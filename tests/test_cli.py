@@ -76,7 +76,7 @@ def test_listens_are_written_by_day(spark, small_dir):
     assert spark.read.parquet(out).count() == cli.JOBS["parse_listens"](spark, small_dir).count()
 
 
-@pytest.mark.parametrize("name", sorted(n for n in cli.TEXT_WRITERS if n != "parse_listens"))
+@pytest.mark.parametrize("name", sorted(n for n in cli.WRITERS if n != "parse_listens"))
 def test_every_text_job_writes_lines(spark, small_dir, name):
     out = tempfile.mkdtemp(prefix="cli-") + "/out"
     cli.run_job(spark, name, small_dir, out)
@@ -94,7 +94,7 @@ def test_every_reject_output_is_written(spark, small_dir, name):
 
 def test_every_job_name_resolves_to_a_job():
     assert all(callable(job) for job in cli.JOBS.values())
-    assert set(cli.TEXT_WRITERS) <= set(cli.JOBS) and set(cli.REJECTS) <= set(cli.JOBS)
+    assert set(cli.WRITERS) <= set(cli.JOBS) and set(cli.REJECTS) <= set(cli.JOBS)
 
 
 def test_strict_parse_fails_on_a_bad_line(spark, data_dir):
