@@ -61,8 +61,10 @@ def hourly_listen_stream(
 ) -> DataFrame:
     """Valid listens per landing hour. A window is emitted once the watermark
     (latest landing time minus ``lateness``) passes its end; rows arriving for
-    a window already closed are dropped. Results go to a file sink, whose
-    commit log makes the output exactly-once."""
+    a window already closed are dropped. Spark judges a row late against the
+    watermark of the previous micro-batch, so rows in the batch that closes
+    their window still count. Results go to a file sink, whose commit log
+    makes the output exactly-once."""
     log = _stream(spark, landing, schemas.LISTEN_LOG, max_files)
     valid = classify_listen_lines(log).where(F.col("reason").isNull())
     # Event-time watermarks need a zoned timestamp; landing times are local

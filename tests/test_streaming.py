@@ -134,3 +134,23 @@ def test_ingest_reads_only_keys_in_its_folder_range(spark):
     ingest._record_keys(batch.select(ingest.folder_of().alias("folder"), *ingest.LINE_KEY), keys, 1)
     again = ingest._landed_before(batch, keys, 1, "listens/2026-01-01", "listens/2026-01-02")
     assert rows(again) == [("listens/2026-01-01/a.log", 1)]
+
+
+def test_hourly_windows_drop_rows_for_closed_hours(spark):
+    f = folders()
+    name = "listens/2026-01-02/c-{}.log"
+
+    def file_rows(n, landed, count):
+        return [(name.format(n), i + 1, landed, f"{n}{i}|7|0|0|0") for i in range(count)]
+
+    day = datetime.datetime(2026, 1, 2)
+    land(spark, f["landing"], file_rows(1, day.replace(hour=10), 3), LISTEN_SCHEMA, "0001")
+    land(spark, f["landing"], file_rows(2, day.replace(hour=12, minute=30), 2), LISTEN_SCHEMA, "0002")
+    land(spark, f["landing"], file_rows(3, day.replace(hour=13), 1), LISTEN_SCHEMA, "0003")
+    # Lands once the watermark (latest landing less one hour) has passed the
+    # end of its hour, and a batch has gone by since: the hour is closed.
+    land(spark, f["landing"], file_rows(4, day.replace(hour=10, minute=15), 4), LISTEN_SCHEMA, "0004")
+    land(spark, f["landing"], file_rows(5, day.replace(hour=15), 1), LISTEN_SCHEMA, "0005")
+    got = jobs.hourly_listen_stream(spark, f["landing"], f["out"], f["checkpoint"])
+    counts = {r["window_start"].hour: r["listens"] for r in got.collect()}
+    assert counts == {10: 3, 12: 2, 13: 1}
