@@ -17,10 +17,13 @@ ColumnOrName = Column | str
 # (space, tab, carriage return, line feed and the other control characters).
 _CONTROL_OR_SPACE = "[\\x00-\\x20]"
 
-# Whole-string shapes used by the strict parsers.
-_SIGNED_DIGITS = "^[+-]?[0-9]+$"
-_DIGITS = "^[0-9]+$"
-_DAY_MON_YEAR = "^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$"
+# Stands for a separator of several characters; no text holds this noncharacter.
+_SEPARATOR = "\uffff"
+
+# Whole-string shapes used by the strict parsers; unlike $, \z does not match before a final line break.
+_SIGNED_DIGITS = "^[+-]?[0-9]+\\z"
+_DIGITS = "^[0-9]+\\z"
+_DAY_MON_YEAR = "^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}\\z"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -41,7 +44,9 @@ def line_split(c: ColumnOrName, sep: str) -> Column:
     ``sep`` is a literal string, never a pattern.
     """
     c = _col(c)
-    trimmed = F.rtrim(c, F.lit(sep)) if len(sep) == 1 else c
+    if len(sep) > 1:
+        c, sep = F.replace(c, F.lit(sep), F.lit(_SEPARATOR)), _SEPARATOR
+    trimmed = F.rtrim(c, F.lit(sep))
     quoted = "\\Q" + sep + "\\E"
     empty = F.array().cast(T.ArrayType(T.StringType()))
     return (
@@ -91,7 +96,7 @@ def is_digits(c: ColumnOrName) -> Column:
 def control_trim(c: ColumnOrName) -> Column:
     """Java ``String.trim()``: strip every leading and trailing character up to
     U+0020. Plain SQL ``trim`` only removes spaces."""
-    pattern = f"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+$"
+    pattern = f"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+\\z"
     return F.regexp_replace(_col(c), pattern, "")
 
 

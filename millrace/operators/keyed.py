@@ -86,6 +86,12 @@ def collect_sorted(
     return pairs.groupBy(key).agg(values.alias(out))
 
 
+def with_several(df: DataFrame, key: str, value: str) -> DataFrame:
+    """The rows whose ``key`` occurs with two or more different values."""
+    bounds = df.groupBy(key).agg(F.min(value).alias("_low"), F.max(value).alias("_high"))
+    return df.join(bounds.where(F.col("_low") != F.col("_high")).select(key), key, "left_semi")
+
+
 def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
     """One row per distinct value of ``cols``."""
     return df.select(*cols).distinct()

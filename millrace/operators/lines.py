@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from millrace.functions import field, first_field, line_split
 from millrace.operators.fields import with_fields
 
-_SIGNED_DIGITS = "^[+-]?[0-9]+$"
+_SIGNED_DIGITS = "^[+-]?[0-9]+\\z"
 _INTEGER_TYPES = {"tinyint", "smallint", "int", "integer", "bigint", "long", "short", "byte"}
 
 
@@ -40,9 +40,10 @@ def filter_contains(df: DataFrame, needle: str, line: str = "line") -> DataFrame
 
 
 def list_items(line: str | Column = "line", sep: str = ",") -> Column:
-    """The non-empty items of a ``sep``-separated list; blank items stay, nothing is trimmed."""
+    """The non-empty items of a ``sep``-separated list; blank items stay, nothing
+    is trimmed and ``sep`` is a literal."""
     col = F.col(line) if isinstance(line, str) else line
-    return F.filter(F.split(col, sep, -1), lambda x: x != "")
+    return F.filter(F.split(col, "\\Q" + sep + "\\E", -1), lambda x: x != "")
 
 
 def explode_list(

@@ -8,7 +8,7 @@ thousand words.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import base_name, strip_trailing_cr
@@ -32,7 +32,7 @@ DEFAULT_NEEDLE = "ven"
 
 
 def corpus(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return read_table(spark, data_dir, CORPUS, columns or ["file_name", "line_no", "line"], spread=True)
+    return read_table(spark, data_dir, CORPUS, columns or ["file_name", "line_no", "line"])
 
 
 # ---------------------------------------------------------------- word count
@@ -154,7 +154,7 @@ def word_count_by_file_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-file word counts as text to a new folder and read the lines back."""
     path = new_folder_path(spark, "word-counts-by-file")
     write_word_counts_by_file(word_count_by_file(spark, data_dir), path)
-    return spark.read.text(path).select(F.col("value").alias("text_line"))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("text_line"))
 
 
 WORD_COUNT_BY_FILE_TEXT_SQL = f"""
@@ -329,7 +329,7 @@ def write_word_counts_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the word counts to a new folder and read the lines back."""
     path = new_folder_path(spark, "word-counts")
     write_word_counts(word_count(spark, data_dir), path)
-    return spark.read.text(path).select(F.col("value").alias("text_line"))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("text_line"))
 
 
 WRITE_WORD_COUNTS_TEXT_SQL = f"""
@@ -348,16 +348,23 @@ def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.01)
     across tasks) keeps every word whose count exceeds ``support`` of all
     tokens, possibly with a few others. Those candidates - at most
     ``1/support`` words, so the broadcast is bounded by construction - are
-    then counted exactly in a second pass. Rows: ``word, n_est``.
+    then counted exactly in a second pass, together with all other tokens.
+    Candidates with at most a tenth of ``support`` of all tokens are left out.
+    Rows: ``word, n_est``.
     """
     tokens = comma_free_tokens(corpus(spark, data_dir, ["line"]))
     candidates = tokens.stat.freqItems(["word"], support).select(
-        F.explode("word_freqItems").alias("word")
+        F.explode("word_freqItems").alias("candidate")
+    )
+    marked = tokens.join(F.broadcast(candidates), F.col("word") == F.col("candidate"), "left")
+    # One row per candidate and one, with a null candidate, for all other tokens.
+    counts = marked.groupBy(F.col("candidate").alias("word")).agg(F.count(F.lit(1)).alias("n_est"))
+    total = F.sum("n_est").over(Window.partitionBy())
+    frequent = counts.withColumn("_total", total).where(
+        F.col("word").isNotNull() & (F.col("n_est") > F.col("_total") * (support / 10))
     )
-    counted = tokens.join(F.broadcast(candidates), "word", "left_semi")
-    counts = counted.groupBy("word").agg(F.count(F.lit(1)).alias("n_est"))
     limit = int(round(1 / support))
-    return counts.orderBy(F.col("n_est").desc(), F.col("word")).limit(limit)
+    return frequent.drop("_total").orderBy(F.col("n_est").desc(), F.col("word")).limit(limit)
 
 
 def approx_distinct_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ _DAY_IN_PATH = "([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$"
 
 def listen_log(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     return read_table(
-        spark, data_dir, LISTEN_LOG, columns or ["file_name", "line_no", "landed_at", "line"], spread=True
+        spark, data_dir, LISTEN_LOG, columns or ["file_name", "line_no", "landed_at", "line"]
     )
 
 

@@ -19,7 +19,7 @@ from millrace.operators.lines import (
     parse_delimited,
     select_fields,
 )
-from millrace.operators.keyed import collect_sorted, count_by, top_keys, with_summary_row
+from millrace.operators.keyed import collect_sorted, count_by, top_keys, with_several, with_summary_row
 from millrace.operators.relational import join_lookup, union_tagged
 from millrace.plans.sqlparts import control_trim_sql, line_split_sql
 from millrace.session import materialize, new_folder_path
@@ -169,11 +169,9 @@ SELECT sequence, user_id, count(*)::BIGINT AS copies FROM valid GROUP BY sequenc
 
 def shared_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequences held by two or more different users."""
-    records = sequence_records(spark, data_dir)
-    groups = collect_sorted(records, "sequence", "user_id", "users", distinct=True)
-    return groups.select("sequence", "users", F.size("users").cast("bigint").alias("n_users")).where(
-        F.col("n_users") >= 2
-    )
+    shared = with_several(sequence_records(spark, data_dir), "sequence", "user_id")
+    groups = collect_sorted(shared, "sequence", "user_id", "users", distinct=True)
+    return groups.select("sequence", "users", F.size("users").cast("bigint").alias("n_users"))
 
 
 SHARED_SEQUENCES_SQL = f"""
@@ -192,7 +190,7 @@ def sorted_dna_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the DNA groups as sorted text to a new folder and read it back."""
     path = new_folder_path(spark, "dna-groups")
     write_dna_groups(dna_groups(spark, data_dir), path)
-    return spark.read.text(path).select(F.col("value").alias("text_line"))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("text_line"))
 
 
 SORTED_DNA_OUTPUT_SQL = f"""
@@ -266,11 +264,9 @@ SELECT * FROM (SELECT 'top' AS row_kind, artist, n FROM counts ORDER BY n DESC,
 
 def titles_with_several_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles recorded under two or more distinct (trimmed) artist names."""
-    songs = song_records(spark, data_dir)
+    songs = with_several(song_records(spark, data_dir), "title", "artist")
     groups = collect_sorted(songs, "title", "artist", "artists", distinct=True)
-    return groups.select(
-        "title", "artists", F.size("artists").cast("bigint").alias("n_artists")
-    ).where(F.col("n_artists") >= 2)
+    return groups.select("title", "artists", F.size("artists").cast("bigint").alias("n_artists"))
 
 
 TITLES_WITH_SEVERAL_ARTISTS_SQL = f"""

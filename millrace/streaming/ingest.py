@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from millrace.streaming.keyed_log import BATCH_COL, write_batch_partition
 
@@ -28,13 +27,15 @@ def folder_of(file_name: str = "file_name") -> Column:
 
 
 def _landed_before(batch: DataFrame, keys_path: str, batch_id: int, low: str, high: str) -> DataFrame | None:
-    """Keys landed by earlier batches with a folder in ``[low, high]``, or None."""
+    """Keys landed by earlier batches with a folder in ``[low, high]``.
+
+    None for the first batch. Every batch records its keys, even if there are
+    none, so a later batch fails if the stored keys are gone: landing its lines
+    without them could land some twice.
+    """
     if batch_id == 0:
         return None
-    try:
-        keys = batch.sparkSession.read.parquet(keys_path)
-    except AnalysisException:
-        return None
+    keys = batch.sparkSession.read.parquet(keys_path)
     in_range = (F.col(FOLDER_COL) >= low) & (F.col(FOLDER_COL) <= high)
     return keys.where((F.col(BATCH_COL) < batch_id) & in_range).select(*LINE_KEY)
 

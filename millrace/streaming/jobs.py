@@ -4,7 +4,8 @@ Each job takes a landing folder (Parquet files with the raw table's schema,
 arriving over time), an output folder and a checkpoint folder. It processes
 what has landed and returns the current result, read from its outputs. Run it
 again with the same folders after more files land, or after a stop, and it
-continues from the last committed batch.
+continues from the last committed batch. A run takes all landed files in one
+batch; ``max_files`` splits a large backlog into batches of that many files.
 """
 
 from __future__ import annotations
@@ -17,39 +18,40 @@ from millrace.plans.expenses import EXPENSE_COLUMNS, classify_expense_lines
 from millrace.plans.hr import latest_versions
 from millrace.plans.listens import LISTEN_COLUMNS, classify_listen_lines, listen_lines
 from millrace.plans.records import songs_from_lines
-from millrace.streaming import schemas
+from millrace.sources.schemas import EMPLOYEES, LISTEN_LOG, RECORD_LINES, TEXT_LINES
 from millrace.streaming.ingest import new_lines
 from millrace.streaming.keyed_log import keyed_log_writer, read_all, read_latest, run_available, write_batch_partition
 
 
-def _stream(spark: SparkSession, landing: str, schema, max_files: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
+def _stream(spark: SparkSession, landing: str, schema, max_files: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(landing)
 
 
 # ----------------------------------------------------------- running counts
 
 
-def word_count_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, max_files: int = 1) -> DataFrame:
+def word_count_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Word counts kept current as text lines land; the state store holds one
     count per word and each batch records the words it changed."""
-    lines = _stream(spark, landing, schemas.TEXT_LINES, max_files)
+    lines = _stream(spark, landing, TEXT_LINES, max_files)
     counts = count_words(comma_free_tokens(lines))
     run_available(counts.writeStream.outputMode("update").foreachBatch(keyed_log_writer(out)), checkpoint)
     return read_latest(spark, out, ["word"])
 
 
-def artist_count_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, max_files: int = 1) -> DataFrame:
+def artist_count_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Songs per trimmed artist kept current as song files land."""
-    lines = _stream(spark, landing, schemas.RECORD_LINES, max_files).where(F.col("folder") == "songs")
+    lines = _stream(spark, landing, RECORD_LINES, max_files).where(F.col("folder") == "songs")
     counts = songs_from_lines(lines).groupBy("artist").agg(F.count(F.lit(1)).alias("n"))
     run_available(counts.writeStream.outputMode("update").foreachBatch(keyed_log_writer(out)), checkpoint)
     return read_latest(spark, out, ["artist"])
 
 
-def unique_listener_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, max_files: int = 1) -> DataFrame:
+def unique_listener_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """The distinct-listener count kept current; each user is stored once as
     a state key, so restarts and repeated files never count a user twice."""
-    log = _stream(spark, landing, schemas.LISTEN_LOG, max_files)
+    log = _stream(spark, landing, LISTEN_LOG, max_files)
     per_user = listen_lines(log).groupBy("user_id").agg(F.count(F.lit(1)).alias("listens"))
     run_available(per_user.writeStream.outputMode("update").foreachBatch(keyed_log_writer(out)), checkpoint)
     users = read_latest(spark, out, ["user_id"])
@@ -57,15 +59,15 @@ def unique_listener_stream(spark: SparkSession, landing: str, out: str, checkpoi
 
 
 def hourly_listen_stream(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, lateness: str = "1 hour", max_files: int = 1
+    spark: SparkSession, landing: str, out: str, checkpoint: str, lateness: str = "1 hour", max_files: int | None = None
 ) -> DataFrame:
-    """Valid listens per landing hour. A window is emitted once the watermark
-    (latest landing time minus ``lateness``) passes its end; rows arriving for
-    a window already closed are dropped. Spark judges a row late against the
-    watermark of the previous micro-batch, so rows in the batch that closes
-    their window still count. Results go to a file sink, whose commit log
-    makes the output exactly-once."""
-    log = _stream(spark, landing, schemas.LISTEN_LOG, max_files)
+    """Valid listens per landing hour, the hours still open included.
+
+    An hour closes once the watermark (latest landing time minus ``lateness``)
+    passes its end; rows arriving for a closed hour are dropped. Spark judges
+    a row late against the watermark of the previous micro-batch, so rows in
+    the batch that closes their hour still count."""
+    log = _stream(spark, landing, LISTEN_LOG, max_files)
     valid = classify_listen_lines(log).where(F.col("reason").isNull())
     # Event-time watermarks need a zoned timestamp; landing times are local
     # wall-clock values, so they are converted and the window bounds converted back.
@@ -80,15 +82,15 @@ def hourly_listen_stream(
             "listens",
         )
     )
-    run_available(hourly.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
-    return spark.read.parquet(out)
+    run_available(hourly.writeStream.outputMode("update").foreachBatch(keyed_log_writer(out)), checkpoint)
+    return read_latest(spark, out, ["window_start", "window_end"])
 
 
 # ---------------------------------------------------------------- ingestion
 
 
 def listen_ingest_stream(
-    spark: SparkSession, landing: str, table: str, quarantine: str, keys: str, checkpoint: str, max_files: int = 1
+    spark: SparkSession, landing: str, table: str, quarantine: str, keys: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Land listen lines into a typed listens table exactly once.
 
@@ -104,13 +106,13 @@ def listen_ingest_stream(
         write_batch_partition(rejects.select("file_name", "line_no", "line", "reason"), quarantine, batch_id)
         fresh.unpersist()
 
-    log = _stream(spark, landing, schemas.LISTEN_LOG, max_files)
+    log = _stream(spark, landing, LISTEN_LOG, max_files)
     run_available(log.writeStream.foreachBatch(land), checkpoint)
     return read_all(spark, table)
 
 
 def listens_per_day_stream(
-    spark: SparkSession, landing: str, out: str, keys: str, checkpoint: str, max_files: int = 1
+    spark: SparkSession, landing: str, out: str, keys: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Listens, distinct users and late listens per listening day, as files land.
 
@@ -129,7 +131,7 @@ def listens_per_day_stream(
         write_batch_partition(increments, out, batch_id)
         fresh.unpersist()
 
-    log = _stream(spark, landing, schemas.LISTEN_LOG, max_files)
+    log = _stream(spark, landing, LISTEN_LOG, max_files)
     run_available(log.writeStream.foreachBatch(add), checkpoint)
     per_user = read_all(spark, out).groupBy("listen_date", "user_id").agg(
         F.sum("listens").alias("listens"), F.sum("late_listens").alias("late_listens")
@@ -142,7 +144,7 @@ def listens_per_day_stream(
 
 
 def expense_ingest_stream(
-    spark: SparkSession, landing: str, table: str, quarantine: str, keys: str, checkpoint: str, max_files: int = 1
+    spark: SparkSession, landing: str, table: str, quarantine: str, keys: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Append valid expense records to a typed table and invalid lines to a
     quarantine, each (file, line) once."""
@@ -155,13 +157,13 @@ def expense_ingest_stream(
         write_batch_partition(rejects.select("file_name", "line_no", "line", "reason"), quarantine, batch_id)
         fresh.unpersist()
 
-    lines = _stream(spark, landing, schemas.TEXT_LINES, max_files)
+    lines = _stream(spark, landing, TEXT_LINES, max_files)
     run_available(lines.writeStream.foreachBatch(land), checkpoint)
     return read_all(spark, table)
 
 
 def employee_upsert_stream(
-    spark: SparkSession, landing: str, changes: str, checkpoint: str, max_files: int = 1
+    spark: SparkSession, landing: str, changes: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Apply employee extracts to the current-employee table as they land.
 
@@ -173,6 +175,6 @@ def employee_upsert_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(latest_versions(batch, "employee_id", "extracted_at"), changes, batch_id)
 
-    rows = _stream(spark, landing, schemas.EMPLOYEES, max_files)
+    rows = _stream(spark, landing, EMPLOYEES, max_files)
     run_available(rows.writeStream.foreachBatch(merge), checkpoint)
     return latest_versions(read_all(spark, changes), "employee_id", "extracted_at")

@@ -14,6 +14,7 @@ from millrace.functions import (
     day_month_year_date,
     field_count,
     first_field,
+    is_digits,
     is_int32_text,
     line_split,
     strip_trailing_cr,
@@ -88,12 +89,12 @@ def test_base_name_and_alnum(spark):
     assert _eval(spark, ["naïve!", "fish,", "\t"], ascii_alnum) == ["nave", "fish", ""]
 
 
-def test_spread_narrow_scan_only_spreads_narrow_inputs(spark):
-    from millrace.sources.tables import spread_narrow_scan
+def test_final_line_breaks_are_not_part_of_a_number_or_name(spark):
+    assert _eval(spark, ["100", "100\r", "100\n", "100\u0085"], is_int32_text) == [True, False, False, False]
+    assert _eval(spark, ["7", "7\n"], is_digits) == [True, False]
+    assert _eval(spark, ["Ana \u0085", " Ana \n"], control_trim) == ["Ana \u0085", "Ana"]
 
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread_narrow_scan(narrow).rdd.getNumPartitions() == cores
-    assert spread_narrow_scan(wide) is wide
-    assert sorted(r[0] for r in spread_narrow_scan(narrow).collect()) == list(range(100))
+
+def test_separators_of_any_length_drop_trailing_empty_fields(spark):
+    lines = ["a||b||", "||a", "||||", "", "a|||", "a"]
+    assert _eval(spark, lines, lambda c: line_split(c, "||")) == [["a", "b"], ["", "a"], [], [""], ["a", "|"], ["a"]]

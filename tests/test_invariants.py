@@ -62,16 +62,3 @@ def test_chain_length_is_the_level(spark, small_dir):
     bad = levels.join(chains, "employee_id").where((F.col("status") == "ok") & (F.size("chain") != F.col("level")))
     assert bad.count() == 0
     assert levels.count() == hr.employees_current(spark, small_dir).count()
-
-
-def test_spreading_the_scan_changes_nothing(spark, small_dir):
-    import millrace.sources.tables as tables
-
-    spread = sorted(corpus.word_count(spark, small_dir).collect())
-    real = tables.spread_narrow_scan
-    tables.spread_narrow_scan = lambda df: df
-    try:
-        plain = sorted(corpus.word_count(spark, small_dir).collect())
-    finally:
-        tables.spread_narrow_scan = real
-    assert spread == plain

@@ -65,6 +65,12 @@ def test_header_and_field_count_filters(spark):
         "empId,dept", "empId", "x,empId"]
 
 
+def test_list_separators_are_literal(spark):
+    df = spark.createDataFrame([("ab|cd",), ("ab.cd",)], "line string")
+    assert count_list_items(df, "|").collect()[0][0] == 3
+    assert count_list_items(df, ".").collect()[0][0] == 3
+
+
 def test_list_items(spark):
     df = lines(spark, ["a,b,,a", "", ", ,", "x"])
     got = rows(explode_list(df, ",", keep=["line_no"], position="position"))

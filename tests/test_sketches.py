@@ -17,6 +17,7 @@ def test_approx_top_words_bounds(spark, medium_dir):
             assert word in approx
     for word, est in approx.items():
         assert exact[word] <= est <= exact[word] + total / 1000
+        assert exact[word] > total / 1000
 
 
 def test_approx_distinct_words_per_file(spark, medium_dir):

@@ -7,6 +7,8 @@ import os
 import tempfile
 import time
 
+import pytest
+
 from millrace.plans import corpus, expenses, hr, listens
 from millrace.streaming import jobs
 from tests.tables import LISTEN_SCHEMA, TEXT_SCHEMA, write_tables
@@ -136,6 +138,24 @@ def test_ingest_reads_only_keys_in_its_folder_range(spark):
     assert rows(again) == [("listens/2026-01-01/a.log", 1)]
 
 
+def test_ingest_fails_when_the_stored_keys_are_gone(spark):
+    f = folders()
+    line = ("listens/2026-01-01/c-1.log", 1, datetime.datetime(2026, 1, 2), "9|1|0|1|0")
+    land(spark, f["landing"], [line], LISTEN_SCHEMA, "0001")
+    jobs.listen_ingest_stream(spark, f["landing"], f["out"], f["quarantine"], f["keys"], f["checkpoint"])
+    land(spark, f["landing"], [line], LISTEN_SCHEMA, "0002")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        jobs.listen_ingest_stream(spark, f["landing"], f["out"], f["quarantine"], f["keys"] + "-lost", f["checkpoint"])
+
+
+def test_a_run_takes_all_landed_files_in_one_batch(spark):
+    f = folders()
+    for n in range(3):
+        land(spark, f["landing"], [(f"n/{n}.txt", 1, "red fish")], TEXT_SCHEMA, f"{n:04d}")
+    jobs.word_count_stream(spark, f["landing"], f["out"], f["checkpoint"])
+    assert [name for name in os.listdir(f["out"]) if name.startswith("batch_id")] == ["batch_id=0"]
+
+
 def test_hourly_windows_drop_rows_for_closed_hours(spark):
     f = folders()
     name = "listens/2026-01-02/c-{}.log"
@@ -151,6 +171,6 @@ def test_hourly_windows_drop_rows_for_closed_hours(spark):
     # end of its hour, and a batch has gone by since: the hour is closed.
     land(spark, f["landing"], file_rows(4, day.replace(hour=10, minute=15), 4), LISTEN_SCHEMA, "0004")
     land(spark, f["landing"], file_rows(5, day.replace(hour=15), 1), LISTEN_SCHEMA, "0005")
-    got = jobs.hourly_listen_stream(spark, f["landing"], f["out"], f["checkpoint"])
+    got = jobs.hourly_listen_stream(spark, f["landing"], f["out"], f["checkpoint"], max_files=1)
     counts = {r["window_start"].hour: r["listens"] for r in got.collect()}
-    assert counts == {10: 3, 12: 2, 13: 1}
+    assert counts == {10: 3, 12: 2, 13: 1, 15: 1}
