@@ -18,6 +18,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from millrace.llm.texts import small_or_shuffled
 from millrace.session import materialize
 
 _BLOCKS = 8
@@ -25,14 +26,6 @@ _BLOCK_BITS = 8
 _CHANGES = 2
 #: Two fingerprints that differ in more than two bits in each of eight blocks differ in 24 or more.
 RADIUS = _BLOCKS * (_CHANGES + 1) - 1
-#: Up to this many rows of a few numbers each, a table is sent to every executor.
-_SMALL_ROWS = 500_000
-
-
-def _small_or_shuffled(table: DataFrame) -> DataFrame:
-    """``table``, marked for broadcast if its counted size is small; otherwise joins shuffle."""
-    stored = materialize(table)
-    return F.broadcast(stored) if stored.limit(_SMALL_ROWS + 1).count() <= _SMALL_ROWS else stored
 
 
 def _word_hashes(text: Column) -> Column:
@@ -92,9 +85,9 @@ def _matches(documents: DataFrame, items: DataFrame, words: int, similarity: flo
             _simhash("ordered").alias("item_print"),
         )
     )
-    marks = _small_or_shuffled(items.select("size", F.explode("ordered").alias("shingle")).distinct())
-    index = _small_or_shuffled(_item_index(items))
-    weights = _small_or_shuffled(items.select("item_key", "item_id", _numbered("ordered").alias("item_weights")))
+    marks = small_or_shuffled(items.select("size", F.explode("ordered").alias("shingle")).distinct())
+    index = small_or_shuffled(_item_index(items))
+    weights = small_or_shuffled(items.select("item_key", "item_id", _numbered("ordered").alias("item_weights")))
 
     row_key = F.xxhash64("doc_id", "text").alias("row_key")
     cut = documents.select(row_key, "doc_id", _word_hashes(F.col("text")).alias("hashes")).select(
@@ -104,7 +97,7 @@ def _matches(documents: DataFrame, items: DataFrame, words: int, similarity: flo
     # The outer forms of explode keep the optimizer from copying the array's expression into a
     # filter on its size, where it would be computed again for every element.
     last_start = F.greatest(F.lit(1), F.col("length") - F.col("size") + 1)
-    windows = _small_or_shuffled(
+    windows = small_or_shuffled(
         cut.select("row_key", F.size("shingles").alias("length"), F.posexplode_outer("shingles").alias("at", "shingle"))
         .join(marks, "shingle")
         .groupBy("row_key")
@@ -189,7 +182,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, shingle_words:
     """``documents`` without the rows that repeat a benchmark item; all columns kept."""
     leaks = benchmark_matches(documents, benchmark, shingle_words, similarity).select(F.col("row_key").alias("_row_key"))
     keyed = documents.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-    return keyed.join(_small_or_shuffled(leaks.distinct()), "_row_key", "left_anti").drop("_row_key")
+    return keyed.join(small_or_shuffled(leaks.distinct()), "_row_key", "left_anti").drop("_row_key")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from millrace.llm.texts import small_or_shuffled
 from millrace.session import materialize
 
 MARGINS = ("source", "lang", "topic")
@@ -25,23 +26,20 @@ def topic_of(text: Column) -> Column:
     letter, "empty".
     """
     size = F.length(text)
-
-    def share_removed(characters: str) -> Column:
-        return (size - F.length(F.translate(text, characters, ""))) / size
-
+    bars = size - F.length(F.replace(text, F.lit("|"), F.lit("")))
+    signs = F.regexp_count(text, F.lit(r"[!#$%&*<>=+{}\[\]\\^~@]"))
     return (
         F.when(text.isNull() | ~text.rlike(r"\p{L}"), "empty")
-        .when(share_removed("|") > 0.02, "table")
+        .when(bars / size > 0.02, "table")
         .when(F.contains(F.lower(text), F.lit("licensed under")) | F.contains(F.lower(text), F.lit("all rights reserved")), "notice")
-        .when(share_removed("!#$%&*<>=+{}[]\\^~@") > 0.125, "code-like")
+        .when(signs / size > 0.125, "code-like")
         .otherwise("prose")
     )
 
 
 def word_tokens(text: Column) -> Column:
     """Number of words, as the weight of a text; null and blank texts weigh 0."""
-    trimmed = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " "))
-    return F.when(trimmed == "", 0).otherwise(F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "), F.lit(""))) + 1).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
 def tempered_targets(cells: DataFrame, margin: str, exponent: float, most_boost: float) -> DataFrame:
@@ -118,7 +116,9 @@ def mix(
     fitted = rake(cells, targets)
     ratio = F.col("fitted") / F.col("tokens")
     most = fitted.agg(F.max(ratio)).first()[0] or 1.0
-    chances = fitted.select(*(F.col(margin).alias(f"_{margin}") for margin in MARGINS), (ratio / most).alias("_chance"))
+    chances = small_or_shuffled(
+        fitted.select(*(F.col(margin).alias(f"_{margin}") for margin in MARGINS), (ratio / most).alias("_chance"))
+    )
     same_cell = reduce(Column.__and__, (F.col(margin).eqNullSafe(F.col(f"_{margin}")) for margin in MARGINS))
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     return (

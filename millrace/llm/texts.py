@@ -8,8 +8,18 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from millrace.session import materialize
+
 SAMPLE_ROWS = 5000
 SAMPLE_CHARS = 100_000
+#: Up to this many rows of a few numbers each, a table is sent to every executor.
+SMALL_ROWS = 500_000
+
+
+def small_or_shuffled(table: DataFrame) -> DataFrame:
+    """``table``, marked for broadcast if its counted size is small; otherwise joins shuffle."""
+    stored = materialize(table)
+    return F.broadcast(stored) if stored.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS else stored
 
 
 def per_text(make: Callable[[], Callable[[str], tuple]], schema: str) -> Callable[..., Column]:
