@@ -50,6 +50,7 @@ JOBS: dict[str, Job] = {
     "words_by_length": corpus.words_by_length,
     "words_by_length_counts": corpus.words_by_length_counts,
     "words_per_file": corpus.words_per_file,
+    "file_keywords": corpus.file_keywords,
     "space_token_count": corpus.space_token_count,
     "matching_line_count": corpus.matching_line_count,
     "matching_lines": corpus.matching_lines,
@@ -65,10 +66,12 @@ JOBS: dict[str, Job] = {
     "dna_groups": records.dna_groups,
     "dna_group_members": records.dna_group_members,
     "shared_sequences": records.shared_sequences,
+    "shared_sequence_users": records.shared_sequence_users,
     "artist_song_count": records.artist_song_count,
     "top_artist": records.top_artist,
     "artist_song_report": records.artist_song_report,
     "titles_with_several_artists": records.titles_with_several_artists,
+    "ambiguous_title_artists": records.ambiguous_title_artists,
     "total_tracks": records.total_tracks,
     "tracklist_items": records.tracklist_items,
     "staff_department_join": records.staff_department_join,
@@ -101,8 +104,11 @@ JOBS: dict[str, Job] = {
     "expense_unknown_employees": expenses.expense_unknown_employees,
     "approx_expense_quantiles": expenses.approx_expense_quantiles,
     "expense_monthly_totals": expenses.expense_monthly_totals,
+    "repeated_expense_claims": expenses.repeated_expense_claims,
+    "manager_expense_rollup": expenses.manager_expense_rollup,
     # HR schema
     "employees_current": hr.employees_current,
+    "employee_history": hr.employee_history,
     "employees_per_job": hr.employees_per_job,
     "salary_by_department": hr.salary_by_department,
     "departments_without_staff": hr.departments_without_staff,
@@ -171,13 +177,15 @@ def run_job(
     """
     if strict and name not in STRICT:
         raise ValueError(f"{name} has no strict mode; jobs with one: {', '.join(sorted(STRICT))}")
+    if rejects is not None and name not in REJECTS:
+        raise ValueError(f"{name} sets no lines aside; jobs that do: {', '.join(sorted(REJECTS))}")
     result = (STRICT[name] if strict else JOBS[name])(spark, data_dir)
     writer = WRITERS.get(name)
     if writer is not None:
         writer(result, out)
     else:
         result.write.mode("errorifexists").parquet(out)
-    if rejects is not None and name in REJECTS:
+    if rejects is not None:
         REJECTS[name](spark, data_dir).write.mode("errorifexists").parquet(rejects)
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import shared_folder
+from millrace.session import materialize, shared_folder
 
 MAX_ROUNDS = 64
 
@@ -38,6 +38,74 @@ def _first_repeat_cut(chain, self_id):
     ).otherwise(chain), F.size(repeats) > 0
 
 
+def root_levels(nodes: DataFrame, node: str, parent: str) -> DataFrame:
+    """For each node (ids unique), the root it ends at and its level below it.
+
+    Returns ``node, level, top, status``. A root has level 0 and itself as top;
+    status is as in :func:`ancestor_chains`. Only a pointer and a distance per
+    node are carried, whatever the depth. A round in which no open node ends
+    proves that all open ones loop: a node further up would have ended in it.
+    """
+    base = nodes.select(F.col(node).alias("id"), F.col(parent).cast("bigint").alias("top"))
+    known = base.select(F.col("id").alias("top"), F.lit(True).alias("_exists"))
+    is_root = F.col("top").isNull()
+    state = materialize(
+        base.join(known, "top", "left").select(
+            "id",
+            F.coalesce("top", "id").alias("top"),
+            F.when(is_root, 0).otherwise(1).cast("bigint").alias("level"),
+            F.when(is_root, "ok").when(F.col("_exists").isNull(), "orphan").alias("status"),
+        )
+    )
+    still_open = state.where(F.col("status").isNull()).count()
+    while still_open:
+        step = state.select(
+            F.col("id").alias("top"), F.col("top").alias("_top"), F.col("level").alias("_level"), F.col("status").alias("_status")
+        )
+        advanced = (
+            state.where(F.col("status").isNull())
+            .join(step, "top")
+            .select("id", F.col("_top").alias("top"), (F.col("level") + F.col("_level")).alias("level"), F.col("_status").alias("status"))
+        )
+        state = materialize(state.where(F.col("status").isNotNull()).unionByName(advanced))
+        before, still_open = still_open, state.where(F.col("status").isNull()).count()
+        if still_open == before:
+            break
+    return state.select(F.col("id").alias(node), "level", "top", F.coalesce("status", F.lit("cycle")).alias("status"))
+
+
+def totals_below(nodes: DataFrame, node: str, parent: str, value: str, out: str = "total") -> DataFrame:
+    """For each node, the 64-bit sum of ``value`` over all distinct nodes under it.
+
+    Sums double their reach every round: a node adds what has gathered at the
+    nodes one reach below it, so no pair of a node and its ancestor is made.
+    Only nodes whose chain loops are summed over their listed ancestors; in a
+    loop each member is under every other, and none under itself.
+    """
+    rows = materialize(
+        nodes.select(F.col(node).alias("id"), F.col(parent).cast("bigint").alias("up"), F.col(value).cast("bigint").alias("own"))
+    )
+    looping = materialize(root_levels(rows, "id", "up").where(F.col("status") == "cycle").select("id"))
+    state = rows.join(looping, "id", "left_anti").select("id", "up", F.col("own").alias("gathered"))
+    while not (state := materialize(state)).where(F.col("up").isNotNull()).isEmpty():
+        gained = state.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("id")).agg(F.sum("gathered").alias("_gained"))
+        step = state.select(F.col("id").alias("up"), F.col("up").alias("_up"))
+        state = (
+            state.join(gained, "id", "left")
+            .join(step, "up", "left")
+            .select("id", F.col("_up").alias("up"), (F.col("gathered") + F.coalesce("_gained", F.lit(0))).alias("gathered"))
+        )
+    below = state.join(rows, "id").select("id", (F.col("gathered") - F.col("own")).alias("below"))
+    if not looping.isEmpty():
+        loops = rows.join(looping, "id", "left_semi")
+        listed = ancestor_chains(loops, "id", "up").join(loops, "id").select(F.explode("chain").alias("id"), "own")
+        summed = listed.groupBy("id").agg(F.sum("own").alias("below"))
+        below = below.unionByName(
+            looping.join(summed, "id", "left").select("id", F.coalesce("below", F.lit(0)).alias("below"))
+        )
+    return below.select(F.col("id").alias(node), F.col("below").alias(out))
+
+
 def ancestor_chains(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """For each node (ids unique), its ancestors nearest first and a status.
 

@@ -101,23 +101,19 @@ def total_tokens(lines: DataFrame, pieces: Column) -> DataFrame:
     return lines.agg(F.coalesce(F.sum(F.size(pieces)), F.lit(0)).cast("bigint").alias("n"))
 
 
-def running_total(
-    counts: DataFrame, key: str, n: str, out: str = "running_n", prefix_bytes: int = 2
-) -> DataFrame:
+def running_total(counts: DataFrame, key: str, n: str, out: str = "running_n") -> DataFrame:
     """Cumulative ``n`` in ascending key order (keys unique), without a global window.
 
-    A window over all rows would move every row to one task. Instead each key
-    goes to a bucket named by the first ``prefix_bytes`` bytes of its UTF-8
-    form - an order-preserving, bounded key (at most 256**prefix_bytes
-    buckets). The running sum is taken inside each bucket, in parallel, and the
-    bucket's offset - the total of all earlier buckets - is added. The offset
-    table has one row per bucket, so its size is bounded by construction and
-    the join to it is a broadcast.
+    A window over all rows would move every row to one task. Instead the keys
+    are dealt to ranges that hold about as many keys each, however alike the
+    keys are. The running sum is taken inside each range, in parallel, and the
+    total of all earlier ranges is added. There are no more ranges than shuffle
+    partitions, so the table of their totals is small enough to broadcast.
     """
-    bucket = F.substring(F.encode(F.col(key), "UTF-8"), 1, prefix_bytes)
-    # Both the in-bucket sums and the bucket totals read the counts: they are
-    # computed once, not once per branch.
-    keyed = materialize(counts.select(F.col(key), F.col(n), bucket.alias("_bucket")))
+    # Stored, so that every key keeps its range in all that follows.
+    keyed = materialize(
+        counts.select(key, n).repartitionByRange(key).withColumn("_bucket", F.spark_partition_id())
+    )
     in_bucket = Window.partitionBy("_bucket").orderBy(key).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

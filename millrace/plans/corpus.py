@@ -23,7 +23,7 @@ from millrace.operators.tokens import (
     space_tokens,
     total_tokens,
 )
-from millrace.session import new_folder_path
+from millrace.session import materialize, new_folder_path
 from millrace.sinks import write_formatted_lines, write_key_value_text
 from millrace.sources import read_table
 
@@ -164,6 +164,40 @@ FROM words GROUP BY file_name, word
 """
 
 
+def file_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that characterise each file: frequent in it, rare in others.
+
+    A word's score is its count in the file times the logarithm of all files
+    with words over the files that hold the word. Ties go to the smaller word.
+    """
+    counts = materialize(word_count_by_file(spark, data_dir))
+    holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_holding"))
+    files = counts.agg(F.count_distinct("file_name")).scalar()
+    score = F.round(F.col("n") * F.log(files / F.col("_holding")), 6)
+    order = Window.partitionBy("file_name").orderBy(F.col("score").desc(), "word")
+    return (
+        counts.join(holding, "word")
+        .withColumn("score", score)
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("file_name", "rank", "word", "n", "score")
+    )
+
+
+FILE_KEYWORDS_SQL = f"""
+WITH {ALNUM_TOKENS_CTE}, counts AS (
+  SELECT file_name, word, count(*)::BIGINT AS n FROM words GROUP BY file_name, word
+), scored AS (
+  SELECT file_name, word, n, round(n * ln((SELECT count(DISTINCT file_name) FROM counts)
+         / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM counts
+), ranked AS (
+  SELECT *, (row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word))::INT AS rank FROM scored
+)
+SELECT file_name, rank, word, n, score FROM ranked WHERE rank <= 10
+"""
+
+
 def distinct_words_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per token length, the distinct alphanumeric words of that length, sorted."""
     tokens = alnum_tokens(corpus(spark, data_dir, ["line"]))
@@ -221,25 +255,16 @@ SELECT length(word)::INT AS length, word, count(*)::BIGINT AS n FROM words GROUP
 
 
 def words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file name: its lines, its tokens and its distinct words."""
-    lines = corpus(spark, data_dir, ["file_name", "line"])
-    per_file = lines.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(F.size(comma_free_pieces("line"))), F.lit(0)).cast("bigint").alias("tokens"),
-    )
-    distinct = (
-        comma_free_tokens(lines, keep=["file_name"])
-        .groupBy("file_name", "word")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("distinct_words"))
-    )
-    return per_file.join(distinct, "file_name", "left").select(
-        "file_name",
-        "lines",
-        "tokens",
-        F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words"),
+    """Per file name: its lines, its tokens and its distinct words.
+
+    Texts are read and cut once; lines are counted from the file names alone.
+    """
+    lines = corpus(spark, data_dir, ["file_name"]).groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+    tokens = comma_free_tokens(corpus(spark, data_dir, ["file_name", "line"]), keep=["file_name"])
+    words = count_words(tokens, by=["file_name"]).groupBy("file_name").agg(
+        F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("distinct_words")
     )
+    return lines.join(words, "file_name", "left").fillna(0, ["tokens", "distinct_words"])
 
 
 WORDS_PER_FILE_SQL = """

@@ -16,10 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.lines import drop_header_rows, parse_delimited
+from millrace.operators.hierarchy import totals_below
 from millrace.operators.keyed import sum_by
-from millrace.plans.hr import EMPLOYEES_CURRENT_CTE, current_employee_columns, table
+from millrace.operators.lines import drop_header_rows, parse_delimited
+from millrace.plans.hr import EMPLOYEES_CURRENT_CTE, current_employee_columns, current_managers, direct_reports, table
 from millrace.plans.sqlparts import line_split_sql
+from millrace.session import materialize
 from millrace.sinks import write_key_value_text
 from millrace.sources import read_table
 
@@ -83,7 +85,29 @@ def drop_header_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_headers(expense_lines(spark, data_dir))
 
 
-_INT_RE = "'^[+-]?[0-9]+$'"
+def repeated_expense_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expenses that may be claimed twice: one employee, category and amount on several lines."""
+    claims = parse_expenses(spark, data_dir).groupBy("emp_id", "category", "expenses").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("file_name").alias("files")
+    )
+    return claims.where(F.col("lines") > 1)
+
+
+def manager_expense_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manager: own expenses, and those of everyone under them at any level as well.
+
+    Expenses are summed per employee first; those of unknown employees are left out.
+    """
+    own = sum_by(parse_expenses(spark, data_dir), ["emp_id"], "expenses", "own_total")
+    staff = current_managers(spark, data_dir).join(
+        own.select(F.col("emp_id").cast("bigint").alias("employee_id"), "own_total"), "employee_id", "left"
+    )
+    staff = materialize(staff.fillna(0, ["own_total"]))
+    below = totals_below(staff, "employee_id", "manager_id", "own_total", "_below")
+    managers = staff.join(direct_reports(staff), "employee_id", "left_semi").join(below, "employee_id")
+    return managers.select("employee_id", "own_total", (F.col("own_total") + F.col("_below")).alias("total"))
+
+
 _INT32_OK = (
     "(regexp_full_match({e}, '[+-]?[0-9]+') AND TRY_CAST({e} AS HUGEINT) BETWEEN -2147483648 AND 2147483647)"
 )
@@ -107,6 +131,12 @@ split AS (
 
 PARSE_EXPENSES_SQL = f"WITH {EXPENSE_FIELDS_CTE} SELECT * FROM valid"
 
+REPEATED_EXPENSE_CLAIMS_SQL = f"""
+WITH {EXPENSE_FIELDS_CTE}
+SELECT emp_id, category, expenses, count(*)::BIGINT AS lines, count(DISTINCT file_name)::BIGINT AS files
+FROM valid GROUP BY emp_id, category, expenses HAVING count(*) > 1
+"""
+
 EXPENSE_REJECTS_SQL = f"""
 WITH {EXPENSE_FIELDS_CTE} SELECT file_name, line_no, line, reason FROM classified WHERE reason IS NOT NULL
 """

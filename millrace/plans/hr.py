@@ -10,15 +10,16 @@ Dates arrive as ``DD-MON-YYYY`` text.
 
 from __future__ import annotations
 
+import re
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import day_month_year_date
 from millrace.operators.constraints import foreign_key_violations, primary_key_violations
-from millrace.operators.hierarchy import ancestor_chains
+from millrace.operators.hierarchy import ancestor_chains, root_levels, totals_below
 from millrace.operators.keyed import count_by
 from millrace.operators.periods import overlapping_periods
 from millrace.operators.relational import define_view, snowflake_details
@@ -241,9 +242,24 @@ def hire_date_rejects(employees: DataFrame) -> DataFrame:
     return employees.where(bad).select("employee_id", "hire_date", "extracted_at")
 
 
+def _new_database(spark: SparkSession) -> str:
+    """A new database whose tables lie under the shared folder."""
+    name = f"hr_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{shared_folder(spark)}/{name}'")
+    return name
+
+
+def _loaded(rows: DataFrame, name: str) -> DataFrame:
+    """Create table ``name`` with the columns of ``rows`` in a new database,
+    append them and read the table back."""
+    stored = f"{_new_database(rows.sparkSession)}.{name}"
+    load_typed_table(rows, stored, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema))
+    return rows.sparkSession.table(stored)
+
+
 def hr_load_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employees extract typed as the HR schema declares, repeats kept."""
-    return typed_employees(table(spark, data_dir, "employees"))
+    """The employees extract in a typed table, repeats kept and dates converted."""
+    return _loaded(typed_employees(table(spark, data_dir, "employees")), "employees")
 
 
 def unconverted_hire_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,8 +306,8 @@ def job_history_date_rejects(history: DataFrame) -> DataFrame:
 
 
 def hr_load_job_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job history typed, start and end dates converted from text."""
-    return typed_job_history(table(spark, data_dir, "job_history"))
+    """The job history in a typed table, start and end dates converted from text."""
+    return _loaded(typed_job_history(table(spark, data_dir, "job_history")), "job_history")
 
 
 HR_LOAD_JOB_HISTORY_SQL = f"""
@@ -567,51 +583,74 @@ WHERE a.e >= a.s AND EXISTS (
 # --------------------------------------------------------------- hierarchy
 
 
-def _chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = current_employee_columns(spark, data_dir, ["manager_id"]).select("employee_id", "manager_id")
-    return ancestor_chains(current, "employee_id", "manager_id")
+def current_managers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``employee_id, manager_id`` of the current employees."""
+    return current_employee_columns(spark, data_dir, ["manager_id"]).select("employee_id", "manager_id")
 
 
 def manager_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current employee's level under a top manager (null manager), the
     top manager reached, and ``ok``, ``orphan`` or ``cycle``."""
-    chains = _chains(spark, data_dir)
     ok = F.col("status") == "ok"
-    return chains.select(
+    return root_levels(current_managers(spark, data_dir), "employee_id", "manager_id").select(
         "employee_id",
-        F.when(ok, F.size("chain")).cast("int").alias("level"),
-        F.when(ok, F.coalesce(F.try_element_at("chain", F.lit(-1)), F.col("employee_id"))).alias("top_id"),
+        F.when(ok, F.col("level")).cast("int").alias("level"),
+        F.when(ok, F.col("top")).alias("top_id"),
         "status",
     )
 
 
 def management_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current employee's managers, nearest first."""
-    return _chains(spark, data_dir).select("employee_id", "chain")
+    return ancestor_chains(current_managers(spark, data_dir), "employee_id", "manager_id").select("employee_id", "chain")
+
+
+def direct_reports(managers: DataFrame) -> DataFrame:
+    """``employee_id, direct`` of every employee who manages at least one other row."""
+    direct = managers.groupBy(F.col("manager_id").alias("employee_id")).agg(F.count(F.lit(1)).alias("direct"))
+    return direct.join(managers.select("employee_id"), "employee_id", "left_semi")
 
 
 def reports_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per manager: direct reports and all reports at any depth.
+    """Per manager: direct reports and all distinct reports at any depth."""
+    current = materialize(current_managers(spark, data_dir))
+    under = totals_below(current.withColumn("_one", F.lit(1)), "employee_id", "manager_id", "_one")
+    return direct_reports(current).join(under, "employee_id").select("employee_id", "direct", "total")
 
-    Each employee contributes one row per manager above it (its chain), so
-    the work is the sum of chain lengths - employees times depth.
+
+def employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each employee's record, with the time it held.
+
+    A version starts where a row differs from the one before in any column but
+    ``extracted_at``, and lasts until the next one; the latest has no end. Of
+    differing rows with the same ``extracted_at``, one counts, always the same.
     """
-    current = materialize(
-        current_employee_columns(spark, data_dir, ["manager_id"]).select("employee_id", "manager_id")
+    values = [c for c in EMPLOYEE_COLUMNS if c != "extracted_at"]
+    record = F.struct(*values)
+    extracts = table(spark, data_dir, "employees").groupBy("employee_id", "extracted_at").agg(
+        F.max_by(record, F.xxhash64(*values)).alias("record")
     )
-    chains = ancestor_chains(current, "employee_id", "manager_id")
-    direct = current.where(F.col("manager_id").isNotNull()).groupBy(
-        F.col("manager_id").alias("employee_id")
-    ).agg(F.count(F.lit(1)).alias("direct"))
-    under = chains.select(F.explode("chain").alias("employee_id")).groupBy("employee_id").agg(
-        F.count(F.lit(1)).alias("total")
+    in_time = Window.partitionBy("employee_id").orderBy("extracted_at")
+    starts = extracts.withColumn("_before", F.lag("record").over(in_time)).where(
+        ~F.col("record").eqNullSafe(F.col("_before"))
     )
-    ids = current.select("employee_id")
-    return direct.join(ids, "employee_id", "left_semi").join(under, "employee_id", "left").select(
-        "employee_id", "direct", F.coalesce("total", F.lit(0)).cast("bigint").alias("total")
+    return starts.select(
+        "record.*", F.col("extracted_at").alias("valid_from"), F.lead("extracted_at").over(in_time).alias("valid_to")
     )
 
 
+EMPLOYEE_HISTORY_SQL = """
+WITH marked AS (
+  SELECT *, lag(e) OVER (PARTITION BY employee_id ORDER BY extracted_at) AS before
+  FROM (SELECT DISTINCT extracted_at, employee_id, struct_pack(employee_id, first_name, last_name, email,
+          phone_number, hire_date, job_id, salary, commission_pct, manager_id, department_id) AS e FROM employees)
+)
+SELECT e.*, extracted_at AS valid_from,
+       lead(extracted_at) OVER (PARTITION BY employee_id ORDER BY extracted_at) AS valid_to
+FROM marked WHERE e IS DISTINCT FROM before
+"""
+
+
 # --------------------------------------------------------------- typed tables
 
 # Declared column types of the seven HR tables, in order.
@@ -638,10 +677,10 @@ def _typed_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _fits_widths(name: str) -> F.Column:
-    widths = _widths_by_table().get(name, {})
+    """Whether no text of a row is longer than its column's declared type allows."""
     fits = F.lit(True)
-    for c, w in widths.items():
-        fits = fits & F.coalesce(F.length(F.col(c)) <= w, F.lit(True))
+    for column, width in re.findall(r"(\w+) (?:VAR)?CHAR\((\d+)\)", HR_TABLE_DDL[name]):
+        fits = fits & F.coalesce(F.length(column) <= int(width), F.lit(True))
     return fits
 
 

@@ -331,11 +331,21 @@ FROM dated WHERE CAST(landed_at AS DATE) - listen_date > 1
 
 def redelivered_listen_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines (file, line number) present more than once, and whether all
-    copies are identical."""
-    log = listen_log(spark, data_dir)
+    copies are identical.
+
+    Texts are compared by a 64-bit hash and their length, so the shuffle
+    carries no text.
+    """
+    log = listen_log(spark, data_dir).select(
+        "file_name", "line_no", "landed_at", F.xxhash64("line").alias("_hash"), F.length("line").alias("_length")
+    )
+
+    def one_value(column: str):
+        return F.min(column) == F.max(column)
+
     per_line = log.groupBy("file_name", "line_no").agg(
         F.count(F.lit(1)).alias("copies"),
-        ((F.min("landed_at") == F.max("landed_at")) & (F.min("line") == F.max("line"))).alias("same"),
+        (one_value("landed_at") & one_value("_hash") & one_value("_length")).alias("same"),
     )
     return per_line.where(F.col("copies") > 1)
 
@@ -415,11 +425,12 @@ def approx_listeners_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ skip model
 
 
-def _flag_cells(listens: DataFrame) -> DataFrame:
+def _flag_cells(listens: DataFrame, *keys: str) -> DataFrame:
     """Sufficient statistics of the skip model: listens and skips per
-    (shared, radio) cell - four rows at most, whatever the log size."""
+    (shared, radio) cell - four rows at most, whatever the log size, or four
+    per value of ``keys``."""
     return listens.groupBy(
-        F.col("shared").cast("double").alias("shared"), F.col("radio").cast("double").alias("radio")
+        *keys, F.col("shared").cast("double").alias("shared"), F.col("radio").cast("double").alias("radio")
     ).agg(
         F.count(F.lit(1)).cast("double").alias("listens"),
         F.sum(F.col("skip").cast("double")).alias("skips"),
@@ -458,16 +469,16 @@ def fit_skip_model_cells(cells: DataFrame) -> tuple[float, float, float]:
 def fit_skip_model(listens: DataFrame) -> tuple[float, float, float]:
     """Fit the skip model on listens with boolean ``shared``, ``radio``, ``skip``.
 
-    The four-row cell table is cached so the optimizer's iterations do not
-    re-read the log.
+    The four-row cell table is stored first, so the optimizer's iterations do
+    not re-read the log.
     """
-    return fit_skip_model_cells(_flag_cells(listens).cache())
+    return fit_skip_model_cells(materialize(_flag_cells(listens)))
 
 
 def skip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skip log-odds per term, and the observed skip rate where the term applies."""
     listens = parse_listens(spark, data_dir).select("shared", "radio", "skip")
-    cells = _flag_cells(listens).cache()
+    cells = materialize(_flag_cells(listens))
     intercept, shared, radio = fit_skip_model_cells(cells)
     coefs = spark.createDataFrame(
         [("intercept", intercept), ("shared", shared), ("radio", radio)], "term string, coef double"
@@ -486,16 +497,18 @@ def skip_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skip_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per track: the skip rate the model predicts from its mix of shared and
-    radio listens, the rate it actually shows, and the difference."""
-    listens = parse_listens(spark, data_dir).select("track_id", "shared", "radio", "skip")
-    intercept, shared, radio = fit_skip_model(listens)
-    logit = F.lit(intercept) + F.lit(shared) * F.col("shared").cast("double") + F.lit(radio) * F.col(
-        "radio"
-    ).cast("double")
+    radio listens, the rate it actually shows, and the difference.
+
+    The log is parsed once, into at most four rows per track; both the model
+    and the scores come from those."""
+    cells = materialize(_flag_cells(parse_listens(spark, data_dir), "track_id"))
+    overall = cells.groupBy("shared", "radio").agg(F.sum("listens").alias("listens"), F.sum("skips").alias("skips"))
+    intercept, shared, radio = fit_skip_model_cells(materialize(overall))
+    logit = F.lit(intercept) + F.lit(shared) * F.col("shared") + F.lit(radio) * F.col("radio")
     predicted = 1.0 / (1.0 + F.exp(-logit))
-    per_track = listens.groupBy("track_id").agg(
-        F.count(F.lit(1)).alias("listens"),
-        F.avg(predicted).alias("predicted_skip_rate"),
-        F.avg(F.col("skip").cast("double")).alias("actual_skip_rate"),
+    per_track = cells.groupBy("track_id").agg(
+        F.sum("listens").cast("bigint").alias("listens"),
+        (F.sum(predicted * F.col("listens")) / F.sum("listens")).alias("predicted_skip_rate"),
+        (F.sum("skips") / F.sum("listens")).alias("actual_skip_rate"),
     )
     return per_track.withColumn("excess_skip_rate", F.col("actual_skip_rate") - F.col("predicted_skip_rate"))

@@ -174,6 +174,11 @@ def shared_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("sequence", "users", F.size("users").cast("bigint").alias("n_users"))
 
 
+def shared_sequence_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row form of :func:`shared_sequences`: one row per shared sequence and user."""
+    return with_several(sequence_records(spark, data_dir), "sequence", "user_id").select("sequence", "user_id").distinct()
+
+
 SHARED_SEQUENCES_SQL = f"""
 WITH {SEQUENCES_CTE}
 SELECT sequence, list_sort(list(DISTINCT user_id)) AS users, count(DISTINCT user_id)::BIGINT AS n_users
@@ -269,6 +274,11 @@ def titles_with_several_artists(spark: SparkSession, data_dir: str) -> DataFrame
     return groups.select("title", "artists", F.size("artists").cast("bigint").alias("n_artists"))
 
 
+def ambiguous_title_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row form of :func:`titles_with_several_artists`: one row per such title and artist."""
+    return with_several(song_records(spark, data_dir), "title", "artist").select("title", "artist").distinct()
+
+
 TITLES_WITH_SEVERAL_ARTISTS_SQL = f"""
 WITH {SONGS_CTE}
 SELECT title, list_sort(list(DISTINCT artist)) AS artists, count(DISTINCT artist)::BIGINT AS n_artists

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import datetime
 
-from millrace.operators.hierarchy import ancestor_chains
-from millrace.plans import hr
+from millrace.operators.hierarchy import ancestor_chains, totals_below
+from millrace.plans import expenses, hr
 from tests.tables import write_tables
 
 
@@ -76,3 +76,21 @@ def test_hierarchy_on_table(spark, small_dir):
     got = {r[0]: (list(r[1]), r[2]) for r in ancestor_chains(
         spark.createDataFrame(list(parents.items()), "id bigint, parent bigint"), "id", "parent").collect()}
     assert got == walk(parents)
+
+
+def test_totals_below_match_the_listed_ancestors(spark):
+    nodes = spark.createDataFrame([(k, v, k) for k, v in PARENTS.items()], "id bigint, parent bigint, value bigint")
+    got = dict(totals_below(nodes, "id", "parent", "value").collect())
+    chains = walk(PARENTS)
+    assert got == {node: sum(k for k, (chain, _) in chains.items() if node in chain) for node in PARENTS}
+
+
+def test_expense_rollup_matches_a_direct_walk(spark, small_dir):
+    parents = dict(hr.current_managers(spark, small_dir).collect())
+    own = {r[0]: r[1] for r in expenses.employee_expense_total(spark, small_dir).collect()}
+    totals = {node: own.get(node, 0) for node in set(parents.values()) & set(parents)}
+    for node, (chain, _) in walk(parents).items():
+        for above in set(chain) & set(parents):
+            totals[above] += own.get(node, 0)
+    got = {r[0]: (r[1], r[2]) for r in expenses.manager_expense_rollup(spark, small_dir).collect()}
+    assert got == {node: (own.get(node, 0), total) for node, total in totals.items()}

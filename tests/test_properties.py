@@ -89,7 +89,7 @@ def test_running_total_matches_a_sorted_cumulative_sum(spark, words):
     from millrace.operators.tokens import running_total
 
     counts = spark.createDataFrame([(w, i % 5 + 1) for i, w in enumerate(words)], "word string, n bigint")
-    got = {r[0]: r[1] for r in running_total(counts, "word", "n", prefix_bytes=1).collect()}
+    got = {r[0]: r[1] for r in running_total(counts, "word", "n").collect()}
     total, expected = 0, {}
     for i, w in sorted(enumerate(words), key=lambda p: p[1].encode("utf-8")):
         total += i % 5 + 1

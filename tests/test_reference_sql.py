@@ -14,7 +14,7 @@ MODULES = [corpus, records, listens, expenses, hr]
 
 # Jobs whose result may legitimately differ from the SQL on some inputs:
 # when an employee's latest versions tie and differ, either is correct.
-TIE_DEPENDENT = {"employees_current"}
+TIE_DEPENDENT = {"employees_current", "employee_history"}
 
 
 def _pairs():

@@ -36,3 +36,15 @@ def test_listener_rows_rebuild_the_roster(spark, small_dir):
                    key=lambda u: u.encode())
     roster = listens.unique_listener_roster(spark, small_dir).collect()[0]
     assert list(roster["users"]) == users and roster["n"] == len(users)
+
+
+def test_shared_rows_rebuild_the_lists(spark, small_dir):
+    for rows, lists in (
+        (records.shared_sequence_users, records.shared_sequences),
+        (records.ambiguous_title_artists, records.titles_with_several_artists),
+    ):
+        rebuilt: dict = {}
+        for key, value in rows(spark, small_dir).collect():
+            rebuilt.setdefault(key, []).append(value)
+        expected = {r[0]: list(r[1]) for r in lists(spark, small_dir).collect()}
+        assert {k: sorted(v, key=lambda x: x.encode()) for k, v in rebuilt.items()} == expected

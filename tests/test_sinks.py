@@ -49,7 +49,7 @@ def test_partitioned_write_replaces_only_written_partitions(spark):
 def test_running_total_equals_global_window(spark):
     words = ["", "a", "ab", "b", "Ä", "ä", "zz", "日本", "😀", "A"]
     counts = spark.createDataFrame([(w, i + 1) for i, w in enumerate(words)], "word string, n bigint")
-    got = {r[0]: r[1] for r in running_total(counts, "word", "n", prefix_bytes=1).collect()}
+    got = {r[0]: r[1] for r in running_total(counts, "word", "n").collect()}
     w = Window.orderBy("word").rowsBetween(Window.unboundedPreceding, 0)
     expected = {r[0]: r[1] for r in counts.select("word", F.sum("n").over(w)).collect()}
     assert got == expected

@@ -26,3 +26,8 @@ def test_typed_hr_tables_account_for_every_row(spark, small_dir):
     assert types["first_name"] == "string" and types["commission_pct"] == "decimal(2,2)"
     history = dict(spark.table(f"{db}.job_history").dtypes)
     assert history["start_date"] == "date" and history["end_date"] == "date"
+
+
+def test_rows_wider_than_any_declared_column_do_not_fit(spark):
+    regions = spark.createDataFrame([(1, "x" * 26), (2, "x" * 25), (3, None)], "region_id bigint, region_name string")
+    assert [r[0] for r in regions.where(hr._fits_widths("regions")).collect()] == [2, 3]
