@@ -163,6 +163,7 @@ def benchmark_matches(
     must occur whole. Items and texts without any word match nothing. A text
     shorter than the item is compared as a whole.
     """
+    documents = documents.select("doc_id", "text")
     named = benchmark.select("item_id", _word_hashes(F.col("text")).alias("hashes")).where(F.size("hashes") > 0)
     named = materialize(named.withColumn("words", F.least(F.size("hashes"), F.lit(shingle_words))).distinct())
     lengths = sorted(row.words for row in named.select("words").distinct().collect())
