@@ -143,6 +143,8 @@ def learn_weights(pages: tuple[str, ...] = LABELLED_PAGES) -> RegionWeights:
                     (inside if within else outside)[f"word {part.place}"] += len(piece.split())
     places = ("main", "plain", "outside", "aside")
     words = {place: math.log((inside[f"word {place}"] + 0.5) / (outside[f"word {place}"] + 0.5)) for place in places}
+    # Asides within the region are left out anyway, so a long one must not cut a short last paragraph off.
+    words["aside"] *= 0.1
     kinds = {kind for kind in inside | outside if not kind.startswith("word ")}
     # One word must outweigh the tags of its own paragraph, hence the tenth.
     tags = {kind: 0.1 * math.log((inside[kind] + 0.5) / (inside[kind] + outside[kind] + 1)) for kind in kinds}
