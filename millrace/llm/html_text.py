@@ -29,17 +29,23 @@ _INLINE = frozenset(
     " strong sub sup time tt u var wbr".split()
 )
 _ASIDE = frozenset(
-    "head nav footer aside form button select option menu dialog template svg math object canvas script style title"
+    "head nav footer aside button select option menu dialog template svg math object canvas script style title"
     " noscript iframe textarea xmp".split()
 )
 _MAIN = frozenset(["article", "main"])
-#: Words in class, id and role attributes of what surrounds the main text.
+#: Names in class, id and role attributes of what surrounds the main text. They count as a whole, with the usual words
+#: for a page's parts before and after them: "cookie-notice" is an aside, "no-sidebar" and "share-price" are not.
 _ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|cookies?|consent|disclaimer|disqus|footer|masthead"
+    r"(?:^|\s)(?:(?:site|page|main|top|bottom|left|right|primary|secondary|global|post|article|entry|cookie|social)[_-])?"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|disqus|footer|masthead"
     r"|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|responses|share|sharing|sidebar|signup"
-    r"|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-]|\d)",
+    r"|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[_-]?(?:area|articles|banner|bar|block|body|box|buttons?|container|content|form|icons|inner|item|links|list|menu|notice|popup|posts"
+    r"|section|slot|thread|unit|widget|wrap|wrapper|\d+))*(?=$|\s)",
     re.I,
 )
+#: Comments often outweigh the text that they follow.
+_TALK_NAMES = re.compile(r"comment|disqus|replies|responses", re.I)
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 #: Labelled pages, made up: what stands between the two marks {{ and }} is the main text.
@@ -65,14 +71,48 @@ class _Part:
     breaks: bool
 
 
+@dataclass
+class _Wrapper:
+    """A form or a block named like an aside: its words, and the share of the page's words from which it is no aside."""
+
+    most: float
+    words: int
+
+
 def _parts(page: str) -> list[_Part]:
     """Tags and texts of a page in order.
 
-    A text's place is "aside" in menus, forms, notices and the like, "main" in
-    an article, else "plain", or "outside" if the page has an article elsewhere.
+    A text's place is "aside" in menus, notices and the like, "main" in an
+    article, else "plain", or "outside" if the page has an article elsewhere.
+    Forms and blocks named like an aside may wrap the main text: those that hold
+    most of the page's words are plain.
     """
+    parts, wrappers, words = _placed_parts(page, frozenset())
+    plain = frozenset(at for at, wrapper in enumerate(wrappers) if wrapper.words > wrapper.most * words)
+    if plain:
+        parts, _, _ = _placed_parts(page, plain)
+    texts = {part.place for part in parts if part.kind == "text" and part.text.strip()}
+    # An article in a wrapper is the page's own if there is no other; else it is a comment or a teaser.
+    places = {"wrapped": "aside", "wrapped article": "aside" if "main" in texts else "main"}
+    if texts & {"main", "wrapped article"}:
+        places["plain"] = "outside"
+    return [_Part(p.kind, p.text, places[p.place], p.breaks) if p.place in places else p for p in parts]
+
+
+def _placed_parts(page: str, plain: frozenset[int]) -> tuple[list[_Part], list[_Wrapper], int]:
+    """Parts with their places, all wrappers in order, and the page's words; ``plain`` wrappers change no place."""
     parts: list[_Part] = []
+    wrappers: list[_Wrapper] = []
     stack: list[tuple[str, str]] = [("", "plain")]
+    #: Depth in the stack and number of every open wrapper.
+    open_wrappers: list[tuple[int, int]] = []
+    words = 0
+
+    def close(depth: int) -> None:
+        del stack[depth:]
+        while open_wrappers and open_wrappers[-1][0] >= depth:
+            wrappers[open_wrappers.pop()[1]].words += words
+
     at, size = 0, len(page)
     while at < size:
         token = _TOKEN.match(page, at)
@@ -85,32 +125,41 @@ def _parts(page: str) -> list[_Part]:
         if not name:
             if token[0][:2] not in ("<!", "<?"):
                 parts.append(_Part("text", token[0], stack[-1][1], False))
+                words += len(token[0].split())
             continue
         breaks = name not in _INLINE
         if token[1]:
             depth = next((n for n in range(len(stack) - 1, 0, -1) if stack[n][0] == name), 0)
             # A stray inline end tag never closes the block around it.
             if depth and (breaks or all(tag in _INLINE for tag, _ in stack[depth:])):
-                del stack[depth:]
+                close(depth)
             parts.append(_Part(f"/{name}", "", stack[-1][1], breaks))
             continue
+        opens = name not in _VOID and not token[3].endswith("/") and not _RAW.fullmatch(name)
+        if opens and name in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and stack[-1][0] == name:
+            close(len(stack) - 1)
         place = stack[-1][1]
         naming = " ".join(value.strip("\"'") for value in _NAMING.findall(token[3]))
-        if name in _ASIDE or (name not in ("html", "body") and _ASIDE_NAMES.search(naming)) or (name == "header" and place != "main"):
+        named = name not in ("html", "body") and _ASIDE_NAMES.search(naming)
+        if name in _ASIDE or (name == "header" and place not in ("main", "wrapped article")):
             place = "aside"
-        elif name in _MAIN and place != "aside":
-            place = "main"
+        elif name in _MAIN:
+            if place != "aside":
+                place = "wrapped article" if name == "article" and (named or place.startswith("wrapped")) else "main"
+        elif name == "form" or named:
+            if opens:
+                open_wrappers.append((len(stack), len(wrappers)))
+                wrappers.append(_Wrapper(0.9 if named and _TALK_NAMES.search(named[0]) else 0.5, -words))
+            if place != "aside" and not (opens and len(wrappers) - 1 in plain):
+                place = "wrapped"
         parts.append(_Part(name, "", place, breaks))
         if _RAW.fullmatch(name):
             end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else size
-        elif name not in _VOID and not token[3].endswith("/"):
-            if name in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and stack[-1][0] == name:
-                stack.pop()
+        elif opens:
             stack.append((name, place))
-    if any(part.place == "main" and part.kind == "text" and part.text.strip() for part in parts):
-        parts = [_Part(p.kind, p.text, "outside", p.breaks) if p.place == "plain" else p for p in parts]
-    return parts
+    close(1)
+    return parts, wrappers, words
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 
+import pytest
 from hypothesis import given, settings, strategies as st
 
 from millrace.llm.html_text import best_region, learn_weights, main_text, with_main_text
@@ -25,6 +26,30 @@ def test_a_page_without_an_article_element():
     assert main_text(page, learn_weights()) == main_text(PAGE, learn_weights())
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="wrapper has-sidebar">', "</div>"), ('<div class="no-sidebar">', "</div>"), ('<div id="sidebar">', "</div>"),
+    ('<form action="/">', "</form>"), ('<form><div class="widget">', "</div></form>"),
+])
+def test_what_wraps_the_page_does_not_hide_its_text(start, end):
+    for page in (PAGE, PAGE.replace("article>", "div>")):
+        wrapped = page.replace("<body>", f"<body>{start}").replace("</body>", f"{end}</body>")
+        assert main_text(wrapped, learn_weights()) == main_text(PAGE, learn_weights())
+
+
+def test_an_article_in_a_small_wrapper_is_found_and_a_comment_is_not():
+    story = "<article><p>Rain fell all day</p></article>"
+    links = f"<nav>{'<a>Other page</a> ' * 20}</nav>"
+    assert main_text(f"<body>{links}<div class='widget'>{story}</div></body>", learn_weights()) == "Rain fell all day"
+    talk = f"<div id='comments'>{'<article><p>I saw it too</p></article>' * 3}</div>"
+    advert = "<article class='promo'><p>Buy a coat</p></article>"
+    assert main_text(f"<body>{story}{advert}{talk}</body>", learn_weights()) == "Rain fell all day"
+
+
+def test_names_that_only_hold_a_listed_word_are_kept():
+    page = "<article><p>First part.</p><div class='related-work'><p>Earlier studies.</p></div><div id='share-price'><p>It rose.</p></div></article>"
+    assert main_text(page, learn_weights()) == "First part.\n\nEarlier studies.\n\nIt rose."
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(-5, 5), max_size=12))
 def test_the_best_region_has_the_highest_sum(scores):
