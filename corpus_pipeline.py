@@ -2,7 +2,7 @@
 
 Every stage takes the session, the documents that the stage before it kept and
 the data folder, and returns documents with the same columns. The last one adds
-each document's topic, words and sampling probability.
+each document's topic, words, sampling probability and number of copies.
 """
 
 from __future__ import annotations
@@ -41,7 +41,10 @@ def mask_people(spark: SparkSession, documents: DataFrame, data_dir: str) -> Dat
 
 
 def sample_to_targets(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics meet their target shares."""
+    """Sample documents so that sources, languages and topics meet their target shares.
+
+    A document stands in one row; ``copies`` is how often it counts.
+    """
     return mix(documents).where("sampled").drop("sampled")
 
 

@@ -3,7 +3,8 @@
 Token counts are gathered per cell of source, language and topic. Iterative
 proportional fitting then scales the cells until the token shares of every
 source, language and topic meet their targets at once. The ratio of a cell's
-fitted to its observed tokens gives its documents' sampling probability.
+fitted to its observed tokens, scaled to the wanted size of the sample, gives
+how often its documents are expected in the sample.
 """
 
 from __future__ import annotations
@@ -96,16 +97,19 @@ def mix(
     exponents: dict[str, float] | None = None,
     most_boost: float = 1.5,
     seed: int = 17,
+    total_tokens: float | None = None,
 ) -> DataFrame:
-    """``documents`` with ``topic``, ``tokens``, ``probability`` and ``sampled``.
+    """``documents`` with ``topic``, ``tokens``, ``probability``, ``copies`` and ``sampled``.
 
     The targets of source, lang and topic are their tempered token shares.
-    Probabilities are proportional to fitted over observed tokens, the largest
-    being 1, so the expected sample meets all targets and no document repeats.
-    A document is sampled if a hash of its id and text falls under its
-    probability: the same in every run, and alike for repeated rows. Null
-    sources and languages count as values of their own; texts without words
-    carry no tokens and are never sampled.
+    The expected sample meets all of them and holds ``total_tokens``, by default
+    as many as the documents. A document's expected count is its cell's fitted
+    over observed tokens at that size. ``copies`` is how often the document
+    stands in the sample: the count's whole part, and one more if a hash of id
+    and text falls under its fraction, which is the same in every run and alike
+    for repeated rows. ``probability`` is the chance of at least one copy, and
+    ``sampled`` tells whether there is one. Null sources and languages count as
+    values of their own; texts without words carry no tokens and get no copies.
     """
     exponents = exponents or {"source": 0.7, "lang": 0.7, "topic": 0.8}
     weighed = documents.withColumns(
@@ -114,22 +118,22 @@ def mix(
     cells = materialize(weighed.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")))
     targets = {margin: materialize(tempered_targets(cells, margin, exponents[margin], most_boost)) for margin in MARGINS}
     fitted = rake(cells, targets)
-    ratio = F.col("fitted") / F.col("tokens")
-    most = fitted.agg(F.max(ratio)).first()[0] or 1.0
-    chances = small_or_shuffled(
-        fitted.select(*(F.col(margin).alias(f"_{margin}") for margin in MARGINS), (ratio / most).alias("_chance"))
-    )
+    size = fitted.agg(F.sum("fitted")).first()[0] or 1.0
+    count = F.col("fitted") / F.col("tokens") * ((size if total_tokens is None else total_tokens) / size)
+    counts = small_or_shuffled(fitted.where("tokens > 0").select(*(F.col(margin).alias(f"_{margin}") for margin in MARGINS), count.alias("_count")))
     same_cell = reduce(Column.__and__, (F.col(margin).eqNullSafe(F.col(f"_{margin}")) for margin in MARGINS))
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    expected = F.when(F.col("tokens") > 0, F.col("_count")).otherwise(0.0)
     return (
-        weighed.join(chances, same_cell, "left")
-        .withColumn("probability", F.coalesce("_chance", F.lit(0.0)))
-        .withColumn("sampled", (F.col("tokens") > 0) & (draw < F.col("probability")))
-        .drop(*(f"_{margin}" for margin in MARGINS), "_chance")
+        weighed.join(counts, same_cell, "left")
+        .withColumn("probability", F.least(expected, F.lit(1.0)))
+        .withColumn("copies", (F.floor(expected) + (draw < expected - F.floor(expected)).cast("int")).cast("int"))
+        .withColumn("sampled", F.col("copies") > 0)
+        .drop(*(f"_{margin}" for margin in MARGINS), "_count")
     )
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampling probability of every document, and whether it is in the sample."""
+    """Sampling probability of every document, and how often it is in the sample."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang", "source")
-    return mix(documents).select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
+    return mix(documents).select("doc_id", "source", "lang", "topic", "tokens", "probability", "copies", "sampled")

@@ -36,6 +36,23 @@ def test_the_sample_keeps_to_the_fitted_shares(spark):
     assert sums["code"].drawn / sums["code"].all > sums["web"].drawn / sums["web"].all
 
 
+def test_a_tiny_cell_does_not_shrink_the_sample(spark):
+    """Two documents of a rare source and language are repeated; the rest keep their share of the stated total."""
+    rare = F.col("id") < 2
+    documents = spark.range(20_000).select(
+        F.col("id").alias("doc_id"),
+        F.concat(F.lit("some words "), F.col("id").cast("string")).alias("text"),
+        F.when(rare, "rare").when(F.col("id") % 10 < 9, "web").otherwise("books").alias("source"),
+        F.when(rare, "es").when(F.col("id") % 7 < 6, "en").otherwise("de").alias("lang"),
+    )
+    for wanted in (None, 20_000, 150_000):
+        mixed = mix(documents, most_boost=8.0, total_tokens=wanted)
+        drawn = mixed.agg(F.sum(F.col("tokens") * F.col("copies"))).first()[0]
+        assert drawn == pytest.approx(wanted or 60_000, rel=0.03)
+        assert mixed.where("sampled != (copies > 0) OR probability > 1").count() == 0
+    assert mixed.where("source = 'rare' AND copies < 2").count() == 0
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None), (2, "", "en", "web"), (3, "a  b\n c ", "en", None), (3, "a  b\n c ", "en", None), (None, "w " * 60_000, None, "web")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
