@@ -115,3 +115,17 @@ def sorted_roster(df: DataFrame, col: str, out: str, size_out: str = "n") -> Dat
 def total_over(df: DataFrame, value: Column) -> Column:
     """A scalar subquery: the sum of ``value`` over ``df``, usable in any row."""
     return df.select(F.sum(value)).scalar()
+
+
+def latest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:
+    """One row per ``key``: the row with the greatest ``version``, whole.
+
+    ``max_by`` aggregates partially on each task before the shuffle, so a key
+    with many versions costs one row per task. Versions that tie are ordered by a
+    hash of the whole row, so the pick is the same in every run and every retried task.
+    """
+    cols = rows.columns
+    packed = F.struct(*[F.col(c) for c in cols])
+    order = F.struct(F.col(version), F.xxhash64(*cols))
+    latest = rows.groupBy(key).agg(F.max_by(packed, order).alias("_row"))
+    return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])

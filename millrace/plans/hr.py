@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from millrace.functions import day_month_year_date
 from millrace.operators.constraints import foreign_key_violations, primary_key_violations
 from millrace.operators.hierarchy import ancestor_chains, root_levels, totals_below
-from millrace.operators.keyed import count_by
+from millrace.operators.keyed import count_by, latest_versions
 from millrace.operators.periods import overlapping_periods
 from millrace.operators.relational import define_view, snowflake_details
-from millrace.session import materialize, shared_folder
-from millrace.sinks import load_typed_table
+from millrace.session import materialize, new_folder_path, shared_folder
+from millrace.sinks import load_typed_table, merge_latest, read_keyed_table
 from millrace.sources import read_table
 
 EMPLOYEE_COLUMNS = [
@@ -40,35 +40,23 @@ def table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | No
 # ------------------------------------------------------------ current table
 
 
-def latest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``version``, whole.
-
-    ``max_by`` aggregates partially on each task before the shuffle, so a key
-    with many versions costs one row per task. Merging a stored table with
-    newer or older rows through this function is an upsert in which a newer
-    stored version always survives; re-applying the same rows changes nothing.
-    """
-    cols = rows.columns
-    packed = F.struct(*[F.col(c) for c in cols])
-    # Versions that tie are ordered by a hash of the whole row, so the pick is
-    # the same in every run and in every retried task.
-    order = F.struct(F.col(version), F.xxhash64(*[F.col(c) for c in cols]))
-    latest = rows.groupBy(key).agg(F.max_by(packed, order).alias("_row"))
-    return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+def current_employees(employees: DataFrame) -> DataFrame:
+    return latest_versions(employees.select(*EMPLOYEE_COLUMNS), "employee_id", "extracted_at")
 
 
-def upsert_latest(stored: DataFrame, incoming: DataFrame, key: str, version: str) -> DataFrame:
-    """Merge ``incoming`` rows into ``stored``, newest version per key winning."""
-    return latest_versions(stored.unionByName(incoming), key, version)
+def merge_employees(extract: DataFrame, path: str) -> None:
+    """Merge an extract into the current-employees table at ``path``, newer versions winning."""
+    merge_latest(extract.select(*EMPLOYEE_COLUMNS), path, "employee_id", "extracted_at", buckets=16)
 
 
-def current_employees(employees: DataFrame) -> DataFrame:
-    return latest_versions(employees.select(*EMPLOYEE_COLUMNS), "employee_id", "extracted_at")
+def employees_current(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The current employees table: the latest extracted version of each employee.
 
-
-def employees_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current employees table: the latest extracted version of each employee."""
-    return current_employees(table(spark, data_dir, "employees"))
+    The extract is merged into the stored table at ``path``, a new one by default.
+    """
+    path = path or new_folder_path(spark, "employees-current")
+    merge_employees(table(spark, data_dir, "employees"), path)
+    return read_keyed_table(spark, path)
 
 
 def current_employee_columns(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
@@ -541,19 +529,11 @@ SELECT * FROM j WHERE side IS NOT NULL
 
 def job_history_bad_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct job-history periods that end before they start (``reversed``)
-    or share a day with another period of the same employee (``overlap``)."""
-    history = table(spark, data_dir, "job_history", ["employee_id", "start_date", "end_date"])
-    periods = (
-        history.distinct()
-        .select(
-            "employee_id",
-            F.col("start_date").alias("start_text"),
-            F.col("end_date").alias("end_text"),
-            day_month_year_date("start_date").alias("start_date"),
-            day_month_year_date("end_date").alias("end_date"),
-        )
-        .where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
-    )
+    or share a day with another period of the same employee (``overlap``).
+
+    Periods with the same dates are one, however the dates are spelled."""
+    history = typed_job_history(table(spark, data_dir, "job_history"))
+    periods = history.select("employee_id", "start_date", "end_date").dropna(subset=["start_date", "end_date"]).distinct()
     reversed_ = periods.where(F.col("end_date") < F.col("start_date")).select(
         "employee_id", "start_date", "end_date", F.lit("reversed").alias("reason")
     )
@@ -567,8 +547,7 @@ def job_history_bad_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 JOB_HISTORY_BAD_PERIODS_SQL = f"""
 WITH p AS (
-  SELECT DISTINCT employee_id, start_date AS st, end_date AS et,
-         {hr_date_sql('start_date')} AS s, {hr_date_sql('end_date')} AS e
+  SELECT DISTINCT employee_id, {hr_date_sql('start_date')} AS s, {hr_date_sql('end_date')} AS e
   FROM job_history
 ), v AS (SELECT * FROM p WHERE s IS NOT NULL AND e IS NOT NULL)
 SELECT employee_id, s AS start_date, e AS end_date, 'reversed' AS reason FROM v WHERE e < s
@@ -576,7 +555,7 @@ UNION ALL
 SELECT a.employee_id, a.s, a.e, 'overlap' FROM v a
 WHERE a.e >= a.s AND EXISTS (
   SELECT 1 FROM v b WHERE b.employee_id = a.employee_id AND b.e >= b.s
-    AND NOT (b.st = a.st AND b.et = a.et) AND b.s <= a.e AND a.s <= b.e)
+    AND NOT (b.s = a.s AND b.e = a.e) AND b.s <= a.e AND a.s <= b.e)
 """
 
 
@@ -623,12 +602,13 @@ def employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A version starts where a row differs from the one before in any column but
     ``extracted_at``, and lasts until the next one; the latest has no end. Of
-    differing rows with the same ``extracted_at``, one counts, always the same.
+    differing rows with the same ``extracted_at``, one counts: the one that the
+    current employees table holds, if it is the latest.
     """
     values = [c for c in EMPLOYEE_COLUMNS if c != "extracted_at"]
     record = F.struct(*values)
     extracts = table(spark, data_dir, "employees").groupBy("employee_id", "extracted_at").agg(
-        F.max_by(record, F.xxhash64(*values)).alias("record")
+        F.max_by(record, F.xxhash64(*EMPLOYEE_COLUMNS)).alias("record")
     )
     in_time = Window.partitionBy("employee_id").orderBy("extracted_at")
     starts = extracts.withColumn("_before", F.lag("record").over(in_time)).where(

@@ -74,6 +74,16 @@ def new_folder_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a path pattern and were written to the end, in name order.
+
+    Spark marks a folder last of all, so one whose writing was cut short is not listed.
+    """
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(str(mark.getPath().getParent()) for mark in found or [])
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and read it back.
 

@@ -1,50 +1,55 @@
 """Exactly-once landing of raw lines, keyed by (file name, line number).
 
-Landed keys are stored per batch under ``<keys>/batch_id=N``, each batch's
-files sorted by the folder part of the file name (``listens/2026-01-03``,
-``expenses/2026-02``). A redelivered file keeps its name and so its folder,
-so a batch only needs the stored keys whose folder lies between the smallest
-and largest folder it holds. That range is pushed into the Parquet scan,
-whose file and row-group statistics skip everything outside it: with
-time-named folders the work per batch follows the recent folders it
-touches, not the whole history of the stream.
+The keys that each batch landed are stored under ``<keys>/lines/batch_id=N``. A new
+batch must leave out lines that an earlier one has landed, yet nearly all of its
+files are new. So a Bloom filter of every batch's file names is kept beside the
+keys: a batch looks its own files up there and opens only the keys of those
+batches that may hold one of them. For new files that is none, and for a file
+delivered again it is the batch that landed it, however long ago that was.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.streaming.keyed_log import BATCH_COL, write_batch_partition
+from millrace.operators.bloom import blocks_for, bloom_filter, possible_members
+from millrace.streaming.keyed_log import BATCH_COL, fewest_runs, write_batch_partition, write_run
 
 LINE_KEY = ["file_name", "line_no"]
-FOLDER_COL = "folder"
 
 
-def folder_of(file_name: str = "file_name") -> Column:
-    """The folder part of a file name (empty for a bare name)."""
-    return F.regexp_extract(F.col(file_name), "^(.*)/[^/]*$", 1)
+def landed_before(batch: DataFrame, batch_id: int, keys_path: str) -> DataFrame | None:
+    """Stored keys of earlier batches that may hold a file of ``batch``; None if no batch does.
 
-
-def _landed_before(batch: DataFrame, keys_path: str, batch_id: int, low: str, high: str) -> DataFrame | None:
-    """Keys landed by earlier batches with a folder in ``[low, high]``.
-
-    None for the first batch. Every batch records its keys, even if there are
-    none, so a later batch fails if the stored keys are gone: landing its lines
-    without them could land some twice.
+    Fails if the filters of an earlier batch are gone: landing lines without them
+    could land some twice.
     """
-    if batch_id == 0:
+    spark = batch.sparkSession
+    runs = fewest_runs(spark, f"{keys_path}/files", before=batch_id)
+    if not runs:
+        return None
+    filters = spark.read.parquet(*runs)
+    sizes = [row.blocks for row in filters.select("blocks").distinct().collect()]
+    if not sizes:
+        return None
+    files = batch.select("file_name").distinct()
+    held = possible_members(files, filters, ["file_name"], sizes)
+    holders = held.groupBy(BATCH_COL).agg(F.min("file_name").alias("low"), F.max("file_name").alias("high")).collect()
+    if not holders:
         return None
-    keys = batch.sparkSession.read.parquet(keys_path)
-    in_range = (F.col(FOLDER_COL) >= low) & (F.col(FOLDER_COL) <= high)
-    return keys.where((F.col(BATCH_COL) < batch_id) & in_range).select(*LINE_KEY)
+    folders = [f"{keys_path}/lines/{BATCH_COL}={row[BATCH_COL]}" for row in holders]
+    between = F.col("file_name").between(min(row.low for row in holders), max(row.high for row in holders))
+    return spark.read.parquet(*folders).where(between).select(*LINE_KEY)
 
 
-def _record_keys(keys: DataFrame, keys_path: str, batch_id: int) -> None:
-    """Write this batch's keys, clustered and sorted by folder so that each
-    file covers a narrow folder range; a replayed batch replaces its folder."""
-    clustered = keys.hint("rebalance", FOLDER_COL).sortWithinPartitions(FOLDER_COL, *LINE_KEY)
-    write_batch_partition(clustered, keys_path, batch_id)
+def record_keys(keys: DataFrame, batch_id: int, keys_path: str) -> None:
+    """Store the keys a batch landed, in file order, and the filter of its files; a replay replaces both."""
+    ordered = keys.select(*LINE_KEY).hint("rebalance", "file_name").sortWithinPartitions(*LINE_KEY)
+    write_batch_partition(ordered, f"{keys_path}/lines", batch_id)
+    files = keys.select("file_name").distinct()
+    # A merged run holds the filters of its batches side by side.
+    write_run(bloom_filter(files, ["file_name"], blocks_for(files.count())), f"{keys_path}/files", batch_id, lambda rows: rows.coalesce(1))
 
 
 def new_lines(batch: DataFrame, batch_id: int, keys_path: str, order_col: str | None = None) -> DataFrame:
@@ -52,8 +57,8 @@ def new_lines(batch: DataFrame, batch_id: int, keys_path: str, order_col: str |
 
     Copies of a key inside the batch are reduced to one - the earliest by
     ``order_col`` when given. The keys landed here are recorded under
-    ``batch_id``; earlier batches are read with ``batch_id < N``, so replaying
-    batch N after a failure gives the same answer. The returned frame is
+    ``batch_id`` and only those of earlier batches are looked up, so replaying
+    a batch after a failure gives the same answer. The returned frame is
     cached for the batch's several writes; call ``unpersist`` after them.
     """
     cols = batch.columns
@@ -67,13 +72,9 @@ def new_lines(batch: DataFrame, batch_id: int, keys_path: str, order_col: str |
     else:
         first = batch.dropDuplicates(LINE_KEY)
     first = first.persist()
-    # One row: the folder range of the batch.
-    bounds = first.agg(F.min(folder_of()).alias("low"), F.max(folder_of()).alias("high")).first()
-    prior = None
-    if bounds["low"] is not None:
-        prior = _landed_before(batch, keys_path, batch_id, bounds["low"], bounds["high"])
-    fresh = first if prior is None else first.join(prior, LINE_KEY, "left_anti")
-    fresh = fresh.persist()
-    _record_keys(fresh.select(folder_of().alias(FOLDER_COL), *LINE_KEY), keys_path, batch_id)
-    first.unpersist()
+    prior = landed_before(first, batch_id, keys_path)
+    fresh = first if prior is None else first.join(prior, LINE_KEY, "left_anti").persist()
+    record_keys(fresh, batch_id, keys_path)
+    if prior is not None:
+        first.unpersist()
     return fresh

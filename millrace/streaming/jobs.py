@@ -15,12 +15,22 @@ from pyspark.sql import functions as F
 
 from millrace.operators.tokens import comma_free_tokens, count_words
 from millrace.plans.expenses import EXPENSE_COLUMNS, classify_expense_lines
-from millrace.plans.hr import latest_versions
+from millrace.plans.hr import merge_employees
 from millrace.plans.listens import LISTEN_COLUMNS, classify_listen_lines, listen_lines
 from millrace.plans.records import songs_from_lines
+from millrace.sinks import read_keyed_table
 from millrace.sources.schemas import EMPLOYEES, LISTEN_LOG, RECORD_LINES, TEXT_LINES
 from millrace.streaming.ingest import new_lines
-from millrace.streaming.keyed_log import keyed_log_writer, read_all, read_latest, run_available, write_batch_partition
+from millrace.streaming.keyed_log import (
+    latest_of,
+    read_all,
+    read_runs,
+    run_available,
+    run_writer,
+    sums_of,
+    write_batch_partition,
+    write_run,
+)
 
 
 def _stream(spark: SparkSession, landing: str, schema, max_files: int | None) -> DataFrame:
@@ -36,16 +46,16 @@ def word_count_stream(spark: SparkSession, landing: str, out: str, checkpoint: s
     count per word and each batch records the words it changed."""
     lines = _stream(spark, landing, TEXT_LINES, max_files)
     counts = count_words(comma_free_tokens(lines))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(keyed_log_writer(out)), checkpoint)
-    return read_latest(spark, out, ["word"])
+    run_available(counts.writeStream.outputMode("update").foreachBatch(run_writer(out, latest_of(["word"]))), checkpoint)
+    return read_runs(spark, out, latest_of(["word"]))
 
 
 def artist_count_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Songs per trimmed artist kept current as song files land."""
     lines = _stream(spark, landing, RECORD_LINES, max_files).where(F.col("folder") == "songs")
     counts = songs_from_lines(lines).groupBy("artist").agg(F.count(F.lit(1)).alias("n"))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(keyed_log_writer(out)), checkpoint)
-    return read_latest(spark, out, ["artist"])
+    run_available(counts.writeStream.outputMode("update").foreachBatch(run_writer(out, latest_of(["artist"]))), checkpoint)
+    return read_runs(spark, out, latest_of(["artist"]))
 
 
 def unique_listener_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
@@ -53,8 +63,8 @@ def unique_listener_stream(spark: SparkSession, landing: str, out: str, checkpoi
     a state key, so restarts and repeated files never count a user twice."""
     log = _stream(spark, landing, LISTEN_LOG, max_files)
     per_user = listen_lines(log).groupBy("user_id").agg(F.count(F.lit(1)).alias("listens"))
-    run_available(per_user.writeStream.outputMode("update").foreachBatch(keyed_log_writer(out)), checkpoint)
-    users = read_latest(spark, out, ["user_id"])
+    run_available(per_user.writeStream.outputMode("update").foreachBatch(run_writer(out, latest_of(["user_id"]))), checkpoint)
+    users = read_runs(spark, out, latest_of(["user_id"]))
     return users.agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
@@ -82,8 +92,8 @@ def hourly_listen_stream(
             "listens",
         )
     )
-    run_available(hourly.writeStream.outputMode("update").foreachBatch(keyed_log_writer(out)), checkpoint)
-    return read_latest(spark, out, ["window_start", "window_end"])
+    run_available(hourly.writeStream.outputMode("update").foreachBatch(run_writer(out, latest_of(["window_start", "window_end"]))), checkpoint)
+    return read_runs(spark, out, latest_of(["window_start", "window_end"]))
 
 
 # ---------------------------------------------------------------- ingestion
@@ -121,6 +131,8 @@ def listens_per_day_stream(
     current result sums those increments per day.
     """
 
+    per_user = sums_of(["listen_date", "user_id"])
+
     def add(batch: DataFrame, batch_id: int) -> None:
         fresh = new_lines(batch, batch_id, keys, order_col="landed_at")
         valid = classify_listen_lines(fresh).where(F.col("reason").isNull())
@@ -128,15 +140,12 @@ def listens_per_day_stream(
         increments = valid.groupBy("listen_date", "user_id").agg(
             F.count(F.lit(1)).alias("listens"), F.count(F.when(late, F.lit(1))).alias("late_listens")
         )
-        write_batch_partition(increments, out, batch_id)
+        write_run(increments, out, batch_id, per_user)
         fresh.unpersist()
 
     log = _stream(spark, landing, LISTEN_LOG, max_files)
     run_available(log.writeStream.foreachBatch(add), checkpoint)
-    per_user = read_all(spark, out).groupBy("listen_date", "user_id").agg(
-        F.sum("listens").alias("listens"), F.sum("late_listens").alias("late_listens")
-    )
-    return per_user.groupBy("listen_date").agg(
+    return read_runs(spark, out, per_user).groupBy("listen_date").agg(
         F.sum("listens").cast("bigint").alias("listens"),
         F.count(F.lit(1)).cast("bigint").alias("users"),
         F.sum("late_listens").cast("bigint").alias("late_listens"),
@@ -163,18 +172,13 @@ def expense_ingest_stream(
 
 
 def employee_upsert_stream(
-    spark: SparkSession, landing: str, changes: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, landing: str, table: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
-    """Apply employee extracts to the current-employee table as they land.
+    """Apply employee extracts to the stored current-employees table as they land.
 
-    Each batch records the newest version of each employee it holds; the
-    table is the newest version per employee over all batches, so an older
-    version arriving later never replaces a newer stored one.
+    A newer version replaces the stored one; an older one that arrives later changes
+    nothing, and neither does a batch replayed after a stop.
     """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(latest_versions(batch, "employee_id", "extracted_at"), changes, batch_id)
-
     rows = _stream(spark, landing, EMPLOYEES, max_files)
-    run_available(rows.writeStream.foreachBatch(merge), checkpoint)
-    return latest_versions(read_all(spark, changes), "employee_id", "extracted_at")
+    run_available(rows.writeStream.foreachBatch(lambda batch, _: merge_employees(batch, table)), checkpoint)
+    return read_keyed_table(spark, table)

@@ -174,19 +174,13 @@ def test_unions_and_distinct_values(spark):
     assert tagged.columns == ["tag", "k", "v"] and tagged.where("tag = 'y'").count() == 3
 
 
-def test_summary_row_and_upsert(spark):
+def test_summary_row(spark):
     from millrace.operators.keyed import top_keys, with_summary_row
-    from millrace.plans.hr import upsert_latest
 
     counts = spark.createDataFrame([("Amy", 2), ("Zed", 2), ("Bo", 1)], "artist string, n bigint")
     report = with_summary_row(counts, "artist", "n", top_keys(counts, "artist", "n"))
     assert rows(report.where("row_kind = 'summary'")) == [("summary", "Amy", 2)]
     assert report.where("row_kind = 'group'").count() == 3
-    stored = spark.createDataFrame([(1, "new", 20), (2, "old", 10)], "id int, v string, at int")
-    incoming = spark.createDataFrame([(1, "older", 5), (2, "newer", 30), (3, "first", 1)], "id int, v string, at int")
-    merged = upsert_latest(stored, incoming, "id", "at")
-    assert rows(merged) == [(1, "new", 20), (2, "newer", 30), (3, "first", 1)]
-    assert rows(upsert_latest(merged, incoming, "id", "at")) == rows(merged)
 
 
 def test_deduplicated_listen_log_keeps_the_earliest_copy(spark):
@@ -203,7 +197,7 @@ def test_deduplicated_listen_log_keeps_the_earliest_copy(spark):
 
 
 def test_latest_versions_breaks_ties_the_same_way_every_time(spark):
-    from millrace.plans.hr import latest_versions
+    from millrace.operators.keyed import latest_versions
 
     # Made-up versions: two rows of id 1 share the latest time and differ.
     rows_ = [(1, "a", 5), (1, "b", 5), (1, "c", 3), (2, "x", 1)]

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime
 import os
+import random
 import tempfile
 import time
 
 import pytest
 
 from millrace.plans import corpus, expenses, hr, listens
-from millrace.streaming import jobs
+from millrace.streaming import ingest, jobs, keyed_log
 from tests.tables import LISTEN_SCHEMA, TEXT_SCHEMA, write_tables
 
 _clock = [time.time() - 100_000]
@@ -117,25 +118,43 @@ def test_unique_listener_stream_matches_batch(spark, small_dir):
     assert rows(got) == rows(listens.unique_listener_count(spark, small_dir))
 
 
-def test_ingest_reads_only_keys_in_its_folder_range(spark):
-    from millrace.streaming import ingest
-
+def test_a_late_file_opens_only_the_keys_that_may_hold_it(spark):
     keys = tempfile.mkdtemp(prefix="keys-") + "/keys"
-    old = spark.createDataFrame(
-        [("listens/2026-01-01/a.log", 1), ("listens/2026-01-09/b.log", 1)], "file_name string, line_no bigint"
-    )
-    ingest._record_keys(old.select(ingest.folder_of().alias("folder"), *ingest.LINE_KEY), keys, 0)
-    batch = spark.createDataFrame([("listens/2026-01-01/a.log", 1)], "file_name string, line_no bigint")
-    prior = ingest._landed_before(batch, keys, 1, "listens/2026-01-01", "listens/2026-01-02")
-    assert rows(prior) == [("listens/2026-01-01/a.log", 1)]
-    # The folder range reaches the Parquet scan as a pushed filter.
-    plan = prior._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThanOrEqual(folder,listens/2026-01-01)" in plan
-    # The first batch has nothing before it, and a replayed batch does not see its own keys.
-    assert ingest._landed_before(batch, keys, 0, "listens/2026-01-01", "listens/2026-01-02") is None
-    ingest._record_keys(batch.select(ingest.folder_of().alias("folder"), *ingest.LINE_KEY), keys, 1)
-    again = ingest._landed_before(batch, keys, 1, "listens/2026-01-01", "listens/2026-01-02")
-    assert rows(again) == [("listens/2026-01-01/a.log", 1)]
+    schema = "file_name string, line_no bigint"
+    for batch_id in range(10):
+        stored = [(f"listens/2026-01-{batch_id + 1:02d}/{n}.log", line) for n in range(20) for line in (1, 2)]
+        ingest.record_keys(spark.createDataFrame(stored, schema), batch_id, keys)
+    late = spark.createDataFrame([("listens/2026-01-03/7.log", 1), ("listens/2026-01-11/1.log", 1)], schema)
+    prior = ingest.landed_before(late, 10, keys)
+    assert {name.split("batch_id=")[1].split("/")[0] for name in prior.inputFiles()} == {"2"}
+    assert ("listens/2026-01-03/7.log", 1) in rows(prior)
+    # New files open none, and a replayed batch does not see its own keys.
+    assert ingest.landed_before(late.where("file_name LIKE '%-11/%'"), 10, keys) is None
+    assert ingest.landed_before(late, 2, keys) is None
+    assert ingest.landed_before(late, 0, keys) is None
+
+
+def test_a_log_of_many_batches_is_read_from_few_runs(spark):
+    """Counts of a hundred batches equal their direct result, and the runs read grow with the logarithm only."""
+    chance = random.Random(2)
+    log, latest, sums = tempfile.mkdtemp(prefix="log-"), {}, {}
+    for batch_id in range(100):
+        changed = {chance.choice("abcdefgh"): chance.randrange(1000) for _ in range(3)}
+        changes = spark.createDataFrame(list(changed.items()), "word string, n bigint").coalesce(1)
+        keyed_log.write_run(changes, f"{log}/latest", batch_id, keyed_log.latest_of(["word"]))
+        latest |= changed
+        if batch_id < 20:
+            keyed_log.write_run(changes, f"{log}/sums", batch_id, keyed_log.sums_of(["word"]))
+            sums = {word: sums.get(word, 0) + changed.get(word, 0) for word in sums | changed}
+    assert rows(keyed_log.read_runs(spark, f"{log}/latest", keyed_log.latest_of(["word"]))) == sorted(latest.items())
+    assert rows(keyed_log.read_runs(spark, f"{log}/sums", keyed_log.sums_of(["word"]))) == sorted(sums.items())
+    runs = keyed_log.fewest_runs(spark, f"{log}/latest")
+    assert [run.rsplit("/", 1)[1] for run in runs] == ["run-0-63", "run-64-71", "run-72-79", "run-80-87", "run-88-95", "run-96-96", "run-97-97", "run-98-98", "run-99-99"]
+    assert len(keyed_log.fewest_runs(spark, f"{log}/latest", before=64)) == 1
+    # A merge that was cut short is not read: the smaller runs stand in for it.
+    os.remove(f"{log}/latest/run-0-63/_SUCCESS")
+    assert len(keyed_log.fewest_runs(spark, f"{log}/latest")) == 16
+    assert rows(keyed_log.read_runs(spark, f"{log}/latest", keyed_log.latest_of(["word"]))) == sorted(latest.items())
 
 
 def test_ingest_fails_when_the_stored_keys_are_gone(spark):
@@ -144,7 +163,7 @@ def test_ingest_fails_when_the_stored_keys_are_gone(spark):
     land(spark, f["landing"], [line], LISTEN_SCHEMA, "0001")
     jobs.listen_ingest_stream(spark, f["landing"], f["out"], f["quarantine"], f["keys"], f["checkpoint"])
     land(spark, f["landing"], [line], LISTEN_SCHEMA, "0002")
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(Exception, match="holds no changes of batch 0"):
         jobs.listen_ingest_stream(spark, f["landing"], f["out"], f["quarantine"], f["keys"] + "-lost", f["checkpoint"])
 
 
@@ -153,7 +172,7 @@ def test_a_run_takes_all_landed_files_in_one_batch(spark):
     for n in range(3):
         land(spark, f["landing"], [(f"n/{n}.txt", 1, "red fish")], TEXT_SCHEMA, f"{n:04d}")
     jobs.word_count_stream(spark, f["landing"], f["out"], f["checkpoint"])
-    assert [name for name in os.listdir(f["out"]) if name.startswith("batch_id")] == ["batch_id=0"]
+    assert os.listdir(f["out"]) == ["run-0-0"]
 
 
 def test_hourly_windows_drop_rows_for_closed_hours(spark):
