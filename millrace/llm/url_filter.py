@@ -11,19 +11,13 @@ positives. Only built-in functions are used.
 
 from __future__ import annotations
 
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from millrace.operators.bloom import blocks_for, bloom_filter, possible_members
 from millrace.session import materialize
 
-_WORDS = 4
-_ENTRIES_PER_BLOCK = 16
-#: The filter is sent to every executor, so it has this many blocks at most: 10 MB of numbers.
-#: A list of over four million entries fills them more, which lets more lookups through to the join.
-MOST_BLOCKS = 1 << 18
-
 #: Host, beginning of the path, verdict.
 SITE_RULES = [
     ("com", "/", "allow"),
@@ -67,36 +61,6 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("site", "folder"), F.lit(blocks)).alias("block")
-
-
-def _bits() -> list[Column]:
-    """One bit for each word of a block, chosen by another hash than the block."""
-    chosen = F.xxhash64("folder", "site")
-    return [
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(chosen, 6 * word).bitwiseAND(F.lit(63)).cast("int"))
-        for word in range(_WORDS)
-    ]
-
-
-def bloom_blocks(listed: DataFrame, blocks: int) -> DataFrame:
-    """(block, word0 .. word3) of a Bloom filter over the (site, folder) rows of ``listed``."""
-    words = [F.bit_or(bit).alias(f"word{word}") for word, bit in enumerate(_bits())]
-    return listed.groupBy(_block(blocks)).agg(*words)
-
-
-def possible_hits(lookups: DataFrame, bloom: DataFrame, blocks: int) -> DataFrame:
-    """The rows of ``lookups`` whose (site, folder) may be in the filter; no row that is in it is lost."""
-    held = [F.col(f"word{word}").bitwiseAND(bit) != 0 for word, bit in enumerate(_bits())]
-    return (
-        lookups.withColumn("block", _block(blocks))
-        .join(F.broadcast(bloom), "block")
-        .where(reduce(Column.__and__, held))
-        .select(*lookups.columns)
-    )
-
-
 def _hosts_above(most_labels: int) -> Column:
     """A host and the domains it lies in, as far as any listed host is that short."""
     labels = F.split("host", r"\.", -1)
@@ -144,7 +108,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", unlisted: s
         F.max(F.size(F.split("site", r"\.", -1))).alias("labels"),
         F.max(F.size(F.split("folder", "/", -1)) - 1).alias("slashes"),
     ).first()
-    blocks = min(MOST_BLOCKS, size.entries // _ENTRIES_PER_BLOCK + 1)
+    blocks = blocks_for(size.entries)
+    # A filter has a fixed number of blocks at most, so it can go to every executor.
+    bloom = F.broadcast(bloom_filter(listed, ["site", "folder"], blocks))
 
     cut = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))}).drop("rule", "verdict")
     lookups = (
@@ -155,7 +121,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", unlisted: s
     rule = F.concat("site", "rule_path")
     longest = F.struct(F.length(rule), F.length("site"), "rule_verdict")
     verdicts = (
-        possible_hits(lookups, bloom_blocks(listed, blocks), blocks)
+        possible_members(lookups, bloom, ["site", "folder"], [blocks])
         .join(listed, ["site", "folder"])
         .where(F.startswith(F.col("path"), F.col("rule_path")))
         .groupBy("host", "path")

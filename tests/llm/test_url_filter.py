@@ -1,13 +1,11 @@
-"""URL verdicts against a direct reading of the rules, and the filter's one-sided error."""
+"""URL verdicts against SQL and a direct reading of the rules."""
 
 from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
-
 from millrace.llm import url_filter
-from millrace.llm.url_filter import bloom_blocks, judge_urls, possible_hits
+from millrace.llm.url_filter import judge_urls
 from tests.compare import assert_same_rows
 from tests.conftest import duck_views
 
@@ -41,16 +39,6 @@ def test_random_urls_equal_a_direct_search(spark):
         assert (row.rule, row.verdict) == _direct(row.host, row.path, rules), row
 
 
-def test_the_filter_loses_nothing_and_drops_most_of_the_rest(spark):
-    names = spark.range(4000).select(F.concat(F.lit("site"), "id").alias("site"), F.lit("/").alias("folder"))
-    listed = names.limit(2000)
-    bloom = bloom_blocks(listed, 126)
-    assert bloom.count() <= 126
-    assert possible_hits(listed, bloom, 126).count() == 2000
-    strangers = names.select(F.concat("site", F.lit(".org")).alias("site"), "folder")
-    assert possible_hits(strangers, bloom, 126).count() < 400
-
-
 def test_odd_rows(spark):
     rows = [
         (1, None, "mine", "old"), (2, "no scheme /a", "mine", "old"), (3, "HTTP://WWW.A.org:80/Ä\n/b?x", None, None),
