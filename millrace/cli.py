@@ -31,7 +31,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import corpus, expenses, hr, listens, records
+from millrace.plans import associations, corpus, expenses, hr, listens, phrases, recommendations, records
 from millrace.sinks import write_partitioned
 from millrace.streaming import jobs as streaming_jobs
 
@@ -57,6 +57,8 @@ JOBS: dict[str, Job] = {
     "read_lines_with_file": corpus.read_lines_with_file,
     "approx_top_words": corpus.approx_top_words,
     "approx_distinct_words_per_file": corpus.approx_distinct_words_per_file,
+    "phrase_search": phrases.phrase_search,
+    "word_associations": associations.word_associations,
     # record files
     "line_field_count_filter": records.line_field_count_filter,
     "occupation_records": records.occupation_records,
@@ -67,6 +69,7 @@ JOBS: dict[str, Job] = {
     "dna_group_members": records.dna_group_members,
     "shared_sequences": records.shared_sequences,
     "shared_sequence_users": records.shared_sequence_users,
+    "near_equal_sequences": records.near_equal_sequences,
     "artist_song_count": records.artist_song_count,
     "top_artist": records.top_artist,
     "artist_song_report": records.artist_song_report,
@@ -74,6 +77,7 @@ JOBS: dict[str, Job] = {
     "ambiguous_title_artists": records.ambiguous_title_artists,
     "total_tracks": records.total_tracks,
     "tracklist_items": records.tracklist_items,
+    "tracks_listed_together": associations.tracks_listed_together,
     "staff_department_join": records.staff_department_join,
     "staff_missing_department": records.staff_missing_department,
     "staff_dept_tagged": records.staff_dept_tagged,
@@ -93,6 +97,7 @@ JOBS: dict[str, Job] = {
     "approx_listeners_per_day": listens.approx_listeners_per_day,
     "skip_model": listens.skip_model,
     "skip_model_scores": listens.skip_model_scores,
+    "track_recommendations": recommendations.track_recommendations,
     # expense ledgers
     "parse_expenses": expenses.parse_expenses,
     "expense_rejects": expenses.expense_rejects,
@@ -106,6 +111,8 @@ JOBS: dict[str, Job] = {
     "expense_monthly_totals": expenses.expense_monthly_totals,
     "repeated_expense_claims": expenses.repeated_expense_claims,
     "manager_expense_rollup": expenses.manager_expense_rollup,
+    "expense_by_department_held": expenses.expense_by_department_held,
+    "unusual_expenses": expenses.unusual_expenses,
     # HR schema
     "employees_current": hr.employees_current,
     "employee_history": hr.employee_history,
@@ -124,6 +131,7 @@ JOBS: dict[str, Job] = {
     "hr_constraint_summary": hr.hr_constraint_summary,
     "salary_out_of_range": hr.salary_out_of_range,
     "job_history_bad_periods": hr.job_history_bad_periods,
+    "career_moves": hr.career_moves,
     "manager_levels": hr.manager_levels,
     "management_chain": hr.management_chain,
     "reports_all_levels": hr.reports_all_levels,

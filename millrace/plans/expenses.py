@@ -13,13 +13,24 @@ Totals are 64-bit, so sums of amounts near 2**31 do not wrap.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.hierarchy import totals_below
 from millrace.operators.keyed import sum_by
 from millrace.operators.lines import drop_header_rows, parse_delimited
-from millrace.plans.hr import EMPLOYEES_CURRENT_CTE, current_employee_columns, current_managers, direct_reports, table
+from millrace.operators.quantiles import exact_quantiles
+from millrace.plans.hr import (
+    EMPLOYEES_CURRENT_CTE,
+    current_employee_columns,
+    current_managers,
+    direct_reports,
+    hr_date_sql,
+    table,
+    typed_job_history,
+)
 from millrace.plans.sqlparts import line_split_sql
 from millrace.session import materialize
 from millrace.sinks import write_key_value_text
@@ -282,6 +293,98 @@ FROM valid GROUP BY 1, 2
 """
 
 
+def _department_by_month(history: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
+    """``emp_id, month, held``: the department each employee held on the first day of each month in question.
+
+    Every period is turned into the months it covers, so the expenses of a month meet their
+    department by equal keys. Of several periods, the one that started last counts, then
+    the one with the greatest department id.
+    """
+    begin = F.greatest(F.add_months(F.trunc(F.date_sub("start_date", 1), "month"), 1), F.lit(first))
+    end = F.least("end_date", F.lit(last))
+    periods = history.dropna(subset=["start_date", "end_date", "department_id"]).distinct().where(begin <= end)
+    months = periods.withColumn("month", F.explode(F.sequence(begin, end, F.expr("INTERVAL 1 MONTH"))))
+    latest = F.max(F.struct("start_date", "department_id"))
+    return months.groupBy(F.col("employee_id").alias("emp_id"), "month").agg(latest.alias("_period")).select(
+        "emp_id", "month", F.col("_period.department_id").alias("held")
+    )
+
+
+def expense_by_department_held(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid expenses per month and the department their employee belonged to on its first day.
+
+    Where the job history covers that day with no department, the employee's latest
+    record counts. Expenses of unknown employees have none.
+    """
+    spent = materialize(
+        parse_expenses(spark, data_dir)
+        .groupBy(F.col("emp_id").cast("bigint").alias("emp_id"), ledger_month().alias("month"))
+        .agg(F.sum(F.col("expenses").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("lines"))
+    )
+    months = spent.agg(F.min("month").alias("first"), F.max("month").alias("last")).first()
+    history = typed_job_history(table(spark, data_dir, "job_history"))
+    held = _department_by_month(history, months["first"], months["last"])
+    newest = F.max(F.struct("extracted_at", "department_id"))
+    now = table(spark, data_dir, "employees", ["employee_id", "extracted_at", "department_id"]).groupBy(
+        F.col("employee_id").alias("emp_id")
+    ).agg(newest.alias("_latest"))
+    department = F.coalesce("held", F.col("_latest.department_id"))
+    joined = spent.join(held, ["emp_id", "month"], "left").join(now, "emp_id", "left")
+    return joined.groupBy(F.date_format("month", "yyyy-MM").alias("month"), department.alias("department_id")).agg(
+        F.sum("total").alias("total"), F.sum("lines").alias("lines")
+    )
+
+
+EXPENSE_BY_DEPARTMENT_HELD_SQL = f"""
+WITH {EXPENSE_FIELDS_CTE}, spent AS (
+  SELECT emp_id, expenses, TRY_CAST(regexp_extract(file_name, '([0-9]{{4}}-[0-9]{{2}})/[^/]*$', 1) || '-01' AS DATE) AS day FROM valid
+), periods AS (
+  SELECT employee_id, {hr_date_sql('start_date')} AS s, {hr_date_sql('end_date')} AS e, department_id FROM job_history
+), days AS (SELECT DISTINCT emp_id, day FROM spent), held AS (
+  SELECT emp_id, day, arg_max(department_id, (s, department_id)) AS department_id
+  FROM days JOIN periods ON employee_id = emp_id AND day BETWEEN s AND e WHERE department_id IS NOT NULL GROUP BY ALL
+), latest AS (
+  SELECT employee_id AS emp_id, max(department_id) AS department_id
+  FROM (SELECT *, max(extracted_at) OVER (PARTITION BY employee_id) AS newest FROM employees)
+  WHERE extracted_at = newest GROUP BY ALL
+)
+SELECT strftime(day, '%Y-%m') AS month, coalesce(h.department_id, l.department_id) AS department_id,
+       sum(expenses)::BIGINT AS total, count(*)::BIGINT AS lines
+FROM spent LEFT JOIN held h USING (emp_id, day) LEFT JOIN latest l USING (emp_id) GROUP BY ALL
+"""
+
+
+def unusual_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid expenses far outside the middle half of their category.
+
+    An amount is unusual beyond three times the distance of the quartiles from the
+    nearer one; all amounts of a category share the bounds ``low`` and ``high``.
+    """
+    records = parse_expenses(spark, data_dir)
+    quartiles = exact_quantiles(records, "category", "expenses", 4, {"q1": 1, "q3": 3})
+    q1, q3 = F.col("q1").cast("bigint"), F.col("q3").cast("bigint")
+    bounds = quartiles.select("category", (q1 - 3 * (q3 - q1)).alias("low"), (q3 + 3 * (q3 - q1)).alias("high"))
+    return (
+        records.join(bounds, "category")
+        .where(~F.col("expenses").between(F.col("low"), F.col("high")))
+        .select("file_name", "line_no", "emp_id", "category", "expenses", "low", "high")
+    )
+
+
+UNUSUAL_EXPENSES_SQL = f"""
+WITH {EXPENSE_FIELDS_CTE}, ranked AS (
+  SELECT category, expenses::BIGINT AS x, row_number() OVER (PARTITION BY category ORDER BY expenses) AS r,
+         count(*) OVER (PARTITION BY category) AS n
+  FROM valid
+), quartiles AS (
+  SELECT category, max(x) FILTER (WHERE r = (n + 3) // 4) AS q1, max(x) FILTER (WHERE r = (3 * n + 3) // 4) AS q3
+  FROM ranked GROUP BY category
+), bounds AS (SELECT category, q1 - 3 * (q3 - q1) AS low, q3 + 3 * (q3 - q1) AS high FROM quartiles)
+SELECT file_name, line_no, emp_id, category, expenses, low, high
+FROM valid JOIN bounds USING (category) WHERE expenses < low OR expenses > high
+"""
+
+
 def approx_expense_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles and tail quantiles of valid amounts per category.
 

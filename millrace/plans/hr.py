@@ -631,6 +631,51 @@ FROM marked WHERE e IS DISTINCT FROM before
 """
 
 
+def career_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which jobs follow each job, along every employee's job history to their present job.
+
+    A path holds an employee's different posts by start date, then the job of their latest
+    record. ``share`` is the part of all moves away from ``from_job`` that lead to ``to_job``.
+    """
+    posts = typed_job_history(table(spark, data_dir, "job_history")).select("employee_id", "start_date", "job_id").dropna().distinct()
+    extracts = table(spark, data_dir, "employees", ["employee_id", "extracted_at", "job_id"])
+    present = (
+        extracts.groupBy("employee_id", "extracted_at")
+        .agg(F.min("job_id").alias("job_id"))
+        .groupBy("employee_id")
+        .agg(F.max_by("job_id", "extracted_at").alias("job_id"))
+        .dropna()
+    )
+    steps = posts.withColumn("_present", F.lit(False)).unionByName(present.withColumn("_present", F.lit(True)), allowMissingColumns=True)
+    path = Window.partitionBy("employee_id").orderBy("_present", "start_date", "job_id")
+    moves = (
+        steps.select(F.lag("job_id").over(path).alias("from_job"), F.col("job_id").alias("to_job"))
+        .where(F.col("from_job") != F.col("to_job"))
+        .groupBy("from_job", "to_job")
+        .agg(F.count(F.lit(1)).alias("moves"))
+    )
+    away = F.sum("moves").over(Window.partitionBy("from_job"))
+    return moves.withColumn("share", F.col("moves") / away)
+
+
+CAREER_MOVES_SQL = f"""
+WITH posts AS (
+  SELECT DISTINCT employee_id, {hr_date_sql('start_date')} AS day, job_id FROM job_history
+), present AS (
+  SELECT employee_id, min(job_id) AS job_id
+  FROM (SELECT *, max(extracted_at) OVER (PARTITION BY employee_id) AS newest FROM employees)
+  WHERE extracted_at = newest GROUP BY employee_id
+), steps AS (
+  SELECT employee_id, day, job_id, 0 AS last FROM posts WHERE day IS NOT NULL AND job_id IS NOT NULL
+  UNION ALL SELECT employee_id, NULL, job_id, 1 FROM present WHERE job_id IS NOT NULL
+), moves AS (
+  SELECT lag(job_id) OVER (PARTITION BY employee_id ORDER BY last, day, job_id) AS from_job, job_id AS to_job FROM steps
+)
+SELECT from_job, to_job, count(*)::BIGINT AS moves, count(*) / sum(count(*)) OVER (PARTITION BY from_job) AS share
+FROM moves WHERE from_job <> to_job GROUP BY from_job, to_job
+"""
+
+
 # --------------------------------------------------------------- typed tables
 
 # Declared column types of the seven HR tables, in order.

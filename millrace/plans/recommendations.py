@@ -2,7 +2,10 @@
 
 Listeners and tracks get a few latent factors each, fitted by alternating least
 squares to how often every listener played every track (``pyspark.ml``'s ALS for
-implicit feedback). A track suits a listener as far as their factors agree.
+implicit feedback). A track suits a listener as far as their factors agree, and it
+gets a head start by the share of all listeners who play it: where tastes tell little,
+the common favourites are the best guess. How much that counts is chosen by trial, on
+plays that some of the listeners' factors were fitted without.
 
 To recommend, the factors of up to :data:`TRACKS_PER_PASS` tracks are sent to every
 task, which scores them for its listeners in blocks, leaves out what they have
@@ -25,6 +28,9 @@ from millrace.plans.listens import listen_log, valid_listens
 from millrace.session import materialize
 
 TRACKS_PER_PASS = 250_000
+#: Weights of a track's share of listeners that are tried, and one in how many listeners takes part.
+POPULARITY = (0.1, 3.0, 100.0)
+TRIAL_LISTENERS = 20
 _SCORES_AT_ONCE = 8_000_000
 
 
@@ -63,6 +69,24 @@ def _best_unplayed(listeners: DataFrame, first: int, factors: np.ndarray, k: int
     return listeners.select("user_no", "features", "played").mapInArrow(score, "user_no int, track_no int, score float")
 
 
+def _best_tracks(listeners: DataFrame, tracks: DataFrame, pairs: DataFrame, most: int, popularity: float, k: int) -> DataFrame:
+    """``user_no, track_no, score, rank``: the ``k`` best tracks that are not among each listener's ``pairs``."""
+    # The share of listeners is one more factor, which weighs the same for every listener.
+    weighted = listeners.withColumn("features", F.concat("features", F.array(F.lit(popularity).cast("float"))))
+    found = None
+    for first in range(1, most + 1, TRACKS_PER_PASS):
+        in_pass = F.col("track_no").between(first, first + TRACKS_PER_PASS - 1)
+        rows = tracks.where(in_pass).toArrow()
+        factors = np.array(rows["features"].to_pylist(), dtype=np.float32)
+        matrix = np.zeros((min(TRACKS_PER_PASS, most + 1 - first), factors.shape[1] if len(factors) else 1), dtype=np.float32)
+        matrix[rows["track_no"].to_numpy() - first] = factors
+        played = pairs.where(in_pass).groupBy("user_no").agg(F.collect_list("track_no").alias("played"))
+        best = _best_unplayed(weighted.join(played, "user_no", "left"), first, matrix, k)
+        found = best if found is None else found.union(best)
+    rank = F.row_number().over(Window.partitionBy("user_no").orderBy(F.desc("score"), "track_no"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
 def recommend_tracks(
     plays: DataFrame, k: int = 10, factors: int = 16, rounds: int = 8, alpha: float = 10.0, regularization: float = 0.1, seed: int = 7
 ) -> DataFrame:
@@ -76,31 +100,35 @@ def recommend_tracks(
     users, tracks = materialize(_numbered(plays, "user_id", "user_no")), materialize(_numbered(plays, "track_id", "track_no"))
     most = tracks.agg(F.max("track_no")).first()[0]
     if most is None:
-        return users.join(tracks, F.lit(False)).select(
-            "user_id", F.lit(0).alias("rank"), "track_id", F.lit(0.0).cast("float").alias("score")
-        )
+        return plays.select("user_id", F.lit(0).alias("rank"), "track_id", F.lit(0.0).cast("float").alias("score")).where(F.lit(False))
     pairs = materialize(
         plays.join(users, "user_id").join(tracks, "track_id").select("user_no", "track_no", F.log1p("plays").cast("float").alias("weight"))
     )
+    # One play of every twentieth listener who has several is kept for the trial.
+    drawn = F.max_by("track_no", F.xxhash64("user_no", "track_no")).alias("track_no")
+    trial = pairs.where(F.pmod(F.xxhash64("user_no"), F.lit(TRIAL_LISTENERS)) == 0).groupBy("user_no")
+    held = materialize(trial.agg(drawn, F.count(F.lit(1)).alias("n")).where("n > 1").select("user_no", "track_no"))
+    known = materialize(pairs.join(held, ["user_no", "track_no"], "left_anti"))
     model = ALS(
         rank=factors, maxIter=rounds, regParam=regularization, alpha=alpha, implicitPrefs=True, seed=seed,
         userCol="user_no", itemCol="track_no", ratingCol="weight",
-    ).fit(pairs)
+    ).fit(known)
     listeners = materialize(model.userFactors.withColumnRenamed("id", "user_no"))
-    suited = materialize(model.itemFactors)
+    share = known.groupBy("track_no").agg((F.count(F.lit(1)) / listeners.count()).cast("float").alias("share"))
+    suited = materialize(
+        model.itemFactors.withColumnRenamed("id", "track_no")
+        .join(share, "track_no")
+        .select("track_no", F.concat("features", F.array("share")).alias("features"))
+    )
 
-    found = None
-    for first in range(1, most + 1, TRACKS_PER_PASS):
-        in_pass = F.col("track_no").between(first, first + TRACKS_PER_PASS - 1)
-        rows = suited.withColumnRenamed("id", "track_no").where(in_pass).toArrow()
-        matrix = np.zeros((min(TRACKS_PER_PASS, most + 1 - first), factors), dtype=np.float32)
-        matrix[rows["track_no"].to_numpy() - first] = np.array(rows["features"].to_pylist(), dtype=np.float32)
-        played = pairs.where(in_pass).groupBy("user_no").agg(F.collect_list("track_no").alias("played"))
-        best = _best_unplayed(listeners.join(played, "user_no", "left"), first, matrix, k)
-        found = best if found is None else found.union(best)
-    rank = F.row_number().over(Window.partitionBy("user_no").orderBy(F.desc("score"), "track_no"))
-    ranked = found.withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.join(users, "user_no").join(tracks, "track_no").select("user_id", "rank", "track_id", "score")
+    asked = materialize(listeners.join(held, "user_no", "left_semi"))
+    of_asked = known.join(held, "user_no", "left_semi")
+    hits = {
+        popularity: _best_tracks(asked, suited, of_asked, most, popularity, k).join(held, ["user_no", "track_no"], "left_semi").count()
+        for popularity in POPULARITY
+    }
+    best = _best_tracks(listeners, suited, pairs, most, max(hits, key=hits.get), k)
+    return best.join(users, "user_no").join(tracks, "track_no").select("user_id", "rank", "track_id", "score")
 
 
 def track_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

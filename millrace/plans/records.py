@@ -21,6 +21,7 @@ from millrace.operators.lines import (
 )
 from millrace.operators.keyed import collect_sorted, count_by, top_keys, with_several, with_summary_row
 from millrace.operators.relational import join_lookup, union_tagged
+from millrace.operators.similar import near_equal_pairs
 from millrace.plans.sqlparts import control_trim_sql, line_split_sql
 from millrace.session import materialize, new_folder_path
 from millrace.sinks import bracket_list, write_key_value_text
@@ -186,6 +187,31 @@ FROM valid GROUP BY sequence HAVING count(DISTINCT user_id) >= 2
 """
 
 
+def near_equal_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of sequences that differ in a tenth of their characters at most, with the users of each.
+
+    Sequences are compared once each, however many users hold them.
+    """
+    holders = materialize(
+        sequence_records(spark, data_dir).groupBy("sequence").agg(F.count_distinct("user_id").alias("users"))
+    )
+    pairs = near_equal_pairs(holders, "sequence").withColumnsRenamed({"text_a": "sequence_a", "text_b": "sequence_b"})
+    for side in "ab":
+        pairs = pairs.join(holders.withColumnsRenamed({"sequence": f"sequence_{side}", "users": f"users_{side}"}), f"sequence_{side}")
+    return pairs.select("sequence_a", "sequence_b", "distance", "users_a", "users_b")
+
+
+NEAR_EQUAL_SEQUENCES_SQL = f"""
+WITH {SEQUENCES_CTE}, held AS (
+  SELECT sequence, count(DISTINCT user_id)::BIGINT AS users FROM valid GROUP BY sequence
+)
+SELECT a.sequence AS sequence_a, b.sequence AS sequence_b, levenshtein(a.sequence, b.sequence)::INT AS distance,
+       a.users AS users_a, b.users AS users_b
+FROM held a JOIN held b ON a.sequence < b.sequence
+WHERE levenshtein(a.sequence, b.sequence) <= greatest(length(a.sequence), length(b.sequence)) // 10
+"""
+
+
 def write_dna_groups(groups: DataFrame, path: str) -> None:
     """Save ``sequence<TAB>[u1, u2]`` lines in sequence order; refuses an existing path."""
     write_key_value_text(groups, ["sequence"], [bracket_list("users")], path)

@@ -18,9 +18,9 @@ def tastes():
     chance = random.Random(4)
     held, plays = {}, []
     for user in range(600):
-        own = [f"{user % 8}-{n}" for n in range(40)]
-        played = chance.sample(own, 12) + [f"hit-{n}" for n in range(15) if chance.random() < 0.5]
-        held[f"u{user}"] = played.pop(0)
+        own = [f"{user % 8}-{n}" for n in range(25)]
+        played = chance.sample(own, 12) + [f"hit-{n}" for n in range(15) if chance.random() < 0.2]
+        held[f"u{user}"] = played.pop(chance.randrange(len(played)))
         plays += [(f"u{user}", track, chance.choice([1, 1, 2, 30])) for track in played]
     plays += [("bot", track, 500) for track in {track for _, track, _ in plays}]
     return plays, held
@@ -44,7 +44,7 @@ def test_recommendations_beat_the_most_played_tracks(spark, monkeypatch, tastes,
     assert all(len(tracks) == len(set(tracks)) == 10 and not played[user] & set(tracks) for user, tracks in found.items())
     hits = sum(track in found[user] for user, track in held.items())
     popular = sum(track in [t for t in charts if t not in played[user]][:10] for user, track in held.items())
-    assert hits > 5 * popular and hits > 60
+    assert hits > 2 * popular and popular > 50
 
 
 def test_odd_plays(spark):

@@ -6,11 +6,11 @@ from __future__ import annotations
 
 import pytest
 
-from millrace.plans import corpus, expenses, hr, listens, records
+from millrace.plans import associations, corpus, expenses, hr, listens, phrases, records
 from tests.compare import assert_same_rows
 from tests.conftest import duck_views
 
-MODULES = [corpus, records, listens, expenses, hr]
+MODULES = [corpus, records, listens, expenses, hr, associations, phrases]
 
 # Jobs whose result may legitimately differ from the SQL on some inputs:
 # when an employee's latest versions tie and differ, either is correct.
