@@ -18,7 +18,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from millrace.llm.texts import small_or_shuffled
+from millrace.llm.texts import free_name, small_or_shuffled
 from millrace.session import materialize
 
 _BLOCKS = 8
@@ -87,7 +87,7 @@ def _matches(documents: DataFrame, items: DataFrame, words: int, similarity: flo
     )
     marks = small_or_shuffled(items.select("size", F.explode("ordered").alias("shingle")).distinct())
     index = small_or_shuffled(_item_index(items))
-    weights = small_or_shuffled(items.select("item_key", "item_id", _numbered("ordered").alias("item_weights")))
+    weights = small_or_shuffled(items.select("item_key", "item_id", _numbered("ordered").alias("item_weights")), 2 + F.size("item_weights"))
 
     row_key = F.xxhash64("doc_id", "text").alias("row_key")
     cut = documents.select(row_key, "doc_id", _word_hashes(F.col("text")).alias("hashes")).select(
@@ -101,7 +101,8 @@ def _matches(documents: DataFrame, items: DataFrame, words: int, similarity: flo
         cut.select("row_key", F.size("shingles").alias("length"), F.posexplode_outer("shingles").alias("at", "shingle"))
         .join(marks, "shingle")
         .groupBy("row_key")
-        .agg(F.collect_set(F.struct(F.least(F.col("at") + 1, last_start).alias("start"), "size")).alias("windows"))
+        .agg(F.collect_set(F.struct(F.least(F.col("at") + 1, last_start).alias("start"), "size")).alias("windows")),
+        1 + 2 * F.size("windows"),
     )
     prints = (
         documents.withColumn("row_key", row_key)
@@ -181,9 +182,10 @@ def benchmark_matches(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``documents`` without the rows that repeat a benchmark item; all columns kept."""
-    leaks = benchmark_matches(documents, benchmark, shingle_words, similarity).select(F.col("row_key").alias("_row_key"))
-    keyed = documents.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-    return keyed.join(small_or_shuffled(leaks.distinct()), "_row_key", "left_anti").drop("_row_key")
+    key = free_name(documents, "_row_key")
+    leaks = benchmark_matches(documents, benchmark, shingle_words, similarity).select(F.col("row_key").alias(key))
+    keyed = documents.withColumn(key, F.xxhash64("doc_id", "text"))
+    return keyed.join(small_or_shuffled(leaks.distinct()), key, "left_anti").select(*(f"`{name}`" for name in documents.columns))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

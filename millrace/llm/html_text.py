@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from millrace.llm.texts import per_text
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|[^<]+|<", re.S)
+#: In a tag, a quotation mark opens a value only after an equals sign.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"'=]|=\s*\"[^\"]*\"|=\s*'[^']*'|[=\"'])*+)>|[^<]+|<", re.S)
 #: Elements whose content is not markup.
 _RAW = re.compile(r"script|style|textarea|title|noscript|iframe|xmp", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())

@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from millrace.llm.texts import small_or_shuffled
+from millrace.llm.texts import free_name, small_or_shuffled
 from millrace.session import materialize
 
 MARGINS = ("source", "lang", "topic")
@@ -101,6 +101,7 @@ def mix(
 ) -> DataFrame:
     """``documents`` with ``topic``, ``tokens``, ``probability``, ``copies`` and ``sampled``.
 
+    Columns of these names are replaced, all others stay.
     The targets of source, lang and topic are their tempered token shares.
     The expected sample meets all of them and holds ``total_tokens``, by default
     as many as the documents. A document's expected count is its cell's fitted
@@ -120,16 +121,17 @@ def mix(
     fitted = rake(cells, targets)
     size = fitted.agg(F.sum("fitted")).first()[0] or 1.0
     count = F.col("fitted") / F.col("tokens") * ((size if total_tokens is None else total_tokens) / size)
-    counts = small_or_shuffled(fitted.where("tokens > 0").select(*(F.col(margin).alias(f"_{margin}") for margin in MARGINS), count.alias("_count")))
-    same_cell = reduce(Column.__and__, (F.col(margin).eqNullSafe(F.col(f"_{margin}")) for margin in MARGINS))
+    cell = free_name(documents, "_cell")
+    counts = small_or_shuffled(fitted.where("tokens > 0").select(F.struct(*MARGINS, count.alias("count")).alias(cell)), F.lit(16))
+    same_cell = reduce(Column.__and__, (F.col(margin).eqNullSafe(F.col(f"{cell}.{margin}")) for margin in MARGINS))
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    expected = F.when(F.col("tokens") > 0, F.col("_count")).otherwise(0.0)
+    expected = F.when(F.col("tokens") > 0, F.col(f"{cell}.count")).otherwise(0.0)
     return (
         weighed.join(counts, same_cell, "left")
         .withColumn("probability", F.least(expected, F.lit(1.0)))
         .withColumn("copies", (F.floor(expected) + (draw < expected - F.floor(expected)).cast("int")).cast("int"))
         .withColumn("sampled", F.col("copies") > 0)
-        .drop(*(f"_{margin}" for margin in MARGINS), "_count")
+        .drop(cell)
     )
 
 

@@ -29,7 +29,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from millrace.llm.texts import per_text
+from millrace.llm.texts import free_name, per_text
 from millrace.session import materialize
 
 _SEED = 42
@@ -247,8 +247,9 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits:
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
     firsts = rows.groupBy("fp").agg(F.min(order).alias("first")).join(_group_roots(rows, max_bits), "fp", "left")
     kept = firsts.groupBy(F.col("root").isNull(), F.coalesce("root", "fp")).agg(F.min("first").alias("first"))
-    keys = materialize(kept.select(F.col("first.row_key").alias("_row_key")))
-    return documents.withColumn("_row_key", row_key).join(keys, "_row_key").dropDuplicates(["_row_key"]).drop("_row_key")
+    key = free_name(documents, "_row_key")
+    keys = materialize(kept.select(F.col("first.row_key").alias(key)))
+    return documents.withColumn(key, row_key).join(keys, key).dropDuplicates([key]).select(*(f"`{name}`" for name in documents.columns))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,10 @@ LABELLED_LINES = (
     "write to [email jane.doe (at) example.org] for details",
     "mail [email sales [at] example.com] today",
     "contact [email kim(at)mail.example.net], please",
+    "ask [email anna-lena.berg-hansen (at) example.org] first",
+    "reach [email ann.brien ( at ) example.com] by noon",
+    "please write to [email max.berg (at) example.org] for more",
+    "[email ann-marie.holt [at] uni-north.example.com] answers mail",
     "card [card 4111.1111.1111.1111] was charged",
     "paid with [card 5500.0000.0000.0004] on Monday",
     "host [ip 192 . 168 . 0 . 12] is down",
@@ -109,8 +113,10 @@ LABELLED_LINES = (
 )
 
 _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\s]")
-_TRIGGER = re.compile(r"[0-9@]|[(\[]at[)\]]", re.I)
 _AT_SIGN = re.compile(r"@|[(\[]\s*at\s*[)\]]", re.I)
+_TRIGGER = re.compile(rf"[0-9]|{_AT_SIGN.pattern}", re.I)
+_SPELLED_ADDRESS = re.compile(rf"\w\s*(?:{_AT_SIGN.pattern})\s*[\w-]+\.\w", re.I)
+_SPACE = re.compile(r"\s")
 _REACH = 24
 
 
@@ -248,16 +254,24 @@ def viterbi(potentials: list[np.ndarray], moves: np.ndarray) -> list[np.ndarray]
 
 
 def _stretches(text: str) -> Iterator[list[re.Match]]:
-    """Tokens around digits and at signs; triggers near each other share a stretch."""
-    start = end = -1
+    """Tokens around digits and at signs; triggers near each other share a stretch.
+
+    A stretch reaches 24 characters beyond its triggers and on to the next white
+    space, so no word is cut.
+    """
+    start, end = 0, -1
     for trigger in _TRIGGER.finditer(text):
-        if start >= 0 and trigger.start() > end:
+        if end >= 0 and trigger.start() - _REACH > end:
             yield list(_TOKEN.finditer(text, start, end))
-            start = -1
-        if start < 0:
-            start = max(0, trigger.start() - _REACH)
-        end = min(len(text), trigger.end() + _REACH)
-    if start >= 0:
+            start, end = end, -1
+        if end < 0:
+            earliest, start = start, max(start, trigger.start() - _REACH)
+            while start > earliest and not text[start - 1].isspace():
+                start -= 1
+        if trigger.end() + _REACH > end:
+            space = _SPACE.search(text, trigger.end() + _REACH)
+            end = space.start() if space else len(text)
+    if end >= 0:
         yield list(_TOKEN.finditer(text, start, end))
 
 
@@ -289,10 +303,10 @@ def field_spans(texts: list[str], field: ShapeField, tokens_at_once: int = 200_0
 
 
 def _believable(kind: str, text: str) -> bool:
-    """The patterns' checks, with local phone numbers from 7 digits on."""
+    """The patterns' checks, with local phone numbers from 7 digits on and any form of at sign before a domain."""
     if kind == "phone":
         return 7 <= len(re.sub("[^0-9]", "", text)) <= 15
-    return _valid(kind, text) if kind != "email" else bool(_AT_SIGN.search(text))
+    return _valid(kind, text) if kind != "email" else bool(_SPELLED_ADDRESS.search(text))
 
 
 def personal_spans(texts: list[str], field: ShapeField) -> list[list[Span]]:

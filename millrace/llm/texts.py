@@ -12,14 +12,26 @@ from millrace.session import materialize
 
 SAMPLE_ROWS = 5000
 SAMPLE_CHARS = 100_000
-#: Up to this many rows of a few numbers each, a table is sent to every executor.
-SMALL_ROWS = 500_000
+#: A table of up to this many numbers (32 MB) is sent to every executor.
+SMALL_NUMBERS = 4_000_000
 
 
-def small_or_shuffled(table: DataFrame) -> DataFrame:
-    """``table``, marked for broadcast if its counted size is small; otherwise joins shuffle."""
+def small_or_shuffled(table: DataFrame, numbers: Column | None = None) -> DataFrame:
+    """``table``, marked for broadcast if its measured size is small; otherwise joins shuffle.
+
+    ``numbers`` tells how many numbers a row holds, if it has arrays.
+    """
     stored = materialize(table)
-    return F.broadcast(stored) if stored.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS else stored
+    size = stored.agg(F.sum(F.lit(len(table.columns)) if numbers is None else numbers)).first()[0] or 0
+    return F.broadcast(stored) if size <= SMALL_NUMBERS else stored
+
+
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``table`` has it, for a working column."""
+    taken = {column.lower() for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def per_text(make: Callable[[], Callable[[str], tuple]], schema: str) -> Callable[..., Column]:

@@ -14,7 +14,8 @@ def test_top_k_equals_a_full_comparison(spark):
     chance = np.random.default_rng(5)
     matrix = chance.integers(-40, 40, (300, 8))
     matrix[50:90] = matrix[0]
-    vectors = spark.createDataFrame([(n, row.tolist()) for n, row in enumerate(matrix)], "vec_id long, components array<long>")
+    rows = [(n + 1000, n, row.tolist()) for n, row in enumerate(matrix)]
+    vectors = spark.createDataFrame(rows, "row_key long, vec_id long, components array<long>")
     found: dict[int, list] = {}
     for row in top_k(vectors, vectors.where("vec_id % 20 = 0"), k=7, pivots=6).orderBy("query_id", "rank").collect():
         found.setdefault(row.query_id, []).append((row.vec_id, row.score))
@@ -41,7 +42,7 @@ def test_pivot_bounds_stop_the_search_early():
     pivots = choose_pivots(vectors, 12)
     table = _pivot_table(vectors, pivots)
     strongest = int((vectors**2).sum(axis=1).argmax())
-    ids, scores = best_of_pack(vectors[strongest], table[strongest], vectors.view(Counted), table, np.arange(2000), 5, strongest)
+    ids, scores = best_of_pack(vectors[strongest], table[strongest], vectors.view(Counted), table, np.arange(2000), 5, np.arange(2000) == strongest)
     everything = vectors @ vectors[strongest]
     everything[strongest] = -np.inf
     assert scores.tolist() == sorted(everything, reverse=True)[:5]
@@ -55,7 +56,15 @@ def test_vectors_without_whole_values_take_no_part(spark):
     ]
     embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     whole = whole_components(embeddings)
-    assert sorted((row.vec_id, row.components) for row in whole.collect()) == [(0, [512, -1]), (1, [1024, 1024]), (6, [])]
+    assert sorted((row.vec_id, row.components) for row in whole.collect()) == [(0, [512, -1]), (1, [1024, 1024]), (1, [1024, 1024]), (6, [])]
     found = top_k(whole, whole.where("vec_id = 0")).collect()
-    assert [tuple(row) for row in found] == [(0, 1, 1, 512 * 1024 - 1024)]
+    assert [tuple(row) for row in found] == [(0, rank, 1, 512 * 1024 - 1024) for rank in (1, 2)]
     assert top_k(whole.where("false"), whole.where("false")).count() == 0
+
+
+def test_every_vector_of_a_repeated_id_counts(spark):
+    rows = [(0, [1.0, 1.0]), (7, [2.0, 2.0]), (7, [5.0, 5.0]), (9, [3.0, 3.0])]
+    whole = whole_components(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), scale=1)
+    assert [tuple(row)[1:] for row in top_k(whole, whole.where("vec_id = 0"), k=2).orderBy("rank").collect()] == [(1, 7, 10), (2, 9, 6)]
+    twice = top_k(whole, whole.where("vec_id = 7"), k=1).orderBy("score").collect()
+    assert [tuple(row) for row in twice] == [(7, 1, 7, 20), (7, 1, 9, 30)]

@@ -50,6 +50,11 @@ def test_names_that_only_hold_a_listed_word_are_kept():
     assert main_text(page, learn_weights()) == "First part.\n\nEarlier studies.\n\nIt rose."
 
 
+def test_quotation_marks_in_tags():
+    for tag in ("<p title=it's>", "<p class=a data-x='1 > 2' title=\"it's > that\">", "<p title=\"never closed>", "<p '>"):
+        assert main_text(f"<article>{tag}One &gt; two</p><p>It's three</p></article>", learn_weights()) == "One > two\n\nIt's three"
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(-5, 5), max_size=12))
 def test_the_best_region_has_the_highest_sum(scores):

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 
 from millrace.llm.personal_data import (
+    field_spans,
     mask_personal_data,
     passes_luhn,
     pattern_spans,
@@ -84,3 +85,22 @@ def test_odd_rows_and_masking(spark, field):
     assert masked.columns == documents.columns
     texts = {row.doc_id: row.text for row in masked.collect()}
     assert texts[1] is None and texts[3] == "mail [EMAIL] now" and texts[4].endswith("x [IP]") and texts[5] == "7" * 50_000
+
+
+def test_long_addresses_are_found_whole(field):
+    """Made-up addresses whose parts reach far beyond the at sign."""
+    for address in (
+        "maximilian.mustermann-schmidt (at) example.org", "jane.doe ( at ) example.org",
+        "annabella-victoria.featherstonehaugh [at] department-of-history.example.com",
+    ):
+        text = f"Please write to {address} for details."
+        (span,) = field_spans([text], field)[0]
+        assert text[span[0] : span[1]] == address and span[2] == "email"
+
+
+def test_at_in_brackets_alone_is_no_address(field):
+    assert field_spans(["we stood (at) home all day", "meet (at noon) today, 2 o'clock"], field) == [[], []]
+
+
+def test_a_long_run_without_spaces_is_read_once(field):
+    assert field_spans(["1a" * 20_000], field) == [[]]
