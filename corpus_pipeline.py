@@ -15,14 +15,16 @@ from millrace.llm.decontamination import drop_contaminated
 from millrace.llm.mixing import mix
 from millrace.llm.near_duplicates import drop_near_duplicates
 from millrace.llm.personal_data import mask_personal_data
+from millrace.llm.texts import free_name
 from millrace.llm.toxicity import learn_from_tables, with_toxicity
 from millrace.session import new_folder_path
 
 
 def reject_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose toxicity is 0.5 or more."""
-    scored = with_toxicity(documents, learn_from_tables(spark, data_dir), column="_toxicity")
-    return scored.where(F.col("_toxicity") < 0.5).drop("_toxicity")
+    toxicity = free_name(documents, "_toxicity")
+    scored = with_toxicity(documents, learn_from_tables(spark, data_dir), column=toxicity)
+    return scored.where(F.col(toxicity) < 0.5).drop(toxicity)
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
