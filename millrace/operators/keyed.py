@@ -5,20 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions import control_trim
-
 
 def count_by(df: DataFrame, keys: list[str], out: str = "n") -> DataFrame:
     """Rows per key (null keys form one group): ``keys..., n``."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
 
 
-def count_by_trimmed(df: DataFrame, key: str, out: str = "n") -> DataFrame:
-    """Rows per ``key`` after stripping every leading and trailing character up
-    to U+0020 (spaces, tabs, line ends), so `` Queen`` and ``Queen\t`` are one."""
-    return count_by(df.select(control_trim(key).alias(key)), [key], out)
-
-
 def count_distinct(df: DataFrame, col: str, out: str = "n") -> DataFrame:
     """One row: the exact number of distinct non-null ``col`` values (0 when none).
 
@@ -28,12 +20,6 @@ def count_distinct(df: DataFrame, col: str, out: str = "n") -> DataFrame:
     return df.agg(F.count_distinct(col).cast("bigint").alias(out))
 
 
-def sort_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows in ascending key order (text by bytes), range-partitioned so the
-    sort is spread over many tasks."""
-    return df.orderBy(*keys)
-
-
 def sum_by(df: DataFrame, keys: list[str], value: str, out: str = "total") -> DataFrame:
     """Exact 64-bit sum of ``value`` per key: ``keys..., total``."""
     return df.groupBy(*keys).agg(F.sum(F.col(value).cast("bigint")).alias(out))
@@ -92,11 +78,6 @@ def with_several(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.join(bounds.where(F.col("_low") != F.col("_high")).select(key), key, "left_semi")
 
 
-def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row per distinct value of ``cols``."""
-    return df.select(*cols).distinct()
-
-
 def sorted_roster(df: DataFrame, col: str, out: str, size_out: str = "n") -> DataFrame:
     """One row holding every distinct ``col`` value sorted, and their number.
 

@@ -25,7 +25,7 @@ from millrace.operators.tokens import (
 )
 from millrace.session import materialize, new_folder_path
 from millrace.sinks import write_formatted_lines, write_key_value_text
-from millrace.sources import read_table
+from millrace.sources import read_lines, read_table
 
 CORPUS = "corpus_lines"
 DEFAULT_NEEDLE = "ven"
@@ -61,6 +61,11 @@ SELECT word, count(*)::BIGINT AS n FROM words GROUP BY word
 """
 
 
+def word_count_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """The word count of a folder of plain text files."""
+    return count_words(comma_free_tokens(read_lines(spark, path)))
+
+
 def word_count_keep_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count that also counts the empty word: the empty pieces between
     spaces, and a line that is empty after comma deletion."""
@@ -305,6 +310,18 @@ def write_space_token_counts(counts: DataFrame, path: str) -> None:
     write_formatted_lines(counts, "(%s,%d)", ["word", "n"], path)
 
 
+def space_token_count_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the space-only word count as ``(word,n)`` lines to a new folder and read the lines back."""
+    path = new_folder_path(spark, "space-token-counts")
+    write_space_token_counts(space_token_count(spark, data_dir), path)
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("text_line"))
+
+
+SPACE_TOKEN_COUNT_TEXT_SQL = f"""
+SELECT '(' || word || ',' || n::VARCHAR || ')' AS text_line FROM ({SPACE_TOKEN_COUNT_SQL})
+"""
+
+
 def matching_lines(spark: SparkSession, data_dir: str, needle: str = DEFAULT_NEEDLE) -> DataFrame:
     """Lines holding ``needle`` as a literal, case-sensitive substring."""
     return filter_contains(corpus(spark, data_dir), needle).select("file_name", "line_no", "line")

@@ -34,7 +34,7 @@ from millrace.plans.hr import (
 from millrace.plans.sqlparts import line_split_sql
 from millrace.session import materialize
 from millrace.sinks import write_key_value_text
-from millrace.sources import read_table
+from millrace.sources import read_delimited, read_table
 
 EXPENSE_LINES = "expense_lines"
 HEADER_FIELD = "empId"
@@ -163,6 +163,12 @@ def employee_expense_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select(F.col("emp_id").cast("bigint").alias("emp_id"), "total")
 
 
+def employee_expense_total_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`employee_expense_total` over a folder of text files. A header has no id, so it is no record."""
+    totals = sum_by(read_delimited(spark, path, ",", EXPENSE_FIELDS), ["emp_id"], "expenses")
+    return totals.select(F.col("emp_id").cast("bigint").alias("emp_id"), "total")
+
+
 EMPLOYEE_EXPENSE_TOTAL_SQL = f"""
 WITH {EXPENSE_FIELDS_CTE}
 SELECT emp_id::BIGINT AS emp_id, sum(expenses)::BIGINT AS total FROM valid GROUP BY emp_id

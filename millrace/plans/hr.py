@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from millrace.operators.constraints import foreign_key_violations, primary_key_v
 from millrace.operators.hierarchy import ancestor_chains, root_levels, totals_below
 from millrace.operators.keyed import count_by, latest_versions
 from millrace.operators.periods import overlapping_periods
-from millrace.operators.relational import define_view, snowflake_details
+from millrace.operators.relational import define_view, snowflake_details, union_all
 from millrace.session import materialize, new_folder_path, shared_folder
 from millrace.sinks import load_typed_table, merge_latest, read_keyed_table
 from millrace.sources import read_table
@@ -237,17 +236,22 @@ def _new_database(spark: SparkSession) -> str:
     return name
 
 
-def _loaded(rows: DataFrame, name: str) -> DataFrame:
-    """Create table ``name`` with the columns of ``rows`` in a new database,
-    append them and read the table back."""
-    stored = f"{_new_database(rows.sparkSession)}.{name}"
+def _loaded(rows: DataFrame, name: str, stored: str | None) -> DataFrame:
+    """Append ``rows`` to the table ``stored``, created with their columns if need be, and read it back.
+
+    By default that is table ``name`` of a new database.
+    """
+    stored = stored or f"{_new_database(rows.sparkSession)}.{name}"
     load_typed_table(rows, stored, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema))
     return rows.sparkSession.table(stored)
 
 
-def hr_load_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employees extract in a typed table, repeats kept and dates converted."""
-    return _loaded(typed_employees(table(spark, data_dir, "employees")), "employees")
+def hr_load_employees(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    """The employees extract in a typed table, repeats kept and dates converted.
+
+    Name the table ``stored`` to append to it; by default a new one is created.
+    """
+    return _loaded(typed_employees(table(spark, data_dir, "employees")), "employees", stored)
 
 
 def unconverted_hire_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,9 +297,9 @@ def job_history_date_rejects(history: DataFrame) -> DataFrame:
     return history.where(bad_start | bad_end)
 
 
-def hr_load_job_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job history in a typed table, start and end dates converted from text."""
-    return _loaded(typed_job_history(table(spark, data_dir, "job_history")), "job_history")
+def hr_load_job_history(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    """The job history in a typed table, start and end dates converted from text; ``stored`` as for employees."""
+    return _loaded(typed_job_history(table(spark, data_dir, "job_history")), "job_history", stored)
 
 
 HR_LOAD_JOB_HISTORY_SQL = f"""
@@ -391,7 +395,7 @@ def declared_width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [
         width_violations(table(spark, data_dir, t), t, widths) for t, widths in _widths_by_table().items()
     ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return union_all(*parts)
 
 
 DECLARED_WIDTH_VIOLATIONS_SQL = "\nUNION ALL\n".join(
@@ -433,7 +437,7 @@ def hr_primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [
         primary_key_violations(table(spark, data_dir, t, keys), keys, name) for name, t, keys in PRIMARY_KEYS
     ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return union_all(*parts)
 
 
 def _pk_sql(name: str, t: str, keys: list[str]) -> str:
@@ -457,7 +461,7 @@ def hr_foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name, child, ccol, parent, pcol in FOREIGN_KEYS
     ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return union_all(*parts)
 
 
 def _fk_sql(name: str, child: str, ccol: str, parent: str, pcol: str) -> str:
@@ -730,4 +734,4 @@ def typed_hr_tables(spark: SparkSession, data_dir: str, database: str | None = N
         reports.append(
             loaded.select(F.lit(name).alias("table_name"), "loaded", set_aside.scalar().alias("set_aside"))
         )
-    return reduce(lambda a, b: a.unionByName(b), reports)
+    return union_all(*reports)

@@ -368,6 +368,11 @@ def deduplicated_listen_log(log: DataFrame) -> DataFrame:
     return first.select("file_name", "line_no", "_first.landed_at", "_first.line")
 
 
+def deduplicated_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid listens with every line once, however often its file was delivered."""
+    return valid_listens(deduplicated_listen_log(listen_log(spark, data_dir)))
+
+
 # --------------------------------------------------------- partitioned write
 
 

@@ -25,7 +25,7 @@ from millrace.operators.similar import near_equal_pairs
 from millrace.plans.sqlparts import control_trim_sql, line_split_sql
 from millrace.session import materialize, new_folder_path
 from millrace.sinks import bracket_list, write_key_value_text
-from millrace.sources import read_table
+from millrace.sources import read_multi, read_table
 
 RECORDS = "record_lines"
 
@@ -347,18 +347,20 @@ FROM kept
 # ------------------------------------------------------ staff and departments
 
 
+STAFF_FIELDS = [("emp_id", "string"), ("emp_name", "string"), ("dept_id", "string")]
+DEPT_FIELDS = [("dept_id", "string"), ("dept_name", "string")]
+
+
 def staff_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """``empId|empName|deptId`` lines with exactly three fields."""
-    fields = [("emp_id", "string"), ("emp_name", "string"), ("dept_id", "string")]
     lines = record_files(spark, data_dir, "staff")
-    return parse_delimited(lines, "|", fields, keep=["file_name", "line_no"], exact=True)
+    return parse_delimited(lines, "|", STAFF_FIELDS, keep=["file_name", "line_no"], exact=True)
 
 
 def dept_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """``deptId|deptName`` lines with exactly two fields."""
-    fields = [("dept_id", "string"), ("dept_name", "string")]
     lines = record_files(spark, data_dir, "depts")
-    return parse_delimited(lines, "|", fields, keep=["file_name", "line_no"], exact=True)
+    return parse_delimited(lines, "|", DEPT_FIELDS, keep=["file_name", "line_no"], exact=True)
 
 
 def staff_department_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,6 +376,12 @@ def staff_department_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_lookup(staff, depts, "dept_id").select("emp_id", "emp_name", "dept_name")
 
 
+def staff_departments_of_files(spark: SparkSession, staff: str, depts: str) -> DataFrame:
+    """:func:`staff_department_join` over two folders of text files."""
+    read = read_multi(spark, {"staff": (staff, "|", STAFF_FIELDS), "depts": (depts, "|", DEPT_FIELDS)}, exact=True)
+    return join_lookup(read["staff"], read["depts"].drop("file_name"), "dept_id").select("emp_id", "emp_name", "dept_name")
+
+
 STAFF_CTE = f"""
 staff AS (
   SELECT file_name, line_no, {line_split_sql('line', '|')} AS f FROM record_lines WHERE folder = 'staff'

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 import tempfile
@@ -9,7 +10,7 @@ import tempfile
 import pytest
 
 from millrace import cli
-from tests.tables import TEXT_SCHEMA, lines_of, write_tables
+from tests.tables import LISTEN_SCHEMA, RECORD_SCHEMA, TEXT_SCHEMA, lines_of, records_of, write_tables
 
 
 def _text_lines(path):
@@ -76,12 +77,32 @@ def test_listens_are_written_by_day(spark, small_dir):
     assert spark.read.parquet(out).count() == cli.JOBS["parse_listens"](spark, small_dir).count()
 
 
+#: Job, its input lines, and the exact lines it must write.
+WRITTEN = {
+    "word_count": ("text", ["b a, a", "B"], ["B\t1", "a\t2", "b\t1"]),
+    "word_count_by_file": ("text", ["b a. a"], ["a\tf.txt\t2", "b\tf.txt\t1"]),
+    "space_token_count": ("text", ["b, a", "a"], ["(a,2)", "(b,,1)"]),
+    "occupation_count": ("occupations", ["Ada,Pilot", "Bo,Cook", "Cy,Cook", "Di"], ["Cook\t2", "Pilot\t1"]),
+    "dna_groups": ("sequences", ["u2 ACG", "u1 ACG", "u3 A"], ["A\t[u3]", "ACG\t[u1, u2]"]),
+    "staff_department_join": ("staff", ["7|Ann_Lee|d1", "8|Bo|d9"], ["7,Ann_Lee\tSales"]),
+    "unique_listener_count": ("listens", ["UserId|TrackId|Shared|Radio|Skip", "9|1|0|1|0", "9|2|0|1|0", "8|2|0|0|0\r"], ["2"]),
+    "employee_expense_total": ("ledger", ["empId,dept,category,expenses", "10,IT,food,5", "007,IT,food,3", "7,HR,car,4"], ["7\t7", "10\t5"]),
+}
+
+
 @pytest.mark.parametrize("name", sorted(n for n in cli.WRITERS if n != "parse_listens"))
-def test_every_text_job_writes_lines(spark, small_dir, name):
-    out = tempfile.mkdtemp(prefix="cli-") + "/out"
-    cli.run_job(spark, name, small_dir, out)
-    lines = _text_lines(out)
-    assert lines and all(line for line in lines)
+def test_every_text_job_writes_exactly_these_lines(spark, name):
+    kind, lines, wanted = WRITTEN[name]
+    landed = datetime.datetime(2026, 1, 2)
+    folder = write_tables(spark, {
+        "corpus_lines": (lines_of({"f.txt": lines}), TEXT_SCHEMA),
+        "expense_lines": (lines_of({"expenses/2026-01/f.csv": lines}), TEXT_SCHEMA),
+        "record_lines": (records_of(kind, lines) + records_of("depts", ["d1|Sales", "d2|IT"]), RECORD_SCHEMA),
+        "listen_log": ([("listens/2026-01-01/f.log", n, landed, line) for n, line in enumerate(lines)], LISTEN_SCHEMA),
+    })
+    cli.run_job(spark, name, folder, f"{folder}/out")
+    written = _text_lines(f"{folder}/out")
+    assert (sorted(written) if name == "space_token_count" else written) == wanted
 
 
 @pytest.mark.parametrize("name", sorted(cli.REJECTS))

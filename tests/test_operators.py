@@ -9,7 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators.keyed import count_by_trimmed, count_distinct, sort_by_key
+from millrace.operators.keyed import count_distinct
 from millrace.operators.lines import (
     count_list_items,
     drop_header_rows,
@@ -85,13 +85,10 @@ def test_select_fields_reorders_and_renames(spark):
     assert out.columns == ["job", "who"] and out.collect()[0] == ("Pilot", "Ada")
 
 
-def test_keyed_helpers(spark):
+def test_distinct_values_are_counted(spark):
     df = spark.createDataFrame([(" Queen",), ("Queen\t",), ("queen",), (None,), ("\tQueen \r",)], "artist string")
-    assert {r[0]: r[1] for r in count_by_trimmed(df, "artist").collect()} == {"Queen": 3, "queen": 1, None: 1}
     assert count_distinct(df, "artist").collect()[0][0] == 4
     assert count_distinct(df.where("false"), "artist").collect()[0][0] == 0
-    words = spark.createDataFrame([("b",), ("B",), ("é",), ("a",)], "w string").repartition(3)
-    assert [r.w for r in sort_by_key(words, ["w"]).collect()] == ["B", "a", "b", "é"]
 
 
 def test_snowflake_details_drops_null_and_unmatched_keys(spark):
@@ -160,8 +157,7 @@ def test_join_lookup_drop_keep_fail(spark):
     assert join_lookup(staff.where("emp < 3"), depts, "dept", on_missing="fail").count() == 2
 
 
-def test_unions_and_distinct_values(spark):
-    from millrace.operators.keyed import distinct_values
+def test_unions(spark):
     from millrace.operators.relational import union_all, union_tagged
     from millrace.sources import int_range
 
@@ -169,7 +165,6 @@ def test_unions_and_distinct_values(spark):
     both = union_all(low, high)
     assert both.agg(F.count("id"), F.sum("id")).collect()[0] == (1_000_000, 500_000_500_000)
     pairs = spark.createDataFrame([("a", 1), ("a", 1), ("b", None)], "k string, v int")
-    assert rows(distinct_values(pairs, ["k"])) == [("a",), ("b",)]
     tagged = union_tagged({"x": pairs.select("k"), "y": pairs.select("v")})
     assert tagged.columns == ["tag", "k", "v"] and tagged.where("tag = 'y'").count() == 3
 
