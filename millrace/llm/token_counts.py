@@ -33,21 +33,34 @@ class UnigramVocabulary:
 
     ``byte_fallback`` counts a character without a piece as its UTF-8 bytes;
     otherwise a run of such characters counts as one unknown piece.
-    ``mark_start`` puts a word mark before the text.
+    ``model`` is a serialized sentencepiece model, whose own rules then prepare
+    texts: its character table, what becomes of extra white space, and where word
+    marks stand. Without one, spaces become word marks, and ``mark_start`` puts one
+    before the text.
     """
 
     scores: dict[str, float]
     byte_fallback: bool = True
     mark_start: bool = True
+    model: bytes = b""
+
+    def preparer(self) -> Callable[[str], str]:
+        """A function from a text to the marked text that pieces are cut from."""
+        if self.model:
+            return sentencepiece.SentencePieceProcessor(model_proto=self.model).normalize
+        start = _MARK if self.mark_start else ""
+        return lambda text: start + text.replace(" ", _MARK)
 
 
 def read_vocabulary(model_file: str) -> UnigramVocabulary:
-    """Pieces and scores of a sentencepiece model file; special and byte pieces are left out."""
+    """Pieces, scores and text rules of a sentencepiece model file; special and byte pieces are left out."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ids = range(model.get_piece_size())
     special = {n for n in ids if model.is_control(n) or model.is_unknown(n) or model.is_unused(n) or model.is_byte(n)}
     return UnigramVocabulary(
-        {model.id_to_piece(n): model.get_score(n) for n in ids if n not in special}, any(model.is_byte(n) for n in ids)
+        {model.id_to_piece(n): model.get_score(n) for n in ids if n not in special},
+        any(model.is_byte(n) for n in ids),
+        model=model.serialized_model_proto(),
     )
 
 
@@ -68,6 +81,7 @@ def piece_counter(vocabulary: UnigramVocabulary) -> Callable[[str], int]:
     marks_inside = any(_MARK in piece.lstrip(_MARK) for piece in vocabulary.scores)
     words = re.compile(r".+" if marks_inside else rf"{_MARK}*[^{_MARK}]+|{_MARK}+", re.S)
     known: dict[str, int] = {}
+    prepare = vocabulary.preparer()
 
     def segment(word: str) -> int:
         size = len(word)
@@ -97,7 +111,7 @@ def piece_counter(vocabulary: UnigramVocabulary) -> Callable[[str], int]:
         if not text:
             return 0
         total = 0
-        for word in words.findall((_MARK if vocabulary.mark_start else "") + text.replace(" ", _MARK)):
+        for word in words.findall(prepare(text)):
             pieces = known.get(word)
             if pieces is None:
                 if len(known) >= _MEMO_WORDS:

@@ -6,6 +6,7 @@ import os
 import random
 
 from hypothesis import given, settings, strategies as st
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
@@ -62,3 +63,21 @@ def test_counts_equal_those_of_a_unigram_tokenizer():
     for _ in range(300):
         text = "".join(chance.choice(letters) for _ in range(chance.randrange(1, 30))).replace("▁", " ")
         assert count(text) == len(tokenizer.encode("▁" + text.replace(" ", "▁"), add_special_tokens=False).ids), text
+
+
+def test_whole_documents_count_as_the_tokenizer_counts_them(tmp_path, spark, small_dir):
+    """The model is made up: a public vocabulary as unigrams with random scores, which also joins white space."""
+    model = sentencepiece_model_pb2.ModelProto()
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model.ParseFromString(file.read())
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    model.normalizer_spec.remove_extra_whitespaces = True
+    chance = random.Random(1)
+    for piece in model.pieces:
+        if piece.type == piece.NORMAL:
+            piece.score = -chance.uniform(5, 9) - len(piece.piece) / 10
+    path = tmp_path / "unigram.model"
+    path.write_bytes(model.SerializeToString())
+    texts = [row.text for row in spark.read.parquet(f"{small_dir}/documents.parquet").where("text IS NOT NULL").collect()]
+    count, tokenizer = piece_counter(read_vocabulary(str(path))), SentencePieceProcessor(model_file=str(path))
+    assert [count(text) for text in texts] == [len(ids) for ids in tokenizer.encode(texts)]
