@@ -10,7 +10,9 @@ starts a chain along the ring whose first ``n`` segments differ in at most
 ``n - 1`` bits together, for every ``n``. So its first segment is equal and the
 second differs in one bit at most, which leaves one half of it equal: both make
 an equi-join key of about 20 bits. The longer chains are budgets that a
-candidate must keep before the full distance is taken.
+candidate must keep before the full distance is taken. For tables of many millions
+of different fingerprints the ring has more segments, several of which must be
+equal, so keys grow with the table and stay rare.
 
 Where very many fingerprints share a key, comparing them pairwise would grow
 with the square of their number. Those are linked through midpoints instead:
@@ -82,12 +84,17 @@ def _bits(low: int, width: int) -> int:
     return ((1 << width) - 1) << low
 
 
-def _keys(max_bits: int) -> list[tuple[int, list[tuple[int, int]]]]:
+def _keys(max_bits: int, more: int = 0) -> list[tuple[int, list[tuple[int, int]]]]:
     """Every join key: the mask of bits that must be equal, and its chains' budgets.
 
-    A budget is (mask of the chain's bits, most differing bits among them).
+    A budget is (mask of the chain's bits, most differing bits among them). With ``more``
+    segments than ``max_bits + 1``, one more segment is sure to be equal for each, so every
+    choice of so many segments makes a key: more of them, and longer ones.
     """
-    segments = _segments(max_bits + 1)
+    segments = _segments(max_bits + 1 + more)
+    if more:
+        whole = [((1 << 64) - 1, max_bits)]
+        return [(sum(_bits(*segment) for segment in equal), whole) for equal in combinations(segments, more + 1)]
     keys = []
     for first, (low, width) in enumerate(segments):
         ring = segments[first:] + segments[:first]
@@ -101,7 +108,27 @@ def _keys(max_bits: int) -> list[tuple[int, list[tuple[int, int]]]]:
     return keys
 
 
-def _links_by_key(keyed: DataFrame, max_bits: int) -> DataFrame:
+def _more_segments(fingerprints: int, max_bits: int) -> int:
+    """How many more segments than needed, so that few of so many fingerprints share a key by chance."""
+    for more in (0, 2, 3, 4):
+        shortest = min(mask.bit_count() for mask, _ in _keys(max_bits, more))
+        if fingerprints >> shortest < CROWDED // 10:
+            break
+    return more
+
+
+def _in_ring(difference: Column, max_bits: int, segments: int) -> Column:
+    """Whether some chain of segments keeps within its proportional share of ``max_bits`` at every length."""
+    cut = _segments(segments)
+    starts = []
+    for first in range(segments):
+        ring = cut[first:] + cut[:first]
+        chains = [(sum(_bits(*segment) for segment in ring[:length]), length * max_bits // segments) for length in range(1, segments)]
+        starts.append(reduce(Column.__and__, (F.bit_count(difference.bitwiseAND(F.lit(_signed(mask)))) <= most for mask, most in chains)))
+    return reduce(Column.__or__, starts)
+
+
+def _links_by_key(keyed: DataFrame, max_bits: int, more: int) -> DataFrame:
     """Pairs within the distance that share a key, each from the first key that proves it."""
     difference = F.col("l.fp").bitwiseXOR(F.col("r.fp"))
 
@@ -109,18 +136,15 @@ def _links_by_key(keyed: DataFrame, max_bits: int) -> DataFrame:
         return F.bit_count(difference.bitwiseAND(F.lit(_signed(mask))))
 
     proofs = []
-    for n, (equal, budgets) in enumerate(_keys(max_bits)):
+    for n, (equal, budgets) in enumerate(_keys(max_bits, more)):
         kept = [differing(equal) == 0, *(differing(chain) <= most for chain, most in budgets)]
         proofs.append(F.when(reduce(Column.__and__, kept), n))
+    same_key = (F.col("l.n") == F.col("r.n")) & (F.col("l.value") == F.col("r.value")) & (F.col("l.fp") > F.col("r.fp"))
+    if more:
+        same_key = same_key & _in_ring(difference, max_bits, max_bits + 1 + more)
     return (
         keyed.alias("l")
-        .join(
-            keyed.alias("r"),
-            (F.col("l.n") == F.col("r.n"))
-            & (F.col("l.value") == F.col("r.value"))
-            & (F.col("l.fp") > F.col("r.fp"))
-            & (F.coalesce(*proofs) == F.col("l.n")),
-        )
+        .join(keyed.alias("r"), same_key & (F.coalesce(*proofs) == F.col("l.n")))
         .select(F.col("l.fp").alias("a"), F.col("r.fp").alias("b"))
     )
 
@@ -150,13 +174,15 @@ def _links_by_midpoint(crowd: DataFrame, max_bits: int) -> DataFrame:
     )
 
 
-def fingerprint_links(fingerprints: DataFrame, max_bits: int, crowded: int = CROWDED) -> DataFrame:
+def fingerprint_links(fingerprints: DataFrame, max_bits: int, crowded: int = CROWDED, more: int | None = None) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``max_bits`` of each other.
 
     ``fingerprints`` holds distinct values in column ``fp``. Two values within
-    the distance are linked directly or through others within the distance.
+    the distance are linked directly or through others within the distance. ``more``
+    segments make longer keys; by default their number follows the number of fingerprints.
     """
-    masks = [equal for equal, _ in _keys(max_bits)]
+    more = _more_segments(fingerprints.count(), max_bits) if more is None else more
+    masks = [equal for equal, _ in _keys(max_bits, more)]
     keys = F.array(
         *(
             F.struct(F.lit(n).alias("n"), F.col("fp").bitwiseAND(F.lit(_signed(mask))).alias("value"))
@@ -168,10 +194,10 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int, crowded: int = CRO
         keyed.groupBy("n", "value").agg(F.count("*").alias("members")).where(F.col("members") > crowded)
     )
     if crowds.isEmpty():
-        return _links_by_key(keyed, max_bits)
+        return _links_by_key(keyed, max_bits, more)
     crowd = keyed.join(crowds, ["n", "value"], "left_semi").select("fp").distinct()
     calm = keyed.join(crowds, ["n", "value"], "left_anti")
-    return _links_by_key(calm, max_bits).union(_links_by_midpoint(crowd, max_bits))
+    return _links_by_key(calm, max_bits, more).union(_links_by_midpoint(crowd, max_bits))
 
 
 def connected(links: DataFrame) -> DataFrame:

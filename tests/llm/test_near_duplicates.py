@@ -8,6 +8,8 @@ import re
 import xxhash
 
 from millrace.llm.near_duplicates import (
+    _keys,
+    _more_segments,
     connected,
     drop_near_duplicates,
     fingerprint_links,
@@ -58,11 +60,19 @@ def test_links_connect_all_fingerprints_within_the_distance(spark):
     table = spark.createDataFrame([(value,) for value in signed], "fp long")
     expected = _groups(signed, 4)
     # The second run treats every shared key as crowded and links through midpoints.
-    for crowded in (1000, 3):
-        roots = {row.node: row.root for row in connected(fingerprint_links(table, 4, crowded)).collect()}
+    # The others cut the ring into more segments, as for larger tables.
+    for crowded, more in ((1000, None), (3, None), (1000, 2), (1000, 4), (3, 3)):
+        roots = {row.node: row.root for row in connected(fingerprint_links(table, 4, crowded, more)).collect()}
         assert {value: roots.get(value, value) for value in signed} == expected
 
 
+def test_keys_grow_with_the_number_of_fingerprints():
+    sizes = [_more_segments(count, 4) for count in (10, 10**7, 10**9, 10**11)]
+    assert sizes == sorted(sizes) and sizes[0] == 0 and sizes[-1] > 0
+    for count, more in zip((10**7, 10**9, 10**11), sizes[1:]):
+        assert all(count / 2 ** mask.bit_count() < 1000 for mask, _ in _keys(4, more))
+
+
 def test_chains_of_links_form_one_component(spark):
     links = [(n, n + 1) for n in range(0, 30)] + [(100, 101), (101, 102), (5, 5)]
     roots = {row.node: row.root for row in connected(spark.createDataFrame(links, "a long, b long")).collect()}
