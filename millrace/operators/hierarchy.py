@@ -74,19 +74,43 @@ def root_levels(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     return state.select(F.col("id").alias(node), "level", "top", F.coalesce("status", F.lit("cycle")).alias("status"))
 
 
+def _rings(rows: DataFrame) -> DataFrame:
+    """``id, ring, member`` of nodes that all lead into a ring: its smallest id, and whether they are part of it.
+
+    Pointers double their reach and carry the smallest id passed. Once they reach as far as
+    there are nodes, each one points into its ring, and every member is pointed at.
+    """
+    count = rows.count()
+    state, reach = rows.select("id", F.col("up").alias("ahead"), F.col("id").alias("least")), 1
+    while reach < count:
+        step = state.select(F.col("id").alias("ahead"), F.col("ahead").alias("_ahead"), F.col("least").alias("_least"))
+        state = materialize(
+            state.join(step, "ahead").select("id", F.col("_ahead").alias("ahead"), F.least("least", "_least").alias("least"))
+        )
+        reach *= 2
+    ring = state.select(F.col("id").alias("ahead"), F.col("least").alias("ring"))
+    members = state.select(F.col("ahead").alias("id")).distinct().withColumn("member", F.lit(True))
+    return state.join(ring, "ahead").join(members, "id", "left").select("id", "ring", F.coalesce("member", F.lit(False)).alias("member"))
+
+
 def totals_below(nodes: DataFrame, node: str, parent: str, value: str, out: str = "total") -> DataFrame:
     """For each node, the 64-bit sum of ``value`` over all distinct nodes under it.
 
     Sums double their reach every round: a node adds what has gathered at the
     nodes one reach below it, so no pair of a node and its ancestor is made.
-    Only nodes whose chain loops are summed over their listed ancestors; in a
-    loop each member is under every other, and none under itself.
+    In a loop each member is under every other, and so is all that leads into
+    the loop; so a loop is summed once, and each member takes the rest.
     """
     rows = materialize(
         nodes.select(F.col(node).alias("id"), F.col(parent).cast("bigint").alias("up"), F.col(value).cast("bigint").alias("own"))
     )
-    looping = materialize(root_levels(rows, "id", "up").where(F.col("status") == "cycle").select("id"))
-    state = rows.join(looping, "id", "left_anti").select("id", "up", F.col("own").alias("gathered"))
+    looping = root_levels(rows, "id", "up").where(F.col("status") == "cycle").select("id")
+    rings = materialize(_rings(materialize(rows.join(looping, "id", "left_semi"))))
+    members = rings.where("member").select("id")
+    # What leads into a loop ends there, like a tree.
+    ends = members.select(F.col("id").alias("up"), F.lit(True).alias("_ends"))
+    up = F.when(F.col("_ends").isNull(), F.col("up")).alias("up")
+    state = rows.join(members, "id", "left_anti").join(ends, "up", "left").select("id", up, F.col("own").alias("gathered"))
     while not (state := materialize(state)).where(F.col("up").isNotNull()).isEmpty():
         gained = state.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("id")).agg(F.sum("gathered").alias("_gained"))
         step = state.select(F.col("id").alias("up"), F.col("up").alias("_up"))
@@ -96,14 +120,10 @@ def totals_below(nodes: DataFrame, node: str, parent: str, value: str, out: str
             .select("id", F.col("_up").alias("up"), (F.col("gathered") + F.coalesce("_gained", F.lit(0))).alias("gathered"))
         )
     below = state.join(rows, "id").select("id", (F.col("gathered") - F.col("own")).alias("below"))
-    if not looping.isEmpty():
-        loops = rows.join(looping, "id", "left_semi")
-        listed = ancestor_chains(loops, "id", "up").join(loops, "id").select(F.explode("chain").alias("id"), "own")
-        summed = listed.groupBy("id").agg(F.sum("own").alias("below"))
-        below = below.unionByName(
-            looping.join(summed, "id", "left").select("id", F.coalesce("below", F.lit(0)).alias("below"))
-        )
-    return below.select(F.col("id").alias(node), F.col("below").alias(out))
+    in_rings = rings.join(rows, "id")
+    whole = in_rings.groupBy("ring").agg(F.sum("own").alias("_whole"))
+    of_members = in_rings.where("member").join(whole, "ring").select("id", (F.col("_whole") - F.coalesce("own", F.lit(0))).alias("below"))
+    return below.unionByName(of_members).select(F.col("id").alias(node), F.col("below").alias(out))
 
 
 def ancestor_chains(nodes: DataFrame, node: str, parent: str) -> DataFrame:
