@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import day_month_year_date
-from millrace.operators.constraints import foreign_key_violations, primary_key_violations
+from millrace.operators.constraints import count_keys, foreign_key_violations, primary_key_violations
 from millrace.operators.hierarchy import ancestor_chains, root_levels, totals_below
 from millrace.operators.keyed import count_by, latest_versions
 from millrace.operators.periods import overlapping_periods
@@ -432,12 +432,46 @@ FOREIGN_KEYS = [
 ]
 
 
+def _key(table_name: str, columns: list[str]) -> str:
+    return f"{table_name}.{'+'.join(columns)}"
+
+
+def _primary_keys() -> list[tuple[str, list[str]]]:
+    return [(name, columns) for _, name, columns in PRIMARY_KEYS]
+
+
+def _references() -> list[tuple[str, list[str]]]:
+    """The child and parent columns of all foreign keys."""
+    return [side for _, child, column, parent, parent_column in FOREIGN_KEYS for side in ((child, [column]), (parent, [parent_column]))]
+
+
+def _key_counts(spark: SparkSession, data_dir: str, keys: list[tuple[str, list[str]]]) -> DataFrame:
+    """How many rows hold each value of the ``keys``; every table is read once, its key columns only."""
+    by_table: dict[str, dict[str, list[str]]] = {}
+    for name, columns in keys:
+        by_table.setdefault(name, {})[_key(name, columns)] = columns
+    return union_all(
+        *(
+            count_keys(table(spark, data_dir, name, sorted({column for columns in held.values() for column in columns})), held)
+            for name, held in by_table.items()
+        )
+    )
+
+
+def _primary_violations(counts: DataFrame) -> DataFrame:
+    return primary_key_violations(counts, {constraint: _key(name, columns) for constraint, name, columns in PRIMARY_KEYS})
+
+
+def _foreign_violations(counts: DataFrame) -> DataFrame:
+    return foreign_key_violations(
+        counts,
+        {constraint: (_key(child, [column]), _key(parent, [parent_column])) for constraint, child, column, parent, parent_column in FOREIGN_KEYS},
+    )
+
+
 def hr_primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null or repeated key values of the seven HR primary keys."""
-    parts = [
-        primary_key_violations(table(spark, data_dir, t, keys), keys, name) for name, t, keys in PRIMARY_KEYS
-    ]
-    return union_all(*parts)
+    return _primary_violations(_key_counts(spark, data_dir, _primary_keys()))
 
 
 def _pk_sql(name: str, t: str, keys: list[str]) -> str:
@@ -455,13 +489,7 @@ HR_PRIMARY_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(_pk_sql(*pk) for pk in PRIM
 
 def hr_foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child values of the nine HR foreign keys that have no parent row."""
-    parts = [
-        foreign_key_violations(
-            table(spark, data_dir, child, [ccol]), ccol, table(spark, data_dir, parent, [pcol]), pcol, name
-        )
-        for name, child, ccol, parent, pcol in FOREIGN_KEYS
-    ]
-    return union_all(*parts)
+    return _foreign_violations(materialize(_key_counts(spark, data_dir, _references())))
 
 
 def _fk_sql(name: str, child: str, ccol: str, parent: str, pcol: str) -> str:
@@ -477,8 +505,9 @@ HR_FOREIGN_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(_fk_sql(*fk) for fk in FORE
 
 def hr_constraint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violating rows per declared constraint, all sixteen listed, zeros included."""
-    pk = hr_primary_key_violations(spark, data_dir).select("constraint_name", "n")
-    fk = hr_foreign_key_violations(spark, data_dir).select("constraint_name", "n")
+    counts = materialize(_key_counts(spark, data_dir, _primary_keys() + _references()))
+    pk = _primary_violations(counts).select("constraint_name", "n")
+    fk = _foreign_violations(counts).select("constraint_name", "n")
     bad = pk.unionByName(fk).groupBy("constraint_name").agg(F.sum("n").alias("bad_rows"))
     declared = spark.createDataFrame(
         [(name, "primary") for name, _, _ in PRIMARY_KEYS] + [(fk[0], "foreign") for fk in FOREIGN_KEYS],
