@@ -180,8 +180,18 @@ def benchmark_matches(
     )
 
 
+def short_items(benchmark: DataFrame, least_words: int = 5) -> DataFrame:
+    """Rows of ``benchmark`` with fewer than ``least_words`` words, which clean texts may well hold by chance."""
+    return benchmark.where(F.coalesce(F.size(_word_hashes(F.col("text"))), F.lit(0)) < least_words)
+
+
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """``documents`` without the rows that repeat a benchmark item; all columns kept."""
+    """``documents`` without the rows that repeat a benchmark item; all columns kept.
+
+    Items shorter than a shingle are set aside, or an answer such as "yes" would drop
+    every text with that word; :func:`short_items` lists them.
+    """
+    benchmark = benchmark.where(F.size(_word_hashes(F.col("text"))) >= shingle_words)
     key = free_name(documents, "_row_key")
     leaks = benchmark_matches(documents, benchmark, shingle_words, similarity).select(F.col("row_key").alias(key))
     keyed = documents.withColumn(key, F.xxhash64("doc_id", "text"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from millrace.llm.decontamination import benchmark_matches, drop_contaminated
+from millrace.llm.decontamination import benchmark_matches, drop_contaminated, short_items
 
 _CHANCE = random.Random(11)
 WORDS = ["".join(_CHANCE.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(400)]
@@ -44,6 +44,13 @@ def test_short_items_must_occur_whole(spark):
     assert [(row.doc_id, row.item_id) for row in found] == [(1, 1)]
 
 
+def test_short_items_drop_no_text(spark):
+    documents = spark.createDataFrame([(1, "Yes, it rained."), (2, ITEM)], "doc_id long, text string")
+    benchmark = _benchmark(spark, [(1, "yes"), (2, ITEM), (3, None)])
+    assert [row.doc_id for row in drop_contaminated(documents, benchmark).collect()] == [1]
+    assert sorted(row.item_id for row in short_items(benchmark).collect()) == [1, 3]
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, ITEM)], "doc_id long, text string")
     assert benchmark_matches(documents.where("false"), _benchmark(spark, [(1, ITEM)])).count() == 0
