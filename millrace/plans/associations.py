@@ -12,14 +12,23 @@ from millrace.plans.corpus import corpus
 from millrace.plans.records import record_files
 from millrace.session import materialize
 
+#: Lists that one task turns into prefix trees, and how many trees there are for them.
+LISTS_PER_TASK = 10_000
+TREES_PER_TASK = 10
+
 
 def frequent_sets(lists: DataFrame, items: str, least: int) -> DataFrame:
-    """``items, lists``: every set of items, single ones included, that at least ``least`` lists hold as a whole."""
+    """``items, lists``: every set of items, single ones included, that at least ``least`` lists hold as a whole.
+
+    Lists and trees are dealt out by the number of lists, so a task's memory doesn't grow
+    with them, however few files they come from.
+    """
     count = lists.count()
     if count < least:
         return lists.select(items, F.lit(0).cast("long").alias("lists")).where(F.lit(False))
+    tasks = -(-count // LISTS_PER_TASK)
     # The support is a share; half a list less keeps rounding from asking for one list more.
-    model = FPGrowth(itemsCol=items, minSupport=(least - 0.5) / count).fit(lists)
+    model = FPGrowth(itemsCol=items, minSupport=(least - 0.5) / count, numPartitions=TREES_PER_TASK * tasks).fit(lists.repartition(tasks))
     return model.freqItemsets.select(F.array_sort("items").alias(items), F.col("freq").alias("lists"))
 
 

@@ -45,6 +45,14 @@ def test_given_track_lists(spark, small_dir):
     assert in_pairs == {pair: n for pair, n in pairs.items() if n >= 2}
 
 
+def test_lists_of_one_file_are_shared_out(spark):
+    lists = spark.range(0, 25_000, 1, 1).selectExpr("array(concat('a', id % 50), concat('b', id % 50), concat('c', id)) AS tracks")
+    sets = associations.frequent_sets(lists, "tracks", 100)
+    assert sets.rdd.getNumPartitions() >= 3
+    pairs = {tuple(row.tracks): row.lists for row in sets.collect() if len(row.tracks) > 1}
+    assert pairs == {(f"a{n}", f"b{n}"): 500 for n in range(50)}
+
+
 def test_no_lists_and_no_words(spark):
     folder = write_tables(spark, {"record_lines": ([], RECORD_SCHEMA), "corpus_lines": ([], TEXT_SCHEMA)})
     assert associations.tracks_listed_together(spark, folder).count() == 0
