@@ -6,6 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Rows whose keys one task of :func:`dealt_by` gets, on average.
+ROWS_PER_TASK = 500_000
+
+
+def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt out by ``keys`` to as many tasks as their number asks for.
+
+    For grouping by keys that hardly repeat: counting groups before the shuffle saves
+    nothing there and holds all keys of an input split in memory, and a fixed number of
+    partitions gets larger ones with more rows. A ``groupBy`` of ``keys`` that follows
+    needs no further shuffle.
+    """
+    return rows.repartition(max(1, -(-rows.count() // ROWS_PER_TASK)), *keys)
+
+
 def count_by(df: DataFrame, keys: list[str], out: str = "n") -> DataFrame:
     """Rows per key (null keys form one group): ``keys..., n``."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))

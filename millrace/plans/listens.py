@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import field, is_digits, strip_trailing_cr
 from millrace.operators.fields import with_fields
-from millrace.operators.keyed import count_by, count_distinct, ranked_top_keys, sorted_roster, total_over
+from millrace.operators.keyed import count_by, count_distinct, dealt_by, ranked_top_keys, sorted_roster, total_over
 from millrace.plans.sqlparts import line_split_sql, strip_cr_sql
 from millrace.session import materialize, new_folder_path
 from millrace.sinks import write_partitioned
@@ -343,7 +343,7 @@ def redelivered_listen_files(spark: SparkSession, data_dir: str) -> DataFrame:
     def one_value(column: str):
         return F.min(column) == F.max(column)
 
-    per_line = log.groupBy("file_name", "line_no").agg(
+    per_line = dealt_by(log, "file_name", "line_no").groupBy("file_name", "line_no").agg(
         F.count(F.lit(1)).alias("copies"),
         (one_value("landed_at") & one_value("_hash") & one_value("_length")).alias("same"),
     )
@@ -362,7 +362,7 @@ def deduplicated_listen_log(log: DataFrame) -> DataFrame:
     landed at the same time are told apart by a hash of the line, so the
     choice never varies between runs)."""
     order = F.struct(F.col("landed_at"), F.xxhash64("line"))
-    first = log.groupBy("file_name", "line_no").agg(
+    first = dealt_by(log, "file_name", "line_no").groupBy("file_name", "line_no").agg(
         F.min_by(F.struct("landed_at", "line"), order).alias("_first")
     )
     return first.select("file_name", "line_no", "_first.landed_at", "_first.line")

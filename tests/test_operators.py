@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 import uuid
@@ -204,3 +205,16 @@ def test_latest_versions_breaks_ties_the_same_way_every_time(spark):
     assert len(picks) == 1
     (pick,) = picks
     assert pick[0][2] == 5 and pick[0][1] in ("a", "b") and pick[1] == (2, "x", 1)
+
+
+def test_repeated_lines_are_grouped_without_holding_an_input_split(spark, monkeypatch):
+    from millrace.operators import keyed
+    from millrace.plans.listens import redelivered_listen_files
+    from tests.tables import LISTEN_SCHEMA, write_tables
+
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 10)
+    t = datetime.datetime(2026, 1, 2)
+    log = [("f", n, t, f"line {n}") for n in range(60)] + [("f", 7, t, "line 7"), ("f", 8, t, "other")]
+    repeated = redelivered_listen_files(spark, write_tables(spark, {"listen_log": (log, LISTEN_SCHEMA)}))
+    assert repeated.rdd.getNumPartitions() == 7
+    assert rows(repeated) == [("f", 7, 2, True), ("f", 8, 2, False)]
