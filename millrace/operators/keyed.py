@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 #: Rows whose keys one task of :func:`dealt_by` gets, on average.
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 200_000
 
 
 def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.keyed import dealt_by
 from millrace.operators.tokens import alnum_pieces
 from millrace.plans.corpus import corpus
 from millrace.session import new_folder_path
@@ -53,7 +54,7 @@ def search_phrases(spark: SparkSession, path: str, phrases: list[str]) -> DataFr
         F.col("bucket").isin([row.bucket for row in asked]) & F.col("word").isin([row.word for row in asked])
     )
     return (
-        postings.join(F.broadcast(wanted), "word")
+        dealt_by(postings.join(F.broadcast(wanted), "word"), "file_name", "line_no")
         .groupBy("phrase", "file_name", "line_no", (F.col("position") - F.col("place")).alias("position"), "words")
         .agg(F.count_distinct("place").alias("found"))
         .where(F.col("found") == F.col("words"))

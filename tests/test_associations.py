@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from millrace.operators import keyed
 from millrace.operators.quantiles import exact_quantiles
 from millrace.plans import associations, expenses, phrases
 from tests.tables import RECORD_SCHEMA, TEXT_SCHEMA, lines_of, records_of, write_tables
@@ -97,3 +98,11 @@ def test_expenses_follow_an_employee_who_changes_departments(spark):
     found = {(row.month, row.department_id): (row.total, row.lines) for row in expenses.expense_by_department_held(spark, folder).collect()}
     held = {1: 10, 2: 20, 3: 50, 4: 30, 5: 50}
     assert found == {(f"2026-0{m}", held[m]): (10**m, 1) for m in held} | {(f"2026-0{m}", None): (1, 1) for m in held}
+
+
+def test_postings_of_a_frequent_word_are_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 10)
+    folder = write_tables(spark, {"corpus_lines": ([("a.txt", n, "one two one") for n in range(20)], TEXT_SCHEMA)})
+    found = phrases.phrase_search(spark, folder, ["one two"])
+    assert found.rdd.getNumPartitions() == 6
+    assert sorted(map(tuple, found.collect())) == [("one two", "a.txt", n, 1) for n in range(20)]
