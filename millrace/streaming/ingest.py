@@ -10,10 +10,13 @@ delivered again it is the batch that landed it, however long ago that was.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.bloom import blocks_for, bloom_filter, possible_members
+from millrace.operators.keyed import dealt_by
 from millrace.streaming.keyed_log import BATCH_COL, fewest_runs, write_batch_partition, write_run
 
 LINE_KEY = ["file_name", "line_no"]
@@ -52,7 +55,13 @@ def record_keys(keys: DataFrame, batch_id: int, keys_path: str) -> None:
     write_run(bloom_filter(files, ["file_name"], blocks_for(files.count())), f"{keys_path}/files", batch_id, lambda rows: rows.coalesce(1))
 
 
-def new_lines(batch: DataFrame, batch_id: int, keys_path: str, order_col: str | None = None) -> DataFrame:
+def new_lines(
+    batch: DataFrame,
+    batch_id: int,
+    keys_path: str,
+    order_col: str | None = None,
+    parse: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The lines of this batch whose key has not landed in an earlier batch.
 
     Copies of a key inside the batch are reduced to one - the earliest by
@@ -60,6 +69,8 @@ def new_lines(batch: DataFrame, batch_id: int, keys_path: str, order_col: str |
     ``batch_id`` and only those of earlier batches are looked up, so replaying
     a batch after a failure gives the same answer. The returned frame is
     cached for the batch's several writes; call ``unpersist`` after them.
+    ``parse`` turns the lines into what is cached, so that the writes don't each
+    parse them; it keeps every row and its key.
     """
     cols = batch.columns
     if order_col:
@@ -67,11 +78,11 @@ def new_lines(batch: DataFrame, batch_id: int, keys_path: str, order_col: str |
         # Copies that tie on order_col are ordered by a hash of the whole row,
         # so a replayed batch picks the same copy.
         order = F.struct(F.col(order_col), F.xxhash64(*[F.col(c) for c in cols]))
-        first = batch.groupBy(*LINE_KEY).agg(F.min_by(packed, order).alias("_r"))
+        first = dealt_by(batch, *LINE_KEY).groupBy(*LINE_KEY).agg(F.min_by(packed, order).alias("_r"))
         first = first.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
     else:
         first = batch.dropDuplicates(LINE_KEY)
-    first = first.persist()
+    first = (parse(first) if parse else first).persist()
     prior = landed_before(first, batch_id, keys_path)
     fresh = first if prior is None else first.join(prior, LINE_KEY, "left_anti").persist()
     record_keys(fresh, batch_id, keys_path)

@@ -108,13 +108,16 @@ def listen_ingest_stream(
     invalid lines go to the quarantine once each; headers are dropped.
     """
 
+    def parsed(lines: DataFrame) -> DataFrame:
+        # Only rejected lines are needed once they are parsed.
+        return classify_listen_lines(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
     def land(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_lines(batch, batch_id, keys, order_col="landed_at")
-        classified = classify_listen_lines(fresh)
+        classified = new_lines(batch, batch_id, keys, order_col="landed_at", parse=parsed)
         write_batch_partition(classified.where(F.col("reason").isNull()).select(*LISTEN_COLUMNS), table, batch_id)
         rejects = classified.where(F.col("reason").isNotNull() & (F.col("reason") != "header"))
         write_batch_partition(rejects.select("file_name", "line_no", "line", "reason"), quarantine, batch_id)
-        fresh.unpersist()
+        classified.unpersist()
 
     log = _stream(spark, landing, LISTEN_LOG, max_files)
     run_available(log.writeStream.foreachBatch(land), checkpoint)

@@ -71,6 +71,25 @@ def test_listen_ingest_lands_each_line_once(spark):
     assert quarantine == [(4, "fields"), (5, "flags")]
 
 
+def test_listen_ingest_parses_each_line_once(spark, monkeypatch):
+    f = folders()
+    above_cache = []
+
+    def write(df, path, batch_id):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert "InMemoryRelation" in plan
+        above_cache.append(plan.split("InMemoryRelation")[0])
+        keyed_log.write_batch_partition(df, path, batch_id)
+
+    monkeypatch.setattr(jobs, "write_batch_partition", write)
+    lines = [("listens/2026-01-01/c-1.log", n, datetime.datetime(2026, 1, 2), line) for n, line in enumerate(["9|1|0|1|0", "bad"])]
+    land(spark, f["landing"], lines, LISTEN_SCHEMA, "0001")
+    got = jobs.listen_ingest_stream(spark, f["landing"], f["out"], f["quarantine"], f["keys"], f["checkpoint"])
+    assert rows(got.select("line_no", "user_id")) == [(0, "9")]
+    assert rows(spark.read.parquet(f["quarantine"]).select("line", "reason")) == [("bad", "fields")]
+    assert len(above_cache) == 2 and not any("Generate" in plan or "split" in plan for plan in above_cache)
+
+
 def test_listens_per_day_counts_redelivery_once(spark):
     f = folders()
     t0 = datetime.datetime(2026, 1, 5, 1, 0)
