Listen ingest: new lines are shuffled and cached once

Symptom: listen_ingest_incremental shuffled and cached every batch's lines a second time to leave out lines that had landed before.
Evidence: After the earliest copy of a line was chosen, Spark no longer knew that the lines were dealt out by key, and the join with the stored keys ran on an already cached copy.
Fix: The file names of a batch are read in the pass that counts its lines, so the stored keys are known first; the join then keeps the dealing, and only its result is cached.
Effect: at 1 GB of input CPU 2342 -> 1844 s, shuffle 4.99 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 27.44 -> 14.94 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 11708 -> 10259 s, shuffle 32.98 -> 19.16 GB, spill 10.79 -> 10.65 GB, read 174.85 -> 110.86 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 2165 -> 1750 s, shuffle 4.61 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 23.87 -> 13.52 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = 200_000
 
 
-def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+def dealt_by(rows: DataFrame, *keys: str, count: int | None = None) -> DataFrame:
     """``rows`` dealt out by ``keys`` to as many tasks as their number asks for.
 
     For grouping by keys that hardly repeat: counting groups before the shuffle saves
     nothing there and holds all keys of an input split in memory, and a fixed number of
     partitions gets larger ones with more rows. A ``groupBy`` of ``keys`` that follows
-    needs no further shuffle.
+    needs no further shuffle. ``count`` is the number of rows where it is known;
+    else they are counted first, which reads them once more.
     """
-    return rows.repartition(max(1, -(-rows.count() // ROWS_PER_TASK)), *keys)
+    if count is None:
+        count = rows.count()
+    return rows.repartition(max(1, -(-count // ROWS_PER_TASK)), *keys)
 
 
 def count_by(df: DataFrame, keys: list[str], out: str = "n") -> DataFrame:

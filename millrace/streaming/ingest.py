@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.bloom import blocks_for, bloom_filter, possible_members
-from millrace.operators.keyed import dealt_by
+from millrace.operators.keyed import count_by, dealt_by
 from millrace.streaming.keyed_log import BATCH_COL, fewest_runs, write_batch_partition, write_run
 
 LINE_KEY = ["file_name", "line_no"]
@@ -50,9 +50,24 @@ def record_keys(keys: DataFrame, batch_id: int, keys_path: str) -> None:
     """Store the keys a batch landed, in file order, and the filter of its files; a replay replaces both."""
     ordered = keys.select(*LINE_KEY).hint("rebalance", "file_name").sortWithinPartitions(*LINE_KEY)
     write_batch_partition(ordered, f"{keys_path}/lines", batch_id)
-    files = keys.select("file_name").distinct()
+    files = keys.select("file_name").distinct().persist()
     # A merged run holds the filters of its batches side by side.
     write_run(bloom_filter(files, ["file_name"], blocks_for(files.count())), f"{keys_path}/files", batch_id, lambda rows: rows.coalesce(1))
+    files.unpersist()
+
+
+def earliest_copies(batch: DataFrame, order_col: str, rows: int) -> DataFrame:
+    """One copy of every line, the earliest by ``order_col``, dealt out by key to the tasks that ``rows`` rows ask for.
+
+    The result's keys are those that it was dealt by, so that a join by them moves none of its lines.
+    """
+    cols = batch.columns
+    packed = F.struct(*[c for c in cols if c not in LINE_KEY])
+    # Copies that tie on order_col are ordered by a hash of the whole row,
+    # so a replayed batch picks the same copy.
+    order = F.struct(F.col(order_col), F.xxhash64(*[F.col(c) for c in cols]))
+    first = dealt_by(batch, *LINE_KEY, count=rows).groupBy(*LINE_KEY).agg(F.min_by(packed, order).alias("_r"))
+    return first.select(*[F.col(c if c in LINE_KEY else f"_r.{c}").alias(c) for c in cols])
 
 
 def new_lines(
@@ -72,20 +87,19 @@ def new_lines(
     ``parse`` turns the lines into what is cached, so that the writes don't each
     parse them; it keeps every row and its key.
     """
-    cols = batch.columns
     if order_col:
-        packed = F.struct(*[F.col(c) for c in cols])
-        # Copies that tie on order_col are ordered by a hash of the whole row,
-        # so a replayed batch picks the same copy.
-        order = F.struct(F.col(order_col), F.xxhash64(*[F.col(c) for c in cols]))
-        first = dealt_by(batch, *LINE_KEY).groupBy(*LINE_KEY).agg(F.min_by(packed, order).alias("_r"))
-        first = first.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
+        # One pass tells which files have landed and how many lines they hold.
+        files = count_by(batch, ["file_name"]).persist()
+        lines = files.agg(F.sum("n")).first()[0] or 0
+        prior = landed_before(files, batch_id, keys_path)
+        # The stored keys are dealt out like the lines, so they count where they are more.
+        first = earliest_copies(batch, order_col, lines if prior is None else max(lines, prior.count()))
     else:
-        first = batch.dropDuplicates(LINE_KEY)
-    first = (parse(first) if parse else first).persist()
-    prior = landed_before(first, batch_id, keys_path)
-    fresh = first if prior is None else first.join(prior, LINE_KEY, "left_anti").persist()
+        files = first = batch.dropDuplicates(LINE_KEY).persist()
+        prior = landed_before(files, batch_id, keys_path)
+    fresh = first if prior is None else first.join(prior, LINE_KEY, "left_anti")
+    fresh = (parse(fresh) if parse else fresh).persist()
     record_keys(fresh, batch_id, keys_path)
-    if prior is not None:
-        first.unpersist()
+    if fresh is not files:
+        files.unpersist()
     return fresh

@@ -10,6 +10,7 @@ import time
 
 import pytest
 
+from millrace.operators import keyed
 from millrace.plans import corpus, expenses, hr, listens
 from millrace.streaming import ingest, jobs, keyed_log
 from tests.tables import LISTEN_SCHEMA, TEXT_SCHEMA, write_tables
@@ -153,6 +154,31 @@ def test_a_late_file_opens_only_the_keys_that_may_hold_it(spark):
     assert ingest.landed_before(late, 0, keys) is None
 
 
+def test_new_lines_are_shuffled_and_cached_once(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 2)
+    keys = tempfile.mkdtemp(prefix="keys-") + "/keys"
+    early, late = datetime.datetime(2026, 1, 2), datetime.datetime(2026, 1, 3)
+
+    def landed(batch_id, *lines):
+        fresh = ingest.new_lines(spark.createDataFrame(lines, LISTEN_SCHEMA), batch_id, keys, order_col="landed_at")
+        return fresh, sorted(map(tuple, fresh.collect()), key=str)
+
+    # A line without a file name is never known from an earlier batch.
+    _, got = landed(0, ("a.log", 1, late, "x"), ("a.log", 1, early, None), ("a.log", 2, early, "y"), (None, 1, early, "z"), (None, 1, late, "z"))
+    assert got == [("a.log", 1, early, None), ("a.log", 2, early, "y"), (None, 1, early, "z")]
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        fresh, got = landed(1, ("a.log", 1, late, "x"), ("a.log", 3, late, "w"), ("b.log", 1, late, "v"), ("b.log", 1, late, "v"), (None, 1, late, "z"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert got == [("a.log", 3, late, "w"), ("b.log", 1, late, "v"), (None, 1, late, "z")]
+    plan = fresh._jdf.queryExecution().optimizedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("InMemoryRelation") == 1
+    # One shuffle of the lines and one of the stored keys.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_a_log_of_many_batches_is_read_from_few_runs(spark):
     """Counts of a hundred batches equal their direct result, and the runs read grow with the logarithm only."""
     chance = random.Random(2)
