@@ -102,6 +102,26 @@ def test_listens_per_day_counts_redelivery_once(spark):
     assert got == [(datetime.date(2026, 1, 1), 2, 2, 2)]
 
 
+def test_listens_per_day_cache_new_lines_once(spark, monkeypatch):
+    f = folders()
+    cached = []
+
+    def write(changes, path, batch_id, merge):
+        cached.append(changes._jdf.queryExecution().optimizedPlan().toString().count("InMemoryRelation"))
+        keyed_log.write_run(changes, path, batch_id, merge)
+
+    monkeypatch.setattr(jobs, "write_run", write)
+    name, landed = "listens/2026-01-01/c-1.log", datetime.datetime(2026, 1, 2)
+    land(spark, f["landing"], [(name, 1, landed, "9|1|0|1|0")], LISTEN_SCHEMA, "0001")
+    jobs.listens_per_day_stream(spark, f["landing"], f["out"], f["keys"], f["checkpoint"])
+    # The second batch brings a known line again and a new one, so it looks up the stored keys.
+    again = [(name, 1, landed, "9|1|0|1|0"), (name, 2, datetime.datetime(2026, 1, 4), "9|2|0|1|0")]
+    land(spark, f["landing"], again, LISTEN_SCHEMA, "0002")
+    got = jobs.listens_per_day_stream(spark, f["landing"], f["out"], f["keys"], f["checkpoint"])
+    assert rows(got) == [(datetime.date(2026, 1, 1), 2, 1, 1)]
+    assert cached == [1, 1]
+
+
 def test_expense_ingest_matches_batch(spark, small_dir):
     f = folders()
     lines = expenses.expense_lines(spark, small_dir)
